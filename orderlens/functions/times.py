@@ -13,7 +13,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _to_utc_naive(value) -> _dt.datetime:
@@ -56,7 +55,7 @@ def now_wall_time(now=None) -> Column:
 
 def ntz_from_micros(micros: Column) -> Column:
     """UTC wall time (``timestamp_ntz``) of epoch microseconds."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_wall_time(instant: Column) -> Column:
