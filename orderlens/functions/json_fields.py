@@ -4,6 +4,12 @@ The payload is parsed once into a variant. Each field is then checked for
 presence, explicit null and JSON type before its value is taken, so a string
 ``"3"`` is never mistaken for the number ``3`` and an absent field is told
 apart from ``null``.
+
+Work is staged so that every step runs once per record: the parse, the
+field lookups, the type names and texts, and finally the typed values. Each
+stage is produced by a one-row ``inline``, which the optimizer does not
+merge into later filters; without that, a filter on the reject reason would
+be pushed below the projection and repeat the whole decode.
 """
 
 from __future__ import annotations
@@ -14,53 +20,63 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import NUMBER_TEXT, exact_decimal
 from orderlens.functions.times import parse_wire_time
 
-_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
-_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
-# One JSON object and nothing else around it (the parser stops after the first value).
-_SINGLE_OBJECT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
-
-
-def object_or_null(text: Column, parsed: Column) -> Column:
-    """``parsed`` (the variant of ``text``) when ``text`` is valid UTF-8 holding
-    exactly one JSON object, else null."""
-    return F.when(
-        F.is_valid_utf8(text) & text.rlike(_SINGLE_OBJECT) & F.schema_of_variant(parsed).startswith("OBJECT"),
-        parsed,
-    )
+_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_FLOAT_TYPES = ["DOUBLE", "FLOAT"]
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns computed exactly once per row.
-
-    The optimizer inlines projected expressions into pushed-down filters and
-    later projections; for a JSON parse that would mean parsing a record
-    several times. Producing the columns from a one-row ``inline`` keeps them
-    materialised: filters on them stay above the generator.
-    """
+    """Add columns computed exactly once per row (see the module notes)."""
     names = list(columns)
     packed = F.inline(F.array(F.struct(*[columns[n].alias(n) for n in names])))
     return df.select("*", packed)
 
 
-def field_nodes(doc: Column, names: list[str]) -> dict[str, Column]:
-    """Variant node of each named top-level field (SQL null when absent)."""
-    return {f"_node_{n}": F.variant_get(doc, f"$.{n}", "variant") for n in names}
+def _single_object(text: Column, parsed: Column) -> Column:
+    """The parsed value is an object and nothing but blanks follows its closing brace.
 
+    A JSON value that parses and starts with ``{`` is an object. The parser
+    stops after the first value, so trailing text is checked here.
+    """
+    starts = text.startswith("{") | text.rlike(r"^[ \t\r\n]+\{")
+    ends = text.endswith("}") | text.rlike(r"\}[ \t\r\n]*$")
+    return parsed.isNotNull() & starts & ends
 
-class JsonField:
-    """Presence, type and typed value of one top-level field of a JSON object.
 
-    ``node`` is the field's variant, usually a column made by ``field_nodes``.
+def parse_documents(df: DataFrame, value: str, names: list[str]) -> DataFrame:
+    """Parse a payload column once and expose each named top-level field.
+
+    Adds ``_json`` (the parsed value, null when not JSON), ``_is_object``, and
+    per field ``_kind_<name>`` (its JSON type name: null when absent, ``VOID``
+    for an explicit null) and ``_text_<name>`` (the string, or a number as
+    written).
     """
+    text = F.col(value).cast("string")
+    parsed = evaluate_once(df, _json=F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    doc = F.col("_json")
+    nodes = evaluate_once(
+        parsed,
+        _is_object=_single_object(text, doc),
+        **{f"_node_{n}": F.variant_get(doc, f"$.{n}", "variant") for n in names},
+    )
+    typed = {}
+    for n in names:
+        node = F.col(f"_node_{n}")
+        typed[f"_kind_{n}"] = F.schema_of_variant(node)
+        typed[f"_text_{n}"] = F.try_variant_get(node, "$", "string")
+    return evaluate_once(nodes, **typed).drop(*[f"_node_{n}" for n in names])
+
 
-    def __init__(self, node: Column, name: str):
+class JsonField:
+    """Presence, type and typed value of one top-level field (see ``parse_documents``)."""
+
+    def __init__(self, name: str):
         self.name = name
-        self.node = node
-        self.kind = F.schema_of_variant(self.node)
+        self.kind = F.col(f"_kind_{name}")
+        self.raw = F.col(f"_text_{name}")
 
     @property
     def absent(self) -> Column:
-        return self.node.isNull()
+        return self.kind.isNull()
 
     @property
     def is_null(self) -> Column:
@@ -72,97 +88,94 @@ class JsonField:
 
     @property
     def is_integer(self) -> Column:
-        return self.kind.rlike(_INTEGER_TYPES)
+        return self.kind.isin(*_INTEGER_TYPES)
 
     @property
     def is_number(self) -> Column:
-        return self.kind.rlike(_NUMBER_TYPES)
+        return self.kind.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | self.kind.startswith("DECIMAL")
 
     def text(self) -> Column:
         """The string value, or the number as written for numeric fields."""
-        return F.try_variant_get(self.node, "$", "string")
+        return self.raw
 
     def as_int(self) -> Column:
-        return F.when(self.is_integer, F.try_variant_get(self.node, "$", "int"))
+        return F.when(self.is_integer, self.raw.try_cast("int"))
 
     def number_text(self) -> Column:
         """Number text of a JSON number or of a string holding a plain number."""
-        raw = self.text()
-        return F.when(self.is_number, raw).when(self.is_string & raw.rlike(NUMBER_TEXT), raw)
+        return F.when(self.is_number, self.raw).when(self.is_string & self.raw.rlike(NUMBER_TEXT), self.raw)
 
     def decimal(self, precision: int, scale: int) -> Column:
         return exact_decimal(self.number_text(), precision, scale)
 
     def wire_time(self) -> Column:
-        return F.when(self.is_string, parse_wire_time(self.text()))
-
-    # Reject reasons, null when the rule holds.
+        return F.when(self.is_string, parse_wire_time(self.raw))
 
-    def required_string(self) -> Column:
-        return self._required(self.is_string, "is not a string")
 
-    def optional_string(self) -> Column:
-        return F.when(self.absent, F.lit(None)).otherwise(self._present_check(self.is_string, "is not a string"))
+# Reject reasons over typed columns: each is null when the rule holds.
 
-    def required_int(self) -> Column:
-        return F.when(self.absent, F.lit(f"missing {self.name}")).when(
-            self.is_null, F.lit(f"null {self.name}")
-        ).when(~self.is_integer, F.lit(f"{self.name} is not a JSON integer")).when(
-            self.as_int().isNull(), F.lit(f"{self.name} out of int range")
-        )
 
-    def required_decimal(self, precision: int, scale: int) -> Column:
-        return F.when(self.absent, F.lit(f"missing {self.name}")).when(
-            self.is_null, F.lit(f"null {self.name}")
-        ).when(self.number_text().isNull(), F.lit(f"{self.name} is not a number")).when(
-            self.decimal(precision, scale).isNull(),
-            F.lit(f"{self.name} not exact in decimal({precision},{scale})"),
-        )
+def required_string(f: JsonField) -> Column:
+    return (
+        F.when(f.absent, F.lit(f"missing {f.name}"))
+        .when(f.is_null, F.lit(f"null {f.name}"))
+        .when(~f.is_string, F.lit(f"{f.name} is not a string"))
+    )
 
-    def optional_wire_time(self) -> Column:
-        return F.when(self.absent, F.lit(None)).when(self.is_null, F.lit(f"null {self.name}")).when(
-            ~self.is_string, F.lit(f"{self.name} is not a string")
-        ).when(self.wire_time().isNull(), F.lit(f"{self.name} not in yyyy-MM-dd'T'HH:mm:ss"))
 
-    def required_wire_time(self) -> Column:
-        return F.when(self.absent, F.lit(f"missing {self.name}")).otherwise(self.optional_wire_time())
+def optional_string(f: JsonField) -> Column:
+    return F.when(f.absent, F.lit(None)).when(f.is_null, F.lit(f"null {f.name}")).when(
+        ~f.is_string, F.lit(f"{f.name} is not a string")
+    )
 
-    def required_choice(self, choices: list[str]) -> Column:
-        return F.coalesce(
-            self.required_string(),
-            F.when(~self.text().isin(*choices), F.lit(f"{self.name} not one of {', '.join(choices)}")),
-        )
 
-    def _required(self, ok: Column, message: str) -> Column:
-        return F.when(self.absent, F.lit(f"missing {self.name}")).otherwise(self._present_check(ok, message))
+def required_int(f: JsonField, value: Column) -> Column:
+    return (
+        F.when(f.absent, F.lit(f"missing {f.name}"))
+        .when(f.is_null, F.lit(f"null {f.name}"))
+        .when(~f.is_integer, F.lit(f"{f.name} is not a JSON integer"))
+        .when(value.isNull(), F.lit(f"{f.name} out of int range"))
+    )
 
-    def _present_check(self, ok: Column, message: str) -> Column:
-        return F.when(self.is_null, F.lit(f"null {self.name}")).when(~ok, F.lit(f"{self.name} {message}"))
 
+def required_decimal(f: JsonField, value: Column, precision: int, scale: int) -> Column:
+    return (
+        F.when(f.absent, F.lit(f"missing {f.name}"))
+        .when(f.is_null, F.lit(f"null {f.name}"))
+        .when(f.number_text().isNull(), F.lit(f"{f.name} is not a number"))
+        .when(value.isNull(), F.lit(f"{f.name} not exact in decimal({precision},{scale})"))
+    )
 
-def payload_reason(value: Column, parsed: Column, doc: Column) -> Column:
-    """Why a record payload is not a JSON object, or null when it is one.
 
-    ``parsed`` is the variant of the value text (null when it is not JSON) and
-    ``doc`` the same restricted to a single object (see ``object_or_null``).
-    """
-    text = value.cast("string")
+def optional_wire_time(f: JsonField, value: Column) -> Column:
     return (
-        F.when(value.isNull(), F.lit("tombstone"))
-        .when(F.octet_length(value) == 0, F.lit("empty value"))
-        .when(~F.is_valid_utf8(text), F.lit("value is not UTF-8"))
-        .when(parsed.isNull(), F.lit("malformed JSON"))
-        .when(doc.isNull(), F.lit("value is not one JSON object"))
+        F.when(f.absent, F.lit(None))
+        .when(f.is_null, F.lit(f"null {f.name}"))
+        .when(~f.is_string, F.lit(f"{f.name} is not a string"))
+        .when(value.isNull(), F.lit(f"{f.name} not in yyyy-MM-dd'T'HH:mm:ss"))
     )
 
 
-def parse_documents(df: DataFrame, value: str, names: list[str]) -> DataFrame:
-    """Parse a payload column once and expose the named fields' variant nodes.
+def required_wire_time(f: JsonField, value: Column) -> Column:
+    return F.when(f.absent, F.lit(f"missing {f.name}")).otherwise(optional_wire_time(f, value))
+
 
-    Adds ``_json`` (the parsed value, null when not JSON), ``_doc`` (the
-    same when it is one object) and one ``_node_<name>`` column per field.
+def required_choice(f: JsonField, choices: list[str]) -> Column:
+    return F.coalesce(
+        required_string(f),
+        F.when(~f.raw.isin(*choices), F.lit(f"{f.name} not one of {', '.join(choices)}")),
+    )
+
+
+def payload_reason(value: Column) -> Column:
+    """Why a record payload is not one JSON object, or null when it is one.
+
+    Needs the ``_json`` and ``_is_object`` columns of ``parse_documents``.
     """
-    text = F.col(value).cast("string")
-    parsed = evaluate_once(df, _json=F.try_parse_json(text))
-    with_doc = evaluate_once(parsed, _doc=object_or_null(text, F.col("_json")))
-    return evaluate_once(with_doc, **field_nodes(F.col("_doc"), names))
+    return (
+        F.when(value.isNull(), F.lit("tombstone"))
+        .when(F.octet_length(value) == 0, F.lit("empty value"))
+        .when(~F.is_valid_utf8(value.cast("string")), F.lit("value is not UTF-8"))
+        .when(F.col("_json").isNull(), F.lit("malformed JSON"))
+        .when(~F.col("_is_object"), F.lit("value is not one JSON object"))
+    )

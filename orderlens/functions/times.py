@@ -93,12 +93,10 @@ WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([
 
 
 def parse_wire_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd'T'HH:mm:ss`` text to wall time; null unless it fits exactly."""
+    """Parse ``yyyy-MM-dd'T'HH:mm:ss`` text to wall time; null unless it fits exactly.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, WIRE_TIME_PATTERN, i).cast("int")
-
-    return F.when(
-        text.rlike(WIRE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    The shape is checked first, so the cast only sees ``yyyy-MM-dd HH:mm:ss``
+    and returns null for impossible dates such as February 30.
+    """
+    iso = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
+    return F.when(text.rlike(WIRE_TIME_PATTERN), iso.try_cast("timestamp_ntz"))

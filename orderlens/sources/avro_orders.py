@@ -25,6 +25,7 @@ from orderlens.schemas import (
     ORDER_SUBJECT,
 )
 from orderlens.sources import avro_codec
+from orderlens.sources.logs import spread_for_decoding
 
 # The codec travels with the task closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(avro_codec)
@@ -118,7 +119,7 @@ def classify_avro_orders(log: DataFrame, registry: DataFrame, subject: str = ORD
     schemas = _subject_schemas(registry, subject)
     value = F.col("value")
     sid = F.when(has_frame(value), frame_schema_id(value))
-    base = log.select(
+    base = spread_for_decoding(log).select(
         "topic",
         "partition",
         "offset",

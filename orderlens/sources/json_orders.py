@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.json_fields import JsonField, parse_documents, payload_reason
+from orderlens.functions import json_fields as J
 from orderlens.functions.times import now_wall_time
 from orderlens.schemas import DEFAULT_EVENT_TYPE, DEFAULT_STATUS, ORDER_EVENT_COLUMNS
+from orderlens.sources.logs import spread_for_decoding
 
 ORDER_FIELDS = ["orderId", "customerId", "quantity", "price", "eventType", "status", "timestamp"]
 
@@ -34,7 +35,7 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
     key as text and the log time as ``record_ts``; ``value`` is kept for
     rejected rows only (when ``keep_value``). No deduplication here.
     """
-    base = log.select(
+    base = spread_for_decoding(log).select(
         "topic",
         "partition",
         "offset",
@@ -42,21 +43,26 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
         F.col("timestamp").alias("record_ts"),
         "value",
     )
-    parsed = parse_documents(base, "value", ORDER_FIELDS)
-    f = {name: JsonField(F.col(f"_node_{name}"), name) for name in ORDER_FIELDS}
-
+    f = {name: J.JsonField(name) for name in ORDER_FIELDS}
+    parsed = J.parse_documents(base, "value", ORDER_FIELDS)
+    typed = J.evaluate_once(
+        parsed,
+        _quantity=f["quantity"].as_int(),
+        _price=f["price"].decimal(24, 6),
+        _order_ts=f["timestamp"].wire_time(),
+    )
     reason = F.coalesce(
-        payload_reason(F.col("value"), F.col("_json"), F.col("_doc")),
-        f["orderId"].required_string(),
-        f["customerId"].required_string(),
-        f["quantity"].required_int(),
-        f["price"].required_decimal(24, 6),
-        f["eventType"].optional_string(),
-        f["status"].optional_string(),
-        f["timestamp"].optional_wire_time(),
+        J.payload_reason(F.col("value")),
+        J.required_string(f["orderId"]),
+        J.required_string(f["customerId"]),
+        J.required_int(f["quantity"], F.col("_quantity")),
+        J.required_decimal(f["price"], F.col("_price"), 24, 6),
+        J.optional_string(f["eventType"]),
+        J.optional_string(f["status"]),
+        J.optional_wire_time(f["timestamp"], F.col("_order_ts")),
     )
     value_col = F.when(reason.isNotNull(), F.col("value")) if keep_value else F.lit(None).cast("binary")
-    return parsed.select(
+    return typed.select(
         "topic",
         "partition",
         "offset",
@@ -65,11 +71,11 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
         value_col.alias("value"),
         f["orderId"].text().alias("order_id"),
         f["customerId"].text().alias("customer_id"),
-        f["quantity"].as_int().alias("quantity"),
-        f["price"].decimal(24, 6).alias("price"),
+        F.col("_quantity").alias("quantity"),
+        F.col("_price").alias("price"),
         F.coalesce(f["eventType"].text(), F.lit(DEFAULT_EVENT_TYPE)).alias("event_type"),
         F.coalesce(f["status"].text(), F.lit(DEFAULT_STATUS)).alias("status"),
-        F.coalesce(f["timestamp"].wire_time(), now_wall_time(now)).alias("order_ts"),
+        F.coalesce(F.col("_order_ts"), now_wall_time(now)).alias("order_ts"),
         reason.alias("reject_reason"),
     )
 

@@ -36,6 +36,21 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy decoding.
+
+    A small log may be a single file with a couple of row groups, which
+    would decode in as many tasks. Inputs that already have at least as many
+    splits as the cluster has cores (any large log) are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def key_text(df: DataFrame) -> Column:
     return df["key"].cast("string")
 

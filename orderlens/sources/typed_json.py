@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.json_fields import JsonField, parse_documents, payload_reason
+from orderlens.functions import json_fields as J
 from orderlens.functions.times import now_wall_time
 from orderlens.schemas import DEFAULT_STATUS, SEVERITIES, TYPE_HEADER
 from orderlens.sources.logs import header_value
@@ -33,50 +33,55 @@ def typed_json_decode(log: DataFrame, now=None) -> DataFrame:
         "value",
         F.element_at(F.split(type_id, r"\."), -1).alias("type_name"),
     ).filter(F.col("type_name").isin(ORDER_EVENT, CREATE_ORDER_REQUEST, FRAUD_ALERT))
-    parsed = parse_documents(base, "value", _FIELDS)
-    f = {name: JsonField(F.col(f"_node_{name}"), name) for name in _FIELDS}
-    payload = payload_reason(F.col("value"), F.col("_json"), F.col("_doc"))
+    f = {name: J.JsonField(name) for name in _FIELDS}
+    parsed = J.parse_documents(base, "value", _FIELDS)
+    typed = J.evaluate_once(
+        parsed,
+        _quantity=f["quantity"].as_int(),
+        _price=f["price"].decimal(24, 6),
+        _ts=f["timestamp"].wire_time(),
+    )
+    quantity, price, ts = F.col("_quantity"), F.col("_price"), F.col("_ts")
+    payload = J.payload_reason(F.col("value"))
     order_event_reason = F.coalesce(
         payload,
-        f["orderId"].required_string(),
-        f["customerId"].required_string(),
-        f["quantity"].required_int(),
-        f["price"].required_decimal(24, 6),
-        f["eventType"].optional_string(),
-        f["status"].optional_string(),
-        f["timestamp"].optional_wire_time(),
+        J.required_string(f["orderId"]),
+        J.required_string(f["customerId"]),
+        J.required_int(f["quantity"], quantity),
+        J.required_decimal(f["price"], price, 24, 6),
+        J.optional_string(f["eventType"]),
+        J.optional_string(f["status"]),
+        J.optional_wire_time(f["timestamp"], ts),
     )
     request_reason = F.coalesce(
         payload,
-        f["customerId"].required_string(),
-        f["quantity"].required_int(),
-        f["price"].required_decimal(24, 6),
+        J.required_string(f["customerId"]),
+        J.required_int(f["quantity"], quantity),
+        J.required_decimal(f["price"], price, 24, 6),
     )
     alert_reason = F.coalesce(
         payload,
-        f["orderId"].required_string(),
-        f["customerId"].required_string(),
-        f["reason"].required_string(),
-        f["severity"].required_choice(SEVERITIES),
-        f["timestamp"].required_wire_time(),
+        J.required_string(f["orderId"]),
+        J.required_string(f["customerId"]),
+        J.required_string(f["reason"]),
+        J.required_choice(f["severity"], SEVERITIES),
+        J.required_wire_time(f["timestamp"], ts),
     )
     kind = F.col("type_name")
     is_event, is_request, is_alert = kind == ORDER_EVENT, kind == CREATE_ORDER_REQUEST, kind == FRAUD_ALERT
     reason = F.when(is_event, order_event_reason).when(is_request, request_reason).otherwise(alert_reason)
-    decoded = parsed.filter(reason.isNull()).select(
+    decoded = typed.filter(reason.isNull()).select(
         "topic",
         "partition",
         "offset",
         "type_name",
         F.when(is_event | is_alert, f["orderId"].text()).alias("order_id"),
         f["customerId"].text().alias("customer_id"),
-        F.when(is_event | is_request, f["quantity"].as_int()).alias("quantity"),
-        F.when(is_event | is_request, f["price"].decimal(24, 6)).alias("price"),
+        F.when(is_event | is_request, quantity).alias("quantity"),
+        F.when(is_event | is_request, price).alias("price"),
         F.when(is_alert, f["reason"].text()).alias("reason"),
         F.when(is_alert, f["severity"].text()).alias("severity"),
         F.when(is_event, F.coalesce(f["status"].text(), F.lit(DEFAULT_STATUS))).alias("status"),
-        F.when(is_event, F.coalesce(f["timestamp"].wire_time(), now_wall_time(now)))
-        .when(is_alert, f["timestamp"].wire_time())
-        .alias("event_ts"),
+        F.when(is_event, F.coalesce(ts, now_wall_time(now))).when(is_alert, ts).alias("event_ts"),
     )
     return decoded.distinct().drop("topic")
