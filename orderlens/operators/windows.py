@@ -56,7 +56,9 @@ def customer_sales(orders: DataFrame, size_micros: int = WINDOW_1H, time_col: st
     )
 
 
-def late_record_policy(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:
+def late_record_policy(
+    orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, carry: list[str] | None = None
+) -> DataFrame:
     """Mark each order late or not for the 10-second counts and the hourly sales.
 
     Stream time is a running maximum per log partition in offset order. It is
@@ -64,13 +66,17 @@ def late_record_policy(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFS
     the maxima of fixed offset blocks, a running maximum over that small block
     table, and a running maximum within each block. For the counts only keyed
     orders advance stream time, and ``late_10s`` is null for unkeyed orders.
+    Columns named in ``carry`` are passed through, so callers need not join
+    the flags back to their orders.
     """
     ts = F.col("record_ts")
     keyed = F.col("key").isNotNull()
+    extra = [c for c in (carry or []) if c not in ("partition", "offset", "record_ts")]
     rows = orders.select(
         "partition",
         "offset",
         "record_ts",
+        *extra,
         keyed.alias("_keyed"),
         F.floor(F.col("offset") / F.lit(block_offsets)).alias("_block"),
     )
@@ -102,15 +108,15 @@ def late_record_policy(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFS
         "partition",
         "offset",
         "record_ts",
+        *extra,
         F.when(F.col("_keyed"), closed(WINDOW_10S, stream_10s)).alias("late_10s"),
         closed(WINDOW_1H, stream_1h).alias("late_1h"),
     )
 
 
 def with_late_flags(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:
-    """Orders joined with their late flags on (partition, offset)."""
-    flags = late_record_policy(orders, block_offsets).drop("record_ts")
-    return orders.join(flags, ["partition", "offset"], "inner")
+    """Orders with their ``late_10s`` and ``late_1h`` flags."""
+    return late_record_policy(orders, block_offsets, carry=orders.columns)
 
 
 def order_counts_replay(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:

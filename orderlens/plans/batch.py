@@ -92,6 +92,15 @@ def avro_order_decode(spark: SparkSession, data_dir: str, quarantine_dir: str |
     return avro_orders.valid_entities(classified)
 
 
+def avro_bad_record_skip(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Avro-log records that do not decode, with a reason, written to a quarantine table."""
+    classified = avro_orders.classify_avro_orders(
+        tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir)
+    )
+    target = quarantine_dir or os.path.join(sinks.run_folder(spark, "avro_quarantine"), "quarantine")
+    return sinks.write_table(avro_orders.rejected_entities(classified), target)
+
+
 def avro_schema_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest registered schema per subject."""
     return avro_orders.latest_schemas(tables.schema_registry(spark, data_dir))
