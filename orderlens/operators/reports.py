@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import epoch_micros, instant_literal, truncate_millis
 from orderlens.schemas import REPORT_PERIOD_SECONDS, WINDOW_10S
+from orderlens.sources.json_orders import JSON_ORDERS_SQL
 
 _PERIOD = REPORT_PERIOD_SECONDS * 1_000_000
 
@@ -216,3 +217,57 @@ def customer_sales_range_report(orders: DataFrame, start, end) -> DataFrame:
         .agg(F.sum("price").cast("decimal(38,6)").alias("total_sales"), F.count(F.lit(1)).alias("order_count"))
     )
 
+
+
+# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL),
+# with the default anchors of the batch jobs: the newest record time of the log.
+_ANCHOR_SQL = 'SELECT epoch_us(max("timestamp")) AS end_us FROM order_log'
+
+WINDOW_RANGE_SCAN_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}), anchor AS ({_ANCHOR_SQL}),
+counts AS (
+  SELECT key, (epoch_us(record_ts) // 10000000) * 10 AS ws, count(*) AS order_count
+  FROM orders WHERE key IS NOT NULL GROUP BY ALL
+)
+SELECT key, to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end, order_count
+FROM counts, anchor
+WHERE ws * 1000000 BETWEEN end_us - 300000000 AND end_us
+"""
+
+PERIOD_ORDER_COUNT_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}), anchor AS ({_ANCHOR_SQL})
+SELECT make_timestamptz(end_us - 300000000) AS from_ts, make_timestamptz(end_us) AS to_ts,
+  (SELECT count(*) FROM orders
+   WHERE key IS NOT NULL
+     AND (epoch_us(record_ts) // 10000000) * 10000000 BETWEEN end_us - 300000000 AND end_us) AS order_count
+FROM anchor
+"""
+
+ORDER_COUNT_COMPARISON_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}),
+anchor AS (SELECT (end_us // 1000) * 1000 AS a FROM ({_ANCHOR_SQL})),
+counted AS (
+  SELECT
+    count(*) FILTER (WHERE ws BETWEEN a - 300000000 AND a) AS cur,
+    count(*) FILTER (WHERE ws BETWEEN a - 600000000 AND a - 300000000) AS prev
+  FROM (SELECT (epoch_us(record_ts) // 10000000) * 10000000 AS ws, epoch_us(record_ts) AS us
+        FROM orders WHERE key IS NOT NULL), anchor
+  WHERE us <= a
+)
+SELECT make_timestamptz(a - 300000000) AS current_window_start, make_timestamptz(a) AS current_window_end,
+  cur AS current_order_count, make_timestamptz(a - 600000000) AS previous_window_start,
+  make_timestamptz(a - 300000000) AS previous_window_end, prev AS previous_order_count,
+  cur - prev AS change_count,
+  CASE WHEN prev > 0 THEN CAST(cur - prev AS DOUBLE) / CAST(prev AS DOUBLE) * 100.0
+       WHEN cur > 0 THEN 100.0 ELSE 0.0 END AS change_percentage,
+  cur - prev > 0 AS is_increasing
+FROM counted, anchor
+"""
+
+CUSTOMER_SALES_RANGE_REPORT_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}), anchor AS ({_ANCHOR_SQL})
+SELECT customer_id, CAST(sum(price) AS DECIMAL(38,6)) AS total_sales, count(*) AS order_count
+FROM orders, anchor
+WHERE (epoch_us(record_ts) // 3600000000) * 3600000000 BETWEEN end_us - 86400000000 AND end_us
+GROUP BY customer_id
+"""

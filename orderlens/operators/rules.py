@@ -26,6 +26,7 @@ from orderlens.schemas import (
     SALES_TOTAL,
     WINDOW_1H,
 )
+from orderlens.sources.json_orders import JSON_ORDERS_SQL
 
 
 def _dec(text: str) -> Column:
@@ -122,3 +123,24 @@ def fraud_alert_summary(orders: DataFrame) -> DataFrame:
         .groupBy("hour", "severity")
         .agg(F.count(F.lit(1)).alias("alerts"), F.sum("price").cast(SALES_TOTAL).alias("total_price"))
     )
+
+
+# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL).
+HIGH_VALUE_NOTIFICATIONS_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL})
+SELECT "partition", "offset", order_id, customer_id, price, 'SMS' AS channel
+FROM orders WHERE price >= 1000
+"""
+
+FRAUD_ALERT_SUMMARY_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}),
+alerts AS (
+  SELECT to_timestamp((epoch_us(record_ts) // 3600000000) * 3600) AS hour, price,
+    CASE WHEN price >= 10000 THEN 'CRITICAL' WHEN price >= 5000 THEN 'HIGH'
+         WHEN quantity > 100 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+  FROM orders
+  WHERE price >= 5000 OR quantity > 100 OR price * quantity >= 10000
+)
+SELECT hour, severity, count(*) AS alerts, CAST(sum(price) AS DECIMAL(34,6)) AS total_price
+FROM alerts GROUP BY hour, severity
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import floor_instant
 from orderlens.schemas import GRACE_24H, SALES_TOTAL, WINDOW_1H, WINDOW_10S
+from orderlens.sources.json_orders import JSON_ORDERS_SQL
 
 # Offsets per block of the exact replay: bounds the rows one window task sorts.
 REPLAY_BLOCK_OFFSETS = 1 << 20
@@ -151,3 +152,71 @@ def redelivered_orders(orders: DataFrame) -> DataFrame:
         )
         .filter(F.col("deliveries") >= 2)
     )
+
+
+# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL).
+ORDER_COUNT_10S_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL})
+SELECT key, to_timestamp((epoch_us(record_ts) // 10000000) * 10) AS window_start,
+       to_timestamp((epoch_us(record_ts) // 10000000) * 10 + 10) AS window_end, count(*) AS order_count
+FROM orders WHERE key IS NOT NULL
+GROUP BY ALL
+"""
+
+CUSTOMER_SALES_1H_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL})
+SELECT customer_id, to_timestamp((epoch_us(record_ts) // 3600000000) * 3600) AS window_start,
+       to_timestamp((epoch_us(record_ts) // 3600000000) * 3600 + 3600) AS window_end,
+       CAST(sum(price) AS DECIMAL(34,6)) AS total_sales, count(*) AS order_count
+FROM orders
+GROUP BY ALL
+"""
+
+LATE_RECORD_POLICY_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL}),
+timed AS (
+  SELECT *, epoch_us(record_ts) AS us,
+    max(CASE WHEN key IS NOT NULL THEN epoch_us(record_ts) END)
+      OVER (PARTITION BY "partition" ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS s10,
+    max(epoch_us(record_ts)) OVER (PARTITION BY "partition" ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS s1h
+  FROM orders
+)
+SELECT "partition", "offset", record_ts,
+  CASE WHEN key IS NULL THEN NULL ELSE (us // 10000000) * 10000000 + 86400000000 <= s10 END AS late_10s,
+  (us // 3600000000) * 3600000000 + 86400000000 <= s1h AS late_1h
+FROM timed
+"""
+
+ORDER_COUNT_10S_REPLAY_SQL = f"""
+WITH flags AS ({LATE_RECORD_POLICY_SQL}),
+orders AS ({JSON_ORDERS_SQL})
+SELECT o.key, to_timestamp((epoch_us(o.record_ts) // 10000000) * 10) AS window_start,
+       to_timestamp((epoch_us(o.record_ts) // 10000000) * 10 + 10) AS window_end, count(*) AS order_count
+FROM orders o JOIN flags f USING ("partition", "offset")
+WHERE o.key IS NOT NULL AND NOT f.late_10s
+GROUP BY ALL
+"""
+
+CUSTOMER_SALES_1H_REPLAY_SQL = f"""
+WITH flags AS ({LATE_RECORD_POLICY_SQL}),
+orders AS ({JSON_ORDERS_SQL})
+SELECT o.customer_id, to_timestamp((epoch_us(o.record_ts) // 3600000000) * 3600) AS window_start,
+       to_timestamp((epoch_us(o.record_ts) // 3600000000) * 3600 + 3600) AS window_end,
+       CAST(sum(o.price) AS DECIMAL(34,6)) AS total_sales, count(*) AS order_count
+FROM orders o JOIN flags f USING ("partition", "offset")
+WHERE NOT f.late_1h
+GROUP BY ALL
+"""
+
+LATE_DROP_SUMMARY_SQL = f"""
+WITH flags AS ({LATE_RECORD_POLICY_SQL})
+SELECT "partition", count(*) AS orders, count(*) FILTER (WHERE late_10s) AS late_10s_orders,
+       count(*) FILTER (WHERE late_1h) AS late_1h_orders
+FROM flags GROUP BY "partition"
+"""
+
+REDELIVERED_ORDERS_SQL = f"""
+WITH orders AS ({JSON_ORDERS_SQL})
+SELECT order_id, count(*) AS deliveries, min(record_ts) AS first_record_ts, max(record_ts) AS last_record_ts
+FROM orders GROUP BY order_id HAVING count(*) >= 2
+"""

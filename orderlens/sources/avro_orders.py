@@ -294,3 +294,12 @@ def schema_version_mix(log: DataFrame, registry: DataFrame, subject: str = ORDER
         "schema_id", "records", "decoded", F.coalesce(F.col("registered"), F.lit(False)).alias("registered")
     )
 
+
+
+# Reference statement for DuckDB over a view ``schema_registry``: latest version per subject.
+LATEST_SCHEMAS_SQL = """
+SELECT subject, max(version) AS version, arg_max(schema_id, version) AS schema_id,
+       arg_max(schema_json, version) AS schema_json
+FROM schema_registry
+GROUP BY subject
+"""

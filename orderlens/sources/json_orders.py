@@ -113,3 +113,43 @@ def json_orders(log: DataFrame, now=None) -> DataFrame:
 def json_order_rejects(log: DataFrame, now=None) -> DataFrame:
     """The quarantined records of a JSON order log."""
     return rejected_records(classify_json_orders(log, now))
+
+
+# Reference statement of the decoding rules for DuckDB over a view ``order_log``:
+# the valid orders, one per log position (payload time left out, as its
+# default is the processing clock). JSON numbers are compared through their
+# shortest decimal text, which is exact for prices of up to 16 digits.
+JSON_ORDERS_SQL = r"""
+SELECT "partition", "offset", key, record_ts, order_id, customer_id, quantity, price, event_type, status
+FROM (
+  SELECT *,
+    json_extract_string(t, '$.orderId') AS order_id,
+    json_extract_string(t, '$.customerId') AS customer_id,
+    try_cast(json_extract_string(t, '$.quantity') AS INTEGER) AS quantity,
+    CASE WHEN json_type(t, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+           OR (json_type(t, '$.price') = 'VARCHAR'
+               AND regexp_matches(json_extract_string(t, '$.price'), '^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'))
+         THEN json_extract_string(t, '$.price') END AS price_text,
+    coalesce(json_extract_string(t, '$.eventType'), 'ORDER_CREATED') AS event_type,
+    coalesce(json_extract_string(t, '$.status'), 'PENDING') AS status,
+    json_extract_string(t, '$.timestamp') AS ts_text
+  FROM (
+    SELECT DISTINCT "partition", "offset", try(decode(key)) AS key, "timestamp" AS record_ts,
+           CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS t
+    FROM order_log
+  )
+  WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+) d,
+LATERAL (SELECT try_cast(price_text AS DECIMAL(24,6)) AS price,
+                try_cast(price_text AS DECIMAL(38,16)) AS wide_price)
+WHERE json_type(t, '$.orderId') = 'VARCHAR'
+  AND json_type(t, '$.customerId') = 'VARCHAR'
+  AND json_type(t, '$.quantity') IN ('BIGINT', 'UBIGINT') AND quantity IS NOT NULL
+  AND price IS NOT NULL AND wide_price = price
+  AND (json_type(t, '$.eventType') IS NULL OR json_type(t, '$.eventType') = 'VARCHAR')
+  AND (json_type(t, '$.status') IS NULL OR json_type(t, '$.status') = 'VARCHAR')
+  AND (json_type(t, '$.timestamp') IS NULL
+       OR (json_type(t, '$.timestamp') = 'VARCHAR'
+           AND regexp_matches(ts_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]$')
+           AND try_cast(replace(ts_text, 'T', ' ') AS TIMESTAMP) IS NOT NULL))
+"""
