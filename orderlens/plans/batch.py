@@ -62,10 +62,6 @@ def json_order_decode(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     return json_orders.json_orders(tables.order_log(spark, data_dir), now)
 
 
-def json_order_classified(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    return json_orders.classify_json_orders(tables.order_log(spark, data_dir), now)
-
-
 def bad_record_skip(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Order-log records that do not decode, written to a quarantine table."""
     rejects = json_orders.json_order_rejects(tables.order_log(spark, data_dir))

@@ -51,10 +51,6 @@ def spread_for_decoding(df: DataFrame) -> DataFrame:
     return df
 
 
-def key_text(df: DataFrame) -> Column:
-    return df["key"].cast("string")
-
-
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per log position; repeated landings are exact copies."""
     return df.dropDuplicates(POSITION)
