@@ -49,7 +49,7 @@ def _fixed_now(now):
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order log as string-keyed records, one per position."""
-    return logs.log_scan(tables.order_log(spark, data_dir)).drop("topic")
+    return logs.log_scan(tables.order_log(spark, data_dir))
 
 
 def change_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
