@@ -13,21 +13,33 @@ from pyspark.sql import functions as F
 # A plain number: optional minus sign, digits, optional fraction, optional exponent.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Number text as written by a JSON parser for numeric tokens (also "1.0E-7").
+# Number text without an exponent, and with one (as JSON parsers write "1.0E-7").
 _PLAIN = r"^-?[0-9]*(\.[0-9]*)?$"
+_EXPONENT = r"^-?([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
 
 
 def exact_decimal(text: Column, precision: int, scale: int) -> Column:
     """``text`` as ``decimal(precision, scale)`` when exact, else null.
 
     Plain text is rejected if a non-zero digit follows the ``scale``-th
-    decimal; exponent text is compared with a wider parse. Text that
-    overflows the integer digits gives null.
+    decimal. Exponent text ``<digits>[.<digits>]e<exp>`` has
+    ``len(fraction) - trailing zeros - exp`` decimal places, which must not
+    exceed ``scale``. Text that overflows the integer digits gives null.
     """
     target = text.try_cast(f"decimal({precision},{scale})")
-    wide_scale = min(38 - (precision - scale), scale + 16)
-    wide = text.try_cast(f"decimal(38,{wide_scale})")
     dropped = rf"^-?[0-9]*\.[0-9]{{{scale}}}[0-9]*[1-9]" if scale > 0 else r"^-?[0-9]*\.[0-9]*[1-9]"
-    plain = text.rlike(_PLAIN)
-    exact = F.when(plain, ~text.rlike(dropped)).otherwise(wide.isNotNull() & (wide == target))
-    return F.when(exact & target.isNotNull(), target)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _EXPONENT, i)
+
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "0+$", "")
+    zeros = F.length(digits) - F.length(significant)
+    places = F.length(part(2)) - zeros - part(3).try_cast("int")
+    exponent_exact = (F.length(significant) == 0) | (places <= F.lit(scale))
+    is_exponent = text.rlike(_EXPONENT)
+    exact = F.when(text.rlike(_PLAIN), ~text.rlike(dropped)).otherwise(
+        is_exponent & F.coalesce(exponent_exact, F.lit(False))
+    )
+    zero = F.lit(0).cast(f"decimal({precision},{scale})")
+    return F.when(is_exponent & (F.length(significant) == 0), zero).when(exact & target.isNotNull(), target)
