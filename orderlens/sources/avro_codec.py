@@ -4,14 +4,16 @@ Spark's Avro functions are not always installed, so decoding of framed
 record bodies happens here, one Arrow batch at a time on the executors. The
 reader resolves fields by name: the writer schema says how to walk the
 bytes, and only the wanted fields are kept, so added or reordered fields are
-harmless. This module depends on the standard library and pyarrow only.
+harmless. This module depends on the standard library, numpy and pyarrow only.
 """
 
 from __future__ import annotations
 
 import json
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class AvroError(ValueError):
@@ -55,11 +57,9 @@ class _Reader:
     def bytes_(self) -> bytes:
         return self.raw(self.long())
 
-    def string(self) -> str:
-        try:
-            return self.bytes_().decode("utf-8")
-        except UnicodeDecodeError as exc:
-            raise AvroError("string is not UTF-8") from exc
+    def string(self) -> bytes:
+        """A string's UTF-8 bytes; fields that are kept are decoded (and checked) later."""
+        return self.bytes_()
 
 
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
@@ -114,7 +114,7 @@ def _read(r: _Reader, node):
     if kind in ("int", "long"):
         return r.long()
     if kind == "string":
-        return r.string()
+        return ("string", r.string())
     if kind == "bytes":
         return r.bytes_()
     if kind == "decimal":
@@ -202,8 +202,14 @@ def entity_from_record(record: dict, statuses: list[str]) -> tuple:
         return value
 
     order_id, customer_id = need("orderId"), need("customerId")
-    if not isinstance(order_id, str) or not isinstance(customer_id, str):
+    if not (isinstance(order_id, tuple) and order_id[0] == "string"):
         raise AvroError("id field is not a string")
+    if not (isinstance(customer_id, tuple) and customer_id[0] == "string"):
+        raise AvroError("id field is not a string")
+    try:
+        order_id, customer_id = order_id[1].decode("utf-8"), customer_id[1].decode("utf-8")
+    except UnicodeDecodeError as exc:
+        raise AvroError("string is not UTF-8") from exc
     quantity = need("quantity")
     if isinstance(quantity, bool) or not isinstance(quantity, int) or not _INT_MIN <= quantity <= _INT_MAX:
         raise AvroError("quantity is not an int")
@@ -220,6 +226,11 @@ def entity_from_record(record: dict, statuses: list[str]) -> tuple:
     if not -_PRICE_LIMIT < unscaled < _PRICE_LIMIT:
         raise AvroError("price does not fit decimal(10,2)")
     status = need("status")
+    if isinstance(status, tuple) and status[0] == "string":
+        try:
+            status = status[1].decode("utf-8")
+        except UnicodeDecodeError as exc:
+            raise AvroError("string is not UTF-8") from exc
     if status not in statuses:
         raise AvroError("status is not an order state")
     created, updated, version = need("createdAt"), need("updatedAt"), need("version")
@@ -232,7 +243,293 @@ def entity_from_record(record: dict, statuses: list[str]) -> tuple:
     return (order_id, customer_id, quantity, unscaled, status, created, updated, version, None)
 
 
-def decode_entities(batches, schemas: dict[int, str], statuses: list[str]):
+# Columnar decoding -----------------------------------------------------------
+#
+# All records of one writer schema in a batch are walked together: every step
+# (a varint, a length-prefixed string, an enum index, a decimal) is a handful
+# of numpy operations over the whole group instead of a Python loop per
+# record. Records the columnar reader cannot settle (decimals longer than
+# eight bytes, strings that are not UTF-8) and schemas with nested types go
+# through the record-at-a-time reader above, which defines the rules.
+
+_ERRORS = [
+    None,
+    "truncated body",
+    "varint too long",
+    "negative length",
+    "enum index out of range",
+    "union index out of range",
+    "trailing bytes after record",
+    "bad boolean",
+]
+_TRUNCATED, _LONG_VARINT, _NEG_LEN, _BAD_ENUM, _BAD_UNION, _TRAILING, _BAD_BOOL = range(1, 8)
+_FALLBACK = -1
+
+# Wanted fields and the kind the columnar reader expects for each.
+_WANTED = {
+    "orderId": "string",
+    "customerId": "string",
+    "quantity": "long",
+    "price": "decimal",
+    "status": "enum",
+    "createdAt": "long",
+    "updatedAt": "long",
+    "version": "long",
+}
+
+
+class _Group:
+    """Cursor state for the records of one writer schema."""
+
+    def __init__(self, data, starts, ends):
+        self.data = data
+        self.pos = starts.copy()
+        self.end = ends
+        self.err = np.zeros(len(starts), dtype=np.int16)
+
+    def fail(self, mask, code):
+        hit = (self.err == 0) & mask
+        if hit.any():
+            self.err[hit] = code
+
+    def live(self, mask):
+        return mask & (self.err == 0)
+
+    def varint(self, mask):
+        mask = self.live(mask)
+        result = np.zeros(len(self.pos), dtype=np.uint64)
+        active = mask.copy()
+        used = np.zeros(len(self.pos), dtype=np.int64)
+        for k in range(10):
+            if not active.any():
+                break
+            at = self.pos + k
+            lost = active & (at >= self.end)
+            if lost.any():
+                self.fail(lost, _TRUNCATED)
+                active &= ~lost
+            b = self.data[np.where(active, at, 0)].astype(np.uint64) * active
+            result |= (b & np.uint64(0x7F)) << np.uint64(7 * k)
+            used += active
+            active &= (b & np.uint64(0x80)) != 0
+        if active.any():
+            self.fail(active, _LONG_VARINT)
+        self.pos = np.where(mask, self.pos + used, self.pos)
+        return (result >> np.uint64(1)).astype(np.int64) ^ -((result & np.uint64(1)).astype(np.int64))
+
+    def skip(self, mask, size):
+        mask = self.live(mask)
+        ok = mask & (self.pos + size <= self.end)
+        self.fail(mask & ~ok, _TRUNCATED)
+        start = self.pos
+        self.pos = np.where(ok, self.pos + size, self.pos)
+        return start, ok
+
+    def bytes_(self, mask):
+        length = self.varint(mask)
+        mask = self.live(mask)
+        self.fail(mask & (length < 0), _NEG_LEN)
+        mask = self.live(mask)
+        size = np.where(mask, length, 0)
+        start, ok = self.skip(mask, size)
+        return start, np.where(ok, size, 0)
+
+    def read(self, node, mask):
+        """Read one value of ``node`` for the rows in ``mask``; returns (kind, payload)."""
+        kind, arg = node
+        if kind == "null":
+            return "null", None
+        if kind in ("int", "long"):
+            return "long", self.varint(mask)
+        if kind in ("string", "bytes"):
+            return kind, self.bytes_(mask)
+        if kind == "decimal":
+            return "decimal", (self.bytes_(mask), arg)
+        if kind == "enum":
+            index = self.varint(mask)
+            self.fail(self.live(mask) & ((index < 0) | (index >= len(arg))), _BAD_ENUM)
+            return "enum", (index, arg)
+        if kind == "boolean":
+            start, ok = self.skip(mask, 1)
+            self.fail(ok & (self.data[np.where(ok, start, 0)] > 1), _BAD_BOOL)
+            return "boolean", None
+        if kind == "float":
+            self.skip(mask, 4)
+            return "float", None
+        if kind == "double":
+            self.skip(mask, 8)
+            return "double", None
+        if kind == "fixed":
+            self.skip(mask, arg)
+            return "fixed", None
+        if kind == "union":
+            branch = self.varint(mask)
+            live = self.live(mask)
+            self.fail(live & ((branch < 0) | (branch >= len(arg))), _BAD_UNION)
+            values = []
+            for i, sub in enumerate(arg):
+                values.append((i, self.read(sub, self.live(mask) & (branch == i)), sub[0]))
+            return "union", (branch, values)
+        raise AvroError(f"unsupported type {kind}")
+
+
+def _columnar_supported(schema) -> bool:
+    def flat(node):
+        kind, arg = node
+        if kind in ("record", "array", "map"):
+            return False
+        if kind == "union":
+            return all(flat(s) for s in arg)
+        return True
+
+    for name, node in schema[1]:
+        if not flat(node):
+            return False
+        if name in _WANTED:
+            kinds = [s[0] for s in node[1] if s[0] != "null"] if node[0] == "union" else [node[0]]
+            expected = _WANTED[name]
+            accepted = {"long": ("int", "long"), "string": ("string",), "decimal": ("decimal",), "enum": ("enum",)}
+            if len(kinds) != 1 or kinds[0] not in accepted[expected]:
+                return False
+    return True
+
+
+def _strings(data, start, length, valid):
+    length = np.where(valid, length, 0)
+    offsets = np.zeros(len(length) + 1, dtype=np.int64)
+    np.cumsum(length, out=offsets[1:])
+    index = np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1], dtype=np.int64)
+    raw = data[index].tobytes()
+    arr = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)])
+    return arr.cast(pa.string())
+
+
+def _decimal_values(data, start, length):
+    """Two's complement big-endian integers of up to eight bytes."""
+    acc = np.zeros(len(start), dtype=np.uint64)
+    for j in range(8):
+        within = j < length
+        b = np.where(within, data[np.where(within, start + j, 0)], 0).astype(np.uint64)
+        acc = np.where(within, (acc << np.uint64(8)) | b, acc)
+    first = np.where(length > 0, data[np.where(length > 0, start, 0)], 0)
+    negative = (length > 0) & (first >= 0x80)
+    short = np.minimum(length, 7).astype(np.uint64) * np.uint64(8)
+    signed = acc.view(np.int64)
+    adjust = np.where(negative & (length < 8), (np.uint64(1) << short).view(np.int64), 0)
+    return signed - adjust
+
+
+def decode_group(data, starts, ends, schema, statuses):
+    """Decode records of one writer schema; returns (columns, messages, fallback mask)."""
+    g = _Group(data, starts, ends)
+    everyone = np.ones(len(starts), dtype=bool)
+    found = {}
+    for name, node in schema[1]:
+        payload = g.read(node, everyone)
+        if name in _WANTED:
+            found[name] = payload
+    g.fail(g.pos != g.end, _TRAILING)
+
+    n = len(starts)
+    out = {}
+    fallback = np.zeros(n, dtype=bool)
+    msgs = np.array([_ERRORS[c] if c > 0 else None for c in range(len(_ERRORS))], dtype=object)[g.err]
+    pending = g.err == 0
+
+    def set_msg(mask, text):
+        nonlocal pending
+        hit = pending & mask
+        msgs[hit] = text
+        pending = pending & ~hit
+
+    def unwrap(payload):
+        kind, value = payload
+        if kind != "union":
+            return kind, value, np.zeros(n, dtype=bool)
+        branch, options = value
+        for _, (sub_kind, sub_value), raw_kind in options:
+            if raw_kind != "null":
+                return sub_kind, sub_value, np.isin(branch, [i for i, _, k in options if k == "null"])
+        return "null", None, np.ones(n, dtype=bool)
+
+    values = {}
+    for name in ["orderId", "customerId", "quantity", "price", "status", "createdAt", "updatedAt", "version"]:
+        if name not in found:
+            set_msg(everyone, f"missing field {name}")
+            values[name] = None
+            continue
+        kind, value, is_null = unwrap(found[name])
+        set_msg(is_null, f"null field {name}")
+        values[name] = (kind, value)
+        if name == "customerId" and values["orderId"]:
+            for field, col in (("orderId", "order_id"), ("customerId", "customer_id")):
+                start, length = values[field][1]
+                try:
+                    out[col] = _strings(data, start, length, pending)
+                except (pa.ArrowInvalid, UnicodeDecodeError):
+                    fallback |= pending
+                    out[col] = pa.nulls(n, pa.string())
+        elif name == "quantity":
+            set_msg((value < _INT_MIN) | (value > _INT_MAX), "quantity is not an int")
+            out["quantity"] = np.where(pending, value, 0).astype(np.int32)
+        elif name == "price":
+            (start, length), scale = value
+            fallback |= pending & (length > 8)
+            unscaled = _decimal_values(data, start, np.minimum(length, 8))
+            if scale < 2:
+                limit = _PRICE_LIMIT // 10 ** (2 - scale)
+                set_msg(~((unscaled > -limit) & (unscaled < limit)), "price does not fit decimal(10,2)")
+                unscaled = np.where(pending, unscaled, 0) * 10 ** (2 - scale)
+            elif scale > 2:
+                step = 10 ** (scale - 2)
+                set_msg(np.mod(unscaled, step) != 0, "price has more than two decimals")
+                unscaled = np.floor_divide(unscaled, step)
+            set_msg(~((unscaled > -_PRICE_LIMIT) & (unscaled < _PRICE_LIMIT)), "price does not fit decimal(10,2)")
+            out["price_unscaled"] = unscaled
+        elif name == "status":
+            index, symbols = value
+            names = np.array(symbols + [None], dtype=object)
+            symbol = names[np.where((index >= 0) & (index < len(symbols)), index, len(symbols))]
+            set_msg(~np.isin(symbol, statuses), "status is not an order state")
+            out["status"] = symbol
+        elif name == "createdAt":
+            out["created_ms"] = value
+        elif name == "updatedAt":
+            out["updated_ms"] = value
+        elif name == "version":
+            out["version"] = value
+    if "created_ms" in out and "updated_ms" in out:
+        bad = np.zeros(n, dtype=bool)
+        for col in ("created_ms", "updated_ms"):
+            bad |= (out[col] < _MIN_MILLIS) | (out[col] > _MAX_MILLIS)
+        set_msg(bad, "time outside years 1 to 9999")
+    msgs[fallback] = None
+    return out, msgs, fallback
+
+
+def _entity_arrays(out, msgs, n):
+    ok = np.array([m is None for m in msgs], dtype=bool)
+    mask = ~ok
+    arrays = []
+    for name, typ in ENTITY_ARROW_FIELDS[:-1]:
+        value = out.get(name)
+        if value is None:
+            arrays.append(pa.nulls(n, typ))
+        elif isinstance(value, pa.Array):
+            arrays.append(pc.if_else(pa.array(ok), value, pa.scalar(None, typ)))
+        else:
+            arrays.append(pa.array(value, type=typ, mask=mask, from_pandas=False) if value.dtype != object
+                          else pa.array(list(np.where(ok, value, None)), type=typ))
+    arrays.append(pa.array(list(msgs), type=pa.string()))
+    return arrays
+
+
+def _row_arrays(rows):
+    columns = list(zip(*rows)) if rows else [[] for _ in ENTITY_ARROW_FIELDS]
+    return [pa.array(list(v), type=t) for (_, t), v in zip(ENTITY_ARROW_FIELDS, columns)]
+
+
+def decode_entities(batches, schemas: dict[int, str], statuses: list[str], columnar: bool = True):
     """``mapInArrow`` body: decode ``body`` by ``schema_id`` into entity columns.
 
     Input batches carry ``schema_id`` and ``body`` (the bytes after the frame)
@@ -252,33 +549,73 @@ def decode_entities(batches, schemas: dict[int, str], statuses: list[str]):
 
     for sid, text in schemas.items():
         schema_for(sid, text)
-    names = [n for n, _ in ENTITY_ARROW_FIELDS]
-    empty = (None,) * (len(names) - 1)
+    empty = (None,) * (len(ENTITY_ARROW_FIELDS) - 1)
     dropped = {"body", "schema_json"}
     for batch in batches:
-        ids = batch.column("schema_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
+        n = batch.num_rows
+        ids_arr = batch.column("schema_id")
+        ids = np.array(ids_arr.fill_null(-(2**31)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        has_id = np.array(ids_arr.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        body = batch.column("body")
         if "schema_json" in batch.schema.names:
             texts = batch.column("schema_json").to_pylist()
-        else:
-            texts = [None] * len(ids)
-        rows = []
-        for sid, body, text in zip(ids, bodies, texts):
-            schema = parsed.get(sid) if sid in parsed else schema_for(sid, text)
-            if body is None or sid is None:
-                rows.append(empty + ("no record body",))
-                continue
+            for sid, text, ok in zip(ids.tolist(), texts, has_id.tolist()):
+                if ok and sid not in parsed:
+                    schema_for(sid, text)
+        has_body = np.array(body.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        offsets = np.frombuffer(body.buffers()[1], dtype=np.int32, count=n + 1, offset=body.offset * 4).astype(np.int64)
+        data_buf = body.buffers()[2]
+        data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+
+        groups, parts = [], []
+        slow = []
+        no_schema = ~(has_body & has_id)
+        for sid in np.unique(ids[~no_schema]).tolist():
+            rows = np.nonzero((ids == sid) & ~no_schema)[0]
+            schema = parsed.get(sid)
             if schema is None:
-                rows.append(empty + ("unknown writer schema",))
+                groups.append(rows)
+                parts.append(_row_arrays([empty + ("unknown writer schema",)] * len(rows)))
                 continue
-            try:
-                rows.append(entity_from_record(read_record(body, schema), statuses))
-            except AvroError as exc:
-                rows.append(empty + (str(exc),))
-        columns = list(zip(*rows)) if rows else [[] for _ in names]
+            if not (columnar and _columnar_supported(schema)):
+                slow.extend((int(r), schema) for r in rows)
+                continue
+            out, msgs, fallback = decode_group(data, offsets[rows], offsets[rows + 1], schema, statuses)
+            fast = ~fallback
+            if fast.any():
+                keep = np.nonzero(fast)[0]
+                arrays = _entity_arrays(out, msgs, len(rows))
+                groups.append(rows[keep])
+                parts.append([a.take(pa.array(keep)) for a in arrays])
+            slow.extend((int(r), schema) for r in rows[fallback])
+        if no_schema.any():
+            rows = np.nonzero(no_schema)[0]
+            groups.append(rows)
+            parts.append(_row_arrays([empty + ("no record body",)] * len(rows)))
+        if slow:
+            rows, decoded = [], []
+            for r, schema in slow:
+                raw = data[offsets[r] : offsets[r + 1]].tobytes()
+                try:
+                    decoded.append(entity_from_record(read_record(raw, schema), statuses))
+                except AvroError as exc:
+                    decoded.append(empty + (str(exc),))
+                rows.append(r)
+            groups.append(np.array(rows, dtype=np.int64))
+            parts.append(_row_arrays(decoded))
+
         arrays = [batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] not in dropped]
-        out_names = [n for n in batch.schema.names if n not in dropped]
-        for (name, typ), values in zip(ENTITY_ARROW_FIELDS, columns):
-            arrays.append(pa.array(list(values), type=typ))
-            out_names.append(name)
+        out_names = [name for name in batch.schema.names if name not in dropped]
+        if groups:
+            order = np.concatenate(groups)
+            inverse = np.empty(n, dtype=np.int64)
+            inverse[order] = np.arange(n)
+            take = pa.array(inverse)
+            for k, (name, _) in enumerate(ENTITY_ARROW_FIELDS):
+                arrays.append(pa.concat_arrays([p[k] for p in parts]).take(take))
+                out_names.append(name)
+        else:
+            for name, typ in ENTITY_ARROW_FIELDS:
+                arrays.append(pa.array([], type=typ))
+                out_names.append(name)
         yield pa.RecordBatch.from_arrays(arrays, names=out_names)
