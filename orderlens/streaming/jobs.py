@@ -118,7 +118,24 @@ def sales_stream(orders: DataFrame, size_micros: int = WINDOW_1H) -> DataFrame:
 # Running queries ----------------------------------------------------------------
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose another store.
+
+    Windowed counts hold one entry per log position for a day of stream
+    time, which outgrows heap-based state. A restarted query keeps the store
+    recorded in its checkpoint.
+    """
+    if spark.conf.get(_STATE_PROVIDER, "").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _run(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append", trigger: dict | None = None):
+    prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
