@@ -24,6 +24,7 @@ from orderlens.operators import intake, reports, rules, windows
 from orderlens.plans import tables
 from orderlens.schemas import (
     AVRO_ORDER_TOPIC,
+    ENTITY_COLUMNS,
     FRAUD_ALERT_TOPIC,
     HIGH_VALUE_TOPIC,
     ORDER_EVENT_TYPE_ID,
@@ -78,14 +79,22 @@ def avro_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro_orders.avro_entities(tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir))
 
 
-def avro_order_decode(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Decoded Avro order entities; undecodable records go to a quarantine table."""
+def avro_order_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded Avro order entities; undecodable records go to a quarantine table.
+
+    One decoding pass writes both tables: the positions are written once,
+    partitioned by whether they decoded (``decoded=true`` holds the entities,
+    ``decoded=false`` the quarantine with its reasons).
+    """
     classified = avro_orders.classify_avro_orders(
         tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir)
     )
-    target = quarantine_dir or os.path.join(sinks.run_folder(spark, "avro_quarantine"), "quarantine")
-    sinks.write_table(avro_orders.rejected_entities(classified), target)
-    return avro_orders.valid_entities(classified)
+    target = out_dir or os.path.join(sinks.run_folder(spark, "avro_decode"), "positions")
+    positions = classified.select(
+        "topic", *ENTITY_COLUMNS, "value", "reject_reason"
+    ).distinct()
+    positions.withColumn("decoded", F.col("reject_reason").isNull()).write.partitionBy("decoded").parquet(target)
+    return spark.read.parquet(target).filter(F.col("decoded").cast("string") == "true").select(ENTITY_COLUMNS)
 
 
 def avro_bad_record_skip(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -79,6 +79,7 @@ def test_decode_by_writer_schema_and_rejects(spark):
     golden = bytes.fromhex(GOLDEN_1.replace(" ", ""))
     bad_enum = bytearray(bytes([0, 0, 0, 0, 1]) + golden)
     bad_enum[5 + 16] = 0x0A  # status index 5: not a state
+    # Framed values made up for the test; all but the first two deliberately corrupted.
     values = [
         v1[0],
         v2[1],

@@ -79,6 +79,7 @@ def test_json_publish_round_trip(spark, data_root, scratch):
 
 
 def test_typed_json_decode(spark):
+    # Records made up for the test, including an unknown type and a broken body.
     rows = [
         ("com.x.OrderEvent", '{"orderId":"o","customerId":"c","quantity":1,"price":2.5}'),
         ("com.x.CreateOrderRequest", '{"customerId":"c","quantity":3,"price":"7"}'),

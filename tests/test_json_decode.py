@@ -30,6 +30,7 @@ def _decode(spark, values):
 
 
 def test_documented_cases(spark):
+    # Payloads made up for the test, several deliberately malformed.
     cases = [
         (BASE, True),
         ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10,"extra":{"a":[1,2]}}', True),
