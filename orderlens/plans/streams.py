@@ -183,12 +183,16 @@ def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None
 def live_window_table(spark: SparkSession, data_dir: str, run_dir: str | None = None, name: str = "counts_10s") -> DataFrame:
     """Serve the current windows of a named live table of the JSON topology.
 
-    The topology is brought up to date first; windows are served while they
+    The topology is brought up to date first, and the table is compacted
+    into a snapshot of its retained windows; windows are served while they
     are within a day of the table's stream time.
     """
     run = _run_dir(spark, "live_tables", run_dir)
     queries, outs = jobs.json_topology(spark, _order_log(data_dir), run)
     jobs.await_all(queries)
     if name == "sales_1h":
-        return jobs.live_window_table(spark, outs[name], jobs.SALES_KEY, ["window_end", "total_sales", "order_count"])
-    return jobs.live_window_table(spark, outs["counts_10s"], jobs.COUNT_KEY, ["window_end", "order_count"])
+        key, values, table = jobs.SALES_KEY, ["window_end", "total_sales", "order_count"], outs["sales_1h"]
+    else:
+        key, values, table = jobs.COUNT_KEY, ["window_end", "order_count"], outs["counts_10s"]
+    jobs.compact_window_table(spark, table, key, values)
+    return jobs.live_window_table(spark, table, key, values)

@@ -172,6 +172,14 @@ def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def _retention_filter(current: DataFrame, retention_hours: int):
+    horizon = current.agg(F.unix_micros(F.max("window_end")).alias("t")).collect()[0]["t"]
+    if horizon is None:
+        return None
+    cutoff = F.timestamp_micros(F.lit(horizon - retention_hours * 3_600_000_000))
+    return F.col("window_start") > cutoff
+
+
 def live_window_table(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retention_hours: int = 24):
     """Current windows of a live table, keeping those within ``retention_hours`` of stream time.
 
@@ -179,11 +187,14 @@ def live_window_table(spark: SparkSession, table_dir: str, key: list[str], value
     started more than the retention before it are no longer served.
     """
     current = sinks.read_latest(spark, table_dir, key, values)
-    horizon = current.agg(F.unix_micros(F.max("window_end")).alias("t")).collect()[0]["t"]
-    if horizon is None:
-        return current
-    cutoff = F.timestamp_micros(F.lit(horizon - retention_hours * 3_600_000_000))
-    return current.filter(F.col("window_start") > cutoff)
+    keep = _retention_filter(current, retention_hours)
+    return current if keep is None else current.filter(keep)
+
+
+def compact_window_table(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retention_hours: int = 24):
+    """Snapshot a live table's retained windows so readers skip the older batches."""
+    keep = _retention_filter(sinks.read_latest(spark, table_dir, key, values), retention_hours)
+    return sinks.snapshot(spark, table_dir, key, values, keep)
 
 
 # Whole topologies ---------------------------------------------------------------

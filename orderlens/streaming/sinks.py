@@ -66,8 +66,51 @@ def read_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataF
     return spark.read.parquet(table_dir).select(columns)
 
 
+def _snapshot_root(table_dir: str) -> str:
+    # A leading underscore keeps snapshots out of the table's own partition discovery.
+    return os.path.join(table_dir, "_snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
+    root = _snapshot_root(table_dir)
+    try:
+        snaps = spark.read.parquet(root)
+    except Exception:
+        return None, None
+    upto = snaps.agg(F.max("upto").alias("u")).collect()[0]["u"]
+    if upto is None:
+        return None, None
+    return int(upto), snaps.filter(F.col("upto") == upto).drop("upto")
+
+
 def read_latest(spark: SparkSession, table_dir: str, key: list[str], values: list[str]) -> DataFrame:
-    """Current value of every window: the row from the latest batch per key."""
-    df = spark.read.parquet(table_dir)
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    """Current value of every window: the row from the latest batch per key.
+
+    Starts from the newest snapshot (see ``snapshot``) and reads only the
+    batches written after it.
+    """
+    upto, snap = _latest_snapshot(spark, table_dir)
+    batches = spark.read.parquet(table_dir)
+    if snap is not None:
+        batches = batches.filter(F.col("batch_id") > upto).unionByName(
+            snap.select(*key, *values, F.lit(upto).cast("long").alias("batch_id")), allowMissingColumns=True
+        )
+    latest = batches.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def snapshot(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retain=None) -> int | None:
+    """Write the current windows as a snapshot; later reads skip the batches it covers.
+
+    ``retain`` optionally filters the windows kept (for example, those still
+    within the retention period). Batch folders are left in place.
+    """
+    newest = spark.read.parquet(table_dir).agg(F.max("batch_id").alias("b")).collect()[0]["b"]
+    if newest is None:
+        return None
+    current = read_latest(spark, table_dir, key, values)
+    if retain is not None:
+        current = current.filter(retain)
+    target = os.path.join(_snapshot_root(table_dir), f"upto={int(newest)}")
+    current.write.mode("overwrite").parquet(target)
+    return int(newest)

@@ -85,3 +85,14 @@ def test_stateless_streams_equal_batch(spark, data_root):
 def test_log_schema_is_fixed(spark, data_root):
     df = logs.read_log(spark, os.path.join(data_root, "odd", "order_log.parquet"))
     assert df.schema == LOG_SCHEMA
+
+
+def test_snapshot_then_new_batches(spark, scratch):
+    table = os.path.join(scratch, "windows")
+    rows = lambda data: spark.createDataFrame(data, "key string, window_start int, window_end int, order_count long")
+    sinks.write_updates(rows([("a", 0, 10, 1), ("b", 0, 10, 2)]), 0, table)
+    sinks.write_updates(rows([("a", 0, 10, 3)]), 1, table)
+    assert sinks.snapshot(spark, table, ["key", "window_start"], ["window_end", "order_count"]) == 1
+    sinks.write_updates(rows([("b", 0, 10, 5), ("c", 10, 20, 1)]), 2, table)
+    got = {(r["key"], r["window_start"]): r["order_count"] for r in sinks.read_latest(spark, table, ["key", "window_start"], ["window_end", "order_count"]).collect()}
+    assert got == {("a", 0): 3, ("b", 0): 5, ("c", 10): 1}
