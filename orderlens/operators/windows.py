@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import floor_instant
 from orderlens.schemas import GRACE_24H, SALES_TOTAL, WINDOW_1H, WINDOW_10S
 from orderlens.sources.json_orders import JSON_ORDERS_SQL
+from orderlens.sources.sinks import materialize as checkpoint_rows
 
 # Offsets per block of the exact replay: bounds the rows one window task sorts.
 REPLAY_BLOCK_OFFSETS = 1 << 20
@@ -58,7 +59,10 @@ def customer_sales(orders: DataFrame, size_micros: int = WINDOW_1H, time_col: st
 
 
 def late_record_policy(
-    orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, carry: list[str] | None = None
+    orders: DataFrame,
+    block_offsets: int = REPLAY_BLOCK_OFFSETS,
+    carry: list[str] | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Mark each order late or not for the 10-second counts and the hourly sales.
 
@@ -68,7 +72,9 @@ def late_record_policy(
     table, and a running maximum within each block. For the counts only keyed
     orders advance stream time, and ``late_10s`` is null for unkeyed orders.
     Columns named in ``carry`` are passed through, so callers need not join
-    the flags back to their orders.
+    the flags back to their orders. With ``materialize`` the orders are
+    checkpointed first, so an expensive input (a decode of the raw log) is
+    computed once for both passes.
     """
     ts = F.col("record_ts")
     keyed = F.col("key").isNotNull()
@@ -81,8 +87,17 @@ def late_record_policy(
         keyed.alias("_keyed"),
         F.floor(F.col("offset") / F.lit(block_offsets)).alias("_block"),
     )
-    block_max = rows.groupBy("partition", "_block").agg(
-        F.max(F.when(F.col("_keyed"), ts)).alias("_m10"), F.max(ts).alias("_m1h")
+    if materialize:
+        rows = checkpoint_rows(rows)
+    upto = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.select(
+        "*",
+        F.max(F.when(F.col("_keyed"), ts)).over(upto).alias("_r10"),
+        F.max(ts).over(upto).alias("_r1h"),
+    )
+    # Block maxima come from the same windowed rows, so both branches share one shuffle.
+    block_max = within.groupBy("partition", "_block").agg(
+        F.max("_r10").alias("_m10"), F.max("_r1h").alias("_m1h")
     )
     earlier = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select(
@@ -91,12 +106,6 @@ def late_record_policy(
         F.max("_m10").over(earlier).alias("_p10"),
         F.max("_m1h").over(earlier).alias("_p1h"),
     )
-    upto = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.select(
-        "*",
-        F.max(F.when(F.col("_keyed"), ts)).over(upto).alias("_r10"),
-        F.max(ts).over(upto).alias("_r1h"),
-    )
     joined = within.join(block_prefix, ["partition", "_block"], "left")
     stream_10s = F.greatest(F.col("_p10"), F.col("_r10"))
     stream_1h = F.greatest(F.col("_p1h"), F.col("_r1h"))
@@ -115,20 +124,24 @@ def late_record_policy(
     )
 
 
-def with_late_flags(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:
+def with_late_flags(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, materialize: bool = False) -> DataFrame:
     """Orders with their ``late_10s`` and ``late_1h`` flags."""
-    return late_record_policy(orders, block_offsets, carry=orders.columns)
+    return late_record_policy(orders, block_offsets, carry=orders.columns, materialize=materialize)
 
 
-def order_counts_replay(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:
+def order_counts_replay(
+    orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, materialize: bool = False
+) -> DataFrame:
     """10-second counts as the live store holds them: late records dropped."""
-    kept = with_late_flags(orders, block_offsets).filter(F.col("late_10s") == F.lit(False))
+    kept = with_late_flags(orders, block_offsets, materialize).filter(F.col("late_10s") == F.lit(False))
     return order_counts(kept, WINDOW_10S)
 
 
-def customer_sales_replay(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS) -> DataFrame:
+def customer_sales_replay(
+    orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, materialize: bool = False
+) -> DataFrame:
     """Hourly sales as the live store holds them: late records dropped."""
-    kept = with_late_flags(orders, block_offsets).filter(~F.col("late_1h"))
+    kept = with_late_flags(orders, block_offsets, materialize).filter(~F.col("late_1h"))
     return customer_sales(kept, WINDOW_1H)
 
 

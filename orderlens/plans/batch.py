@@ -307,15 +307,16 @@ def combined_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_record_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.late_record_policy(json_order_decode(spark, data_dir))
+    """Late flags per order; the decoded orders are checkpointed once for both passes."""
+    return windows.late_record_policy(json_order_decode(spark, data_dir), materialize=True)
 
 
 def order_count_10s_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.order_counts_replay(json_order_decode(spark, data_dir))
+    return windows.order_counts_replay(json_order_decode(spark, data_dir), materialize=True)
 
 
 def customer_sales_1h_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.customer_sales_replay(json_order_decode(spark, data_dir))
+    return windows.customer_sales_replay(json_order_decode(spark, data_dir), materialize=True)
 
 
 def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
