@@ -18,6 +18,7 @@ from orderlens.operators import rules
 from orderlens.plans import tables
 from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, ORDER_EVENT_COLUMNS, WINDOW_1H, WINDOW_10S
 from orderlens.sources import avro_orders, sinks as table_sinks
+from orderlens.sources.logs import read_log_stream, spread_for_decoding
 from orderlens.streaming import jobs, sinks
 
 _OUTBOX_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price", "channel"]
@@ -38,8 +39,11 @@ def _avro_log(data_dir: str) -> str:
 
 def _append_once_job(spark, data_dir, run_dir, job, build, columns, now=None):
     run = _run_dir(spark, job, run_dir)
-    rows = build(jobs.json_order_stream(spark, _order_log(data_dir), now=now))
-    q = jobs.start_append_once(rows, os.path.join(run, "table"), os.path.join(run, "_checkpoint"))
+    raw = read_log_stream(spark, _order_log(data_dir))
+    decode = jobs.decoded_orders(now)
+    q = jobs.start_append_once(
+        raw, os.path.join(run, "table"), os.path.join(run, "_checkpoint"), transform=lambda b: build(decode(b))
+    )
     q.awaitTermination()
     return sinks.read_table(spark, os.path.join(run, "table"), columns)
 
@@ -67,18 +71,18 @@ def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Continuously decode the Avro log into the V1 view; bad records are quarantined."""
     run = _run_dir(spark, "stream_view_v1", run_dir)
     registry = tables.schema_registry(spark, data_dir)
-    classified = jobs.classified_avro_stream(spark, _avro_log(data_dir), registry)
+    raw = read_log_stream(spark, _avro_log(data_dir))
     view_dir, quarantine_dir = os.path.join(run, "view"), os.path.join(run, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        cached = avro_orders.classify_avro_orders(spread_for_decoding(batch), registry).persist()
         good = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
         sinks.append_once(avro_orders.entity_view_v1(good), batch_id, view_dir, jobs.POSITION_KEY)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "value", "reject_reason")
         sinks.append_once(bad, batch_id, quarantine_dir, jobs.POSITION_KEY)
         cached.unpersist()
 
-    q = jobs._run(classified, os.path.join(run, "_checkpoint"), write)
+    q = jobs._run(raw, os.path.join(run, "_checkpoint"), write)
     q.awaitTermination()
     return sinks.read_table(spark, view_dir, _V1_COLUMNS)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import rules
 from orderlens.schemas import ENTITY_COLUMNS, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
 from orderlens.sources import avro_orders, json_orders
-from orderlens.sources.logs import read_log_stream
+from orderlens.sources.logs import read_log_stream, spread_for_decoding
 from orderlens.streaming import sinks
 
 COUNT_KEY = ["key", "window_start"]
@@ -150,9 +150,31 @@ def start_window_table(agg: DataFrame, table_dir: str, checkpoint: str, trigger:
     return _run(agg, checkpoint, lambda b, i: sinks.write_updates(b, i, table_dir), "update", trigger)
 
 
-def start_append_once(rows: DataFrame, table_dir: str, checkpoint: str, key=POSITION_KEY, trigger: dict | None = None):
-    """Append each row to ``table_dir`` once per key, resuming from the checkpoint."""
-    return _run(rows, checkpoint, lambda b, i: sinks.append_once(b, i, table_dir, key), "append", trigger)
+def start_append_once(
+    rows: DataFrame, table_dir: str, checkpoint: str, key=POSITION_KEY, trigger: dict | None = None, transform=None
+):
+    """Append each row to ``table_dir`` once per key, resuming from the checkpoint.
+
+    ``transform`` (a function of a static batch DataFrame) is applied inside
+    each micro-batch; stateless decoding placed there is spread over all cores
+    even when the source delivers few partitions.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(spread_for_decoding(batch)) if transform is not None else batch
+        sinks.append_once(out, batch_id, table_dir, key)
+
+    return _run(rows, checkpoint, write, "append", trigger)
+
+
+def decoded_orders(now=None):
+    """Batch transform: raw log records to valid orders (copies still present)."""
+
+    def apply(raw: DataFrame) -> DataFrame:
+        classified = json_orders.classify_json_orders(raw, now, keep_value=False)
+        return classified.filter(F.col("reject_reason").isNull()).select(["topic"] + ORDER_EVENT_COLUMNS)
+
+    return apply
 
 
 def await_all(queries) -> None:
@@ -205,13 +227,22 @@ def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dic
 
     Returns the started queries and the table folder of each output.
     """
+    raw = read_log_stream(spark, log_path)
     orders = json_order_stream(spark, log_path, now=now)
+    decode = decoded_orders(now)
     outs = {name: os.path.join(run_dir, name) for name in ["high_value", "alerts", "outbox", "counts_10s", "sales_1h"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
-        start_append_once(rules.high_value_orders(orders).drop("topic"), outs["high_value"], cks["high_value"], trigger=trigger),
-        start_append_once(rules.fraud_alerts(orders, now), outs["alerts"], cks["alerts"], trigger=trigger),
-        start_append_once(rules.high_value_notifications(orders), outs["outbox"], cks["outbox"], trigger=trigger),
+        start_append_once(
+            raw, outs["high_value"], cks["high_value"], trigger=trigger,
+            transform=lambda b: rules.high_value_orders(decode(b)).drop("topic"),
+        ),
+        start_append_once(
+            raw, outs["alerts"], cks["alerts"], trigger=trigger, transform=lambda b: rules.fraud_alerts(decode(b), now)
+        ),
+        start_append_once(
+            raw, outs["outbox"], cks["outbox"], trigger=trigger, transform=lambda b: rules.high_value_notifications(decode(b))
+        ),
         start_window_table(count_stream(orders, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
         start_window_table(sales_stream(orders, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
     ]
@@ -221,13 +252,18 @@ def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dic
 def avro_topology(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
     """Start the Avro outputs: 10-second counts, hourly sales and the V1 listener view."""
     events = avro_order_event_stream(spark, log_path, registry)
-    entities = avro_entity_stream(spark, log_path, registry)
+    raw = read_log_stream(spark, log_path)
+
+    def view(batch: DataFrame) -> DataFrame:
+        classified = avro_orders.classify_avro_orders(batch, registry)
+        return avro_orders.entity_view_v1(classified.filter(F.col("reject_reason").isNull()))
+
     outs = {name: os.path.join(run_dir, name) for name in ["counts_10s", "sales_1h", "view_v1"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
         start_window_table(count_stream(events, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
         start_window_table(sales_stream(events, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
-        start_append_once(avro_orders.entity_view_v1(entities), outs["view_v1"], cks["view_v1"], trigger=trigger),
+        start_append_once(raw, outs["view_v1"], cks["view_v1"], trigger=trigger, transform=view),
     ]
     return queries, outs
 
@@ -238,11 +274,11 @@ def ingest_json(spark: SparkSession, log_path: str, run_dir: str, trigger: dict
     Both tables are written from the same micro-batch, each once per
     position, so every position lands in exactly one of them across restarts.
     """
-    classified = json_orders.classify_json_orders(read_log_stream(spark, log_path), now)
+    raw = read_log_stream(spark, log_path)
     orders_dir, quarantine_dir = os.path.join(run_dir, "orders"), os.path.join(run_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        cached = json_orders.classify_json_orders(spread_for_decoding(batch), now).persist()
         valid = cached.filter(F.col("reject_reason").isNull()).select(ORDER_EVENT_COLUMNS)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "key", "record_ts", "value", "reject_reason"
@@ -251,17 +287,17 @@ def ingest_json(spark: SparkSession, log_path: str, run_dir: str, trigger: dict
         sinks.append_once(bad, batch_id, quarantine_dir, POSITION_KEY)
         cached.unpersist()
 
-    query = _run(classified, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
+    query = _run(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
     return query, orders_dir, quarantine_dir
 
 
 def ingest_avro(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
     """Land the Avro log: entities to ``entities``, rejects to ``quarantine``."""
-    classified = classified_avro_stream(spark, log_path, registry)
+    raw = read_log_stream(spark, log_path)
     entities_dir, quarantine_dir = os.path.join(run_dir, "entities"), os.path.join(run_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        cached = avro_orders.classify_avro_orders(spread_for_decoding(batch), registry).persist()
         valid = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "key", "record_ts", "value", "reject_reason"
@@ -270,6 +306,6 @@ def ingest_avro(spark: SparkSession, log_path: str, registry: DataFrame, run_dir
         sinks.append_once(bad, batch_id, quarantine_dir, POSITION_KEY)
         cached.unpersist()
 
-    query = _run(classified, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
+    query = _run(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
     return query, entities_dir, quarantine_dir
 
