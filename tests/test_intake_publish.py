@@ -104,3 +104,17 @@ def test_typed_json_decode(spark):
     assert got[1]["order_id"] is None and got[1]["price"] == Decimal("7") and got[1]["event_ts"] is None
     assert got[2]["severity"] == "HIGH" and got[2]["quantity"] is None
     assert got[2]["event_ts"] == dt.datetime(2025, 1, 1)
+
+
+def test_entity_prices_never_round(spark):
+    # Requests made up for the test: prices on both sides of the two-decimal, ten-digit limit.
+    prices = ["0.00", "1.27", "99.99", "99.990", "1000.00", "99999999.99", "99.999", "100000000.00", "1e2", " 1.00", "1,00"]
+    requests = spark.createDataFrame(
+        [(i, "avro", "c", 1, p, dt.datetime(2025, 1, 1, tzinfo=UTC)) for i, p in enumerate(prices)],
+        "request_id long, route string, customer_id string, quantity int, price string, received_at timestamp",
+    )
+    got = {r["request_id"]: r["price"] for r in intake.create_order_entities(requests).collect()}
+    rejected = {r["request_id"] for r in intake.order_request_rejects(requests).collect()}
+    expected = {0: "0.00", 1: "1.27", 2: "99.99", 3: "99.99", 4: "1000.00", 5: "99999999.99", 8: "100.00"}
+    assert {k: str(v) for k, v in got.items()} == expected
+    assert rejected == {6, 7, 9, 10}
