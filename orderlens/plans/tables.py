@@ -1,7 +1,7 @@
 """Loading the input tables of a data folder.
 
 Every job takes the folder that holds the tables and reads what it needs by
-name, with fixed schemas for the broker logs.
+name, always with a fixed schema (never inferred).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.schemas import ORDER_REQUEST_SCHEMA, SCHEMA_REGISTRY_SCHEMA, STATS_CALL_SCHEMA
 from orderlens.sources.logs import read_log
 
 
@@ -35,20 +36,15 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "schema_registry")).select(
-        F.col("schema_id").cast("int"),
-        F.col("subject").cast("string"),
-        F.col("version").cast("int"),
-        F.col("schema_json").cast("string"),
-    )
+    return spark.read.schema(SCHEMA_REGISTRY_SCHEMA).parquet(table_path(data_dir, "schema_registry"))
 
 
 def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "order_requests"))
+    return spark.read.schema(ORDER_REQUEST_SCHEMA).parquet(table_path(data_dir, "order_requests"))
 
 
 def stats_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "stats_calls"))
+    return spark.read.schema(STATS_CALL_SCHEMA).parquet(table_path(data_dir, "stats_calls"))
 
 
 def latest_record_time(log: DataFrame) -> int | None:

@@ -109,21 +109,6 @@ ALERT_COLUMNS = [
     "alert_ts",
 ]
 
-WINDOW_COUNT_COLUMNS = ["key", "window_start", "window_end", "order_count"]
-WINDOW_SALES_COLUMNS = ["customer_id", "window_start", "window_end", "total_sales", "order_count"]
-
-COMPARISON_COLUMNS = [
-    "current_window_start",
-    "current_window_end",
-    "current_order_count",
-    "previous_window_start",
-    "previous_window_end",
-    "previous_order_count",
-    "change_count",
-    "change_percentage",
-    "is_increasing",
-]
-
 # Order event defaults applied when a JSON payload omits the field.
 DEFAULT_EVENT_TYPE = "ORDER_CREATED"
 DEFAULT_STATUS = "PENDING"
@@ -160,10 +145,9 @@ SEVERITIES = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
 NOTIFICATION_CHANNEL = "SMS"
 
 # Window sizes in microseconds and the implicit retention of closed windows.
-MICROS_PER_SECOND = 1_000_000
-WINDOW_10S = 10 * MICROS_PER_SECOND
-WINDOW_1H = 3600 * MICROS_PER_SECOND
-GRACE_24H = 24 * 3600 * MICROS_PER_SECOND
+WINDOW_10S = 10_000_000
+WINDOW_1H = 3_600_000_000
+GRACE_24H = 86_400_000_000
 
 # Report span: the last five minutes against the five before.
 REPORT_PERIOD_SECONDS = 300
