@@ -173,7 +173,8 @@ def payload_reason(value: Column) -> Column:
     Needs the ``_json`` and ``_is_object`` columns of ``parse_documents``.
     """
     return (
-        F.when(value.isNull(), F.lit("tombstone"))
+        F.when(F.col("_is_object"), F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("tombstone"))
         .when(F.octet_length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(value.cast("string")), F.lit("value is not UTF-8"))
         .when(F.col("_json").isNull(), F.lit("malformed JSON"))

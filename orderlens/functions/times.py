@@ -89,14 +89,17 @@ def wire_time_text(wall: Column) -> Column:
     )
 
 
-WIRE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+# Shape of ``yyyy-MM-dd'T'HH:mm:ss`` with every digit replaced by ``#``.
+_WIRE_TIME_SHAPE = "####-##-##T##:##:##"
 
 
 def parse_wire_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd'T'HH:mm:ss`` text to wall time; null unless it fits exactly.
 
-    The shape is checked first, so the cast only sees ``yyyy-MM-dd HH:mm:ss``
-    and returns null for impossible dates such as February 30.
+    The shape is checked by mapping digits to ``#`` (no regular expression),
+    so the cast only sees ``yyyy-MM-dd HH:mm:ss``; it returns null for
+    impossible values such as February 30, hour 24 or second 60.
     """
+    shape = F.translate(text, "0123456789", "##########") == F.lit(_WIRE_TIME_SHAPE)
     iso = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
-    return F.when(text.rlike(WIRE_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    return F.when(shape, iso.try_cast("timestamp_ntz"))
