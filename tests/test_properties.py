@@ -66,3 +66,60 @@ def test_avro_writer_and_reader_agree(spark, rows):
         decoded = avro_codec.entity_from_record(avro_codec.read_record(body, schema), ORDER_STATUSES)
         assert decoded == (o, c, q, p, s, ca, ua, v, None)
 
+
+
+def _field_value():
+    return st.one_of(
+        st.none(),
+        st.booleans(),
+        st.integers(min_value=-(2**40), max_value=2**40),
+        st.integers(min_value=-(2**70), max_value=2**70),
+        st.from_regex(r"-?[0-9]{1,20}(\.[0-9]{1,10})?", fullmatch=True).map(Decimal),
+        st.text(max_size=8),
+        st.from_regex(r"-?[0-9]{1,6}(\.[0-9]{1,8})?", fullmatch=True),
+        st.from_regex(r"20[0-9]{2}-[01][0-9]-[0-3][0-9][T ][0-2][0-9]:[0-5][0-9]:[0-6][0-9]", fullmatch=True),
+        st.lists(st.integers(), max_size=2),
+        st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+    )
+
+
+def _render(value) -> str:
+    import json
+
+    if isinstance(value, Decimal):
+        return str(value)
+    if isinstance(value, (list, dict)):
+        return json.dumps(value)
+    return json.dumps(value, ensure_ascii=bool(hash(str(value)) % 2))
+
+
+order_object = st.dictionaries(
+    st.sampled_from(["orderId", "customerId", "quantity", "price", "eventType", "status", "timestamp", "note"]),
+    _field_value(),
+    max_size=8,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(order_object, min_size=60, max_size=60))
+def test_json_decoder_matches_python(spark, objects):
+    import datetime as _dt
+
+    from orderlens.schemas import LOG_SCHEMA
+    from orderlens.sources import json_orders
+
+    # Payloads made up for the test: random field types, nulls and absences.
+    texts = ["{" + ",".join(f'"{k}":{_render(v)}' for k, v in o.items()) + "}" for o in objects]
+    now = _dt.datetime(2025, 3, 7)
+    rows = [(b"k", t.encode(), "orders", 0, i, _dt.datetime(2025, 1, 1, tzinfo=UTC), []) for i, t in enumerate(texts)]
+    got = {r["offset"]: r for r in json_orders.classify_json_orders(spark.createDataFrame(rows, LOG_SCHEMA), now).collect()}
+    for i, text in enumerate(texts):
+        try:
+            expected = brute.decode_order(text.encode(), now)
+        except brute.Reject:
+            expected = None
+        row = got[i]
+        assert (row["reject_reason"] is None) == (expected is not None), (text, row["reject_reason"])
+        if expected is not None:
+            for name, value in expected.items():
+                assert row[name] == value, (text, name, row[name], value)
