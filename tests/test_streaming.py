@@ -96,3 +96,27 @@ def test_snapshot_then_new_batches(spark, scratch):
     sinks.write_updates(rows([("b", 0, 10, 5), ("c", 10, 20, 1)]), 2, table)
     got = {(r["key"], r["window_start"]): r["order_count"] for r in sinks.read_latest(spark, table, ["key", "window_start"], ["window_end", "order_count"]).collect()}
     assert got == {("a", 0): 3, ("b", 0): 5, ("c", 10): 1}
+
+
+def test_avro_ingest_across_restarts(spark, data_root, scratch):
+    from orderlens.plans import tables
+    from orderlens.schemas import ENTITY_COLUMNS
+    from orderlens.sources import avro_orders
+
+    folder = os.path.join(data_root, "odd")
+    source = os.path.join(folder, "avro_order_log.parquet")
+    registry = tables.schema_registry(spark, folder)
+    chunks = _split_log(spark, source, os.path.join(scratch, "chunks"), 3)
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    run = os.path.join(scratch, "run")
+    for upto in (1, 3, 3):
+        _stage(spark, chunks, live, upto)
+        q, entities_dir, quarantine_dir = jobs.ingest_avro(spark, live, registry, run)
+        q.awaitTermination()
+    log = logs.read_log(spark, source)
+    expected = avro_orders.avro_entities(log, registry)
+    landed = sinks.read_table(spark, entities_dir, ENTITY_COLUMNS)
+    assert landed.count() == expected.count() and landed.exceptAll(expected).count() == 0
+    positions = log.select("partition", "offset").distinct().count()
+    assert landed.count() + spark.read.parquet(quarantine_dir).count() == positions
