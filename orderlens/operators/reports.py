@@ -219,7 +219,7 @@ def customer_sales_range_report(orders: DataFrame, start, end) -> DataFrame:
 
 
 
-# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL),
+# Equivalent DuckDB statements over a view ``order_log`` (see JSON_ORDERS_SQL),
 # with the default anchors of the batch jobs: the newest record time of the log.
 _ANCHOR_SQL = 'SELECT epoch_us(max("timestamp")) AS end_us FROM order_log'
 

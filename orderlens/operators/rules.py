@@ -125,7 +125,7 @@ def fraud_alert_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL).
+# Equivalent DuckDB statements over a view ``order_log`` (see JSON_ORDERS_SQL).
 HIGH_VALUE_NOTIFICATIONS_SQL = f"""
 WITH orders AS ({JSON_ORDERS_SQL})
 SELECT "partition", "offset", order_id, customer_id, price, 'SMS' AS channel

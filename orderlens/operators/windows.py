@@ -167,7 +167,7 @@ def redelivered_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements for DuckDB over a view ``order_log`` (see JSON_ORDERS_SQL).
+# Equivalent DuckDB statements over a view ``order_log`` (see JSON_ORDERS_SQL).
 ORDER_COUNT_10S_SQL = f"""
 WITH orders AS ({JSON_ORDERS_SQL})
 SELECT key, to_timestamp((epoch_us(record_ts) // 10000000) * 10) AS window_start,

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(avro_codec)
 # Writer schema used when the registry holds no version of the order subject:
 # the order entity record, fields in wire order.
 BUNDLED_ORDER_SCHEMA = (
-    '{"type": "record", "name": "OrderEntity", "namespace": "com.example.avro", "fields": ['
+    '{"type": "record", "name": "OrderEntity", "fields": ['
     '{"name": "orderId", "type": "string"}, '
     '{"name": "customerId", "type": "string"}, '
     '{"name": "quantity", "type": "int"}, '
@@ -296,7 +296,7 @@ def schema_version_mix(log: DataFrame, registry: DataFrame, subject: str = ORDER
 
 
 
-# Reference statement for DuckDB over a view ``schema_registry``: latest version per subject.
+# Equivalent DuckDB statement over a view ``schema_registry``: latest version per subject.
 LATEST_SCHEMAS_SQL = """
 SELECT subject, max(version) AS version, arg_max(schema_id, version) AS schema_id,
        arg_max(schema_json, version) AS schema_json

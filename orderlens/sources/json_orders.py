@@ -115,7 +115,7 @@ def json_order_rejects(log: DataFrame, now=None) -> DataFrame:
     return rejected_records(classify_json_orders(log, now))
 
 
-# Reference statement of the decoding rules for DuckDB over a view ``order_log``:
+# The decoding rules as a DuckDB statement over a view ``order_log``:
 # the valid orders, one per log position (payload time left out, as its
 # default is the processing clock). JSON numbers are compared through their
 # shortest decimal text, which is exact for prices of up to 16 digits.

@@ -85,7 +85,7 @@ def header_value(headers: Column, name: str) -> Column:
     return F.try_element_at(F.filter(headers, lambda h: h["key"] == F.lit(name)), F.lit(1))["value"].cast("string")
 
 
-# Reference statement for DuckDB over a view ``change_feed``: positions once, text as sent.
+# Equivalent DuckDB statement over a view ``change_feed``: positions once, text as sent.
 CHANGE_FEED_SCAN_SQL = """
 SELECT DISTINCT "partition", "offset", "timestamp" AS record_ts, try(decode(key)) AS key, try(decode(value)) AS value
 FROM change_feed

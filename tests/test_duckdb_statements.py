@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their equivalent DuckDB statements over the same tables."""
 
 import datetime as dt
 import os
@@ -48,7 +48,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_duckdb_statement(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     job, sql = CASES[name]
     df = job(spark, path)
