@@ -42,13 +42,15 @@ def _single_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & starts & ends
 
 
-def parse_documents(df: DataFrame, value: str, names: list[str]) -> DataFrame:
+def parse_documents(df: DataFrame, value: str, names: list[str], eager: list[str] | None = None) -> DataFrame:
     """Parse a payload column once and expose each named top-level field.
 
     Adds ``_json`` (the parsed value, null when not JSON), ``_is_object``, and
-    per field ``_kind_<name>`` (its JSON type name: null when absent, ``VOID``
-    for an explicit null) and ``_text_<name>`` (the string, or a number as
-    written).
+    per field ``_node_<name>`` (its variant), ``_kind_<name>`` (its JSON type
+    name: null when absent, ``VOID`` for an explicit null) and, for the fields
+    in ``eager`` (default: all), ``_text_<name>`` (the string, or a number as
+    written). Other texts are taken lazily by ``JsonField.text``, so queries
+    that never output them do not compute them.
     """
     text = F.col(value).cast("string")
     parsed = evaluate_once(df, _json=F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
@@ -62,17 +64,19 @@ def parse_documents(df: DataFrame, value: str, names: list[str]) -> DataFrame:
     for n in names:
         node = F.col(f"_node_{n}")
         typed[f"_kind_{n}"] = F.schema_of_variant(node)
-        typed[f"_text_{n}"] = F.try_variant_get(node, "$", "string")
-    return evaluate_once(nodes, **typed).drop(*[f"_node_{n}" for n in names])
+        if eager is None or n in eager:
+            typed[f"_text_{n}"] = F.try_variant_get(node, "$", "string")
+    return evaluate_once(nodes, **typed)
 
 
 class JsonField:
     """Presence, type and typed value of one top-level field (see ``parse_documents``)."""
 
-    def __init__(self, name: str):
+    def __init__(self, name: str, eager: bool = True):
         self.name = name
         self.kind = F.col(f"_kind_{name}")
-        self.raw = F.col(f"_text_{name}")
+        node = F.col(f"_node_{name}")
+        self.raw = F.col(f"_text_{name}") if eager else F.try_variant_get(node, "$", "string")
 
     @property
     def absent(self) -> Column:

@@ -63,6 +63,11 @@ def json_order_decode(spark: SparkSession, data_dir: str, now=None) -> DataFrame
     return json_orders.json_orders(tables.order_log(spark, data_dir), now)
 
 
+def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Valid JSON orders with only the columns a job reads (plus their position)."""
+    return json_orders.json_orders(tables.order_log(spark, data_dir), columns=list(columns))
+
+
 def bad_record_skip(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Order-log records that do not decode, written to a quarantine table."""
     rejects = json_orders.json_order_rejects(tables.order_log(spark, data_dir))
@@ -174,14 +179,14 @@ def fraud_alerts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def high_value_notifications(spark: SparkSession, data_dir: str, outbox_dir: str | None = None) -> DataFrame:
     """Text-message outbox rows for high-value orders, appended to the outbox table."""
-    rows = rules.high_value_notifications(json_order_decode(spark, data_dir))
+    rows = rules.high_value_notifications(_orders(spark, data_dir, "order_id", "customer_id", "price"))
     target = outbox_dir or os.path.join(sinks.run_folder(spark, "notification_outbox"), "outbox")
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 
 def fraud_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.fraud_alert_summary(json_order_decode(spark, data_dir))
+    return rules.fraud_alert_summary(_orders(spark, data_dir, "record_ts", "price", "quantity"))
 
 
 def avro_high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,11 +290,11 @@ def avro_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
 
 
 def order_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.order_counts(json_order_decode(spark, data_dir))
+    return windows.order_counts(_orders(spark, data_dir, "key", "record_ts"))
 
 
 def customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.customer_sales(json_order_decode(spark, data_dir))
+    return windows.customer_sales(_orders(spark, data_dir, "customer_id", "record_ts", "price"))
 
 
 def avro_order_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,21 +307,23 @@ def avro_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per customer over JSON and Avro orders together."""
-    both = json_order_decode(spark, data_dir).unionByName(avro_path_orders(spark, data_dir))
+    cols = ["partition", "offset", "customer_id", "record_ts", "price"]
+    both = _orders(spark, data_dir, *cols).unionByName(avro_path_orders(spark, data_dir).select(cols))
     return windows.customer_sales(both)
 
 
 def late_record_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late flags per order; the decoded orders are checkpointed once for both passes."""
-    return windows.late_record_policy(json_order_decode(spark, data_dir), materialize=True)
+    return windows.late_record_policy(_orders(spark, data_dir, "key", "record_ts"), materialize=True)
 
 
 def order_count_10s_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.order_counts_replay(json_order_decode(spark, data_dir), materialize=True)
+    return windows.order_counts_replay(_orders(spark, data_dir, "key", "record_ts"), materialize=True)
 
 
 def customer_sales_1h_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.customer_sales_replay(json_order_decode(spark, data_dir), materialize=True)
+    orders = _orders(spark, data_dir, "key", "customer_id", "record_ts", "price")
+    return windows.customer_sales_replay(orders, materialize=True)
 
 
 def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +331,7 @@ def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.redelivered_orders(json_order_decode(spark, data_dir))
+    return windows.redelivered_orders(_orders(spark, data_dir, "order_id", "record_ts"))
 
 
 # Reports ----------------------------------------------------------------------
@@ -354,7 +361,7 @@ def order_count_comparison(spark: SparkSession, data_dir: str, as_of=None) -> Da
     log = tables.order_log(spark, data_dir)
     if as_of is None:
         as_of = tables.latest_record_time(log) or 0
-    return reports.order_count_comparison(json_orders.json_orders(log), as_of)
+    return reports.order_count_comparison(json_orders.json_orders(log, columns=["key", "record_ts"]), as_of)
 
 
 def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -367,7 +374,7 @@ def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None)
 
 def order_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period comparison for every logged report call, per the log it names."""
-    json_counts = reports.bucket_counts(json_order_decode(spark, data_dir), F.lit(ORDER_TOPIC))
+    json_counts = reports.bucket_counts(_orders(spark, data_dir, "key", "record_ts"), F.lit(ORDER_TOPIC))
     avro_counts = reports.bucket_counts(avro_path_orders(spark, data_dir), F.lit(AVRO_ORDER_TOPIC))
     calls = tables.stats_calls(spark, data_dir)
     return reports.order_count_report(calls, json_counts.unionByName(avro_counts))
@@ -376,7 +383,7 @@ def order_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_sales_range_report(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Sales per customer over the hourly windows starting in ``[start, end]`` (default: the last day)."""
     start, end = _default_range(spark, data_dir, start, end, _DAY_MICROS)
-    return reports.customer_sales_range_report(json_order_decode(spark, data_dir), start, end)
+    return reports.customer_sales_range_report(_orders(spark, data_dir, "customer_id", "record_ts", "price"), start, end)
 
 
 # Intake -------------------------------------------------------------------------

@@ -26,6 +26,8 @@ from orderlens.schemas import DEFAULT_EVENT_TYPE, DEFAULT_STATUS, ORDER_EVENT_CO
 from orderlens.sources.logs import spread_for_decoding
 
 ORDER_FIELDS = ["orderId", "customerId", "quantity", "price", "eventType", "status", "timestamp"]
+# Fields whose text the validity rules read; the others are output values only.
+_RULE_FIELDS = ["quantity", "price", "timestamp"]
 
 
 def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> DataFrame:
@@ -43,8 +45,8 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
         F.col("timestamp").alias("record_ts"),
         "value",
     )
-    f = {name: J.JsonField(name) for name in ORDER_FIELDS}
-    parsed = J.parse_documents(base, "value", ORDER_FIELDS)
+    f = {name: J.JsonField(name, eager=name in _RULE_FIELDS) for name in ORDER_FIELDS}
+    parsed = J.parse_documents(base, "value", ORDER_FIELDS, eager=_RULE_FIELDS)
     typed = J.evaluate_once(
         parsed,
         _quantity=f["quantity"].as_int(),
@@ -80,16 +82,20 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
     )
 
 
-def valid_orders(classified: DataFrame, keep_topic: bool = False) -> DataFrame:
+def valid_orders(classified: DataFrame, keep_topic: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Decoded orders, one per log position.
 
     Rows sharing a position are exact copies, so a hash ``distinct`` over the
-    decoded columns removes repeated landings (and only those).
+    position and the decoded columns removes repeated landings (and only
+    those). ``columns`` narrows the result to what a job needs (position
+    columns are always kept): the shuffle then carries only those columns and
+    fields nobody reads are never extracted.
     """
-    cols = (["topic"] if keep_topic else []) + ORDER_EVENT_COLUMNS
+    wanted = [c for c in ORDER_EVENT_COLUMNS if columns is None or c in columns or c in ("partition", "offset")]
+    cols = (["topic"] if keep_topic else []) + wanted
     return (
         classified.filter(F.col("reject_reason").isNull())
-        .select(["topic"] + ORDER_EVENT_COLUMNS)
+        .select(["topic"] + wanted)
         .distinct()
         .select(cols)
     )
@@ -105,9 +111,9 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def json_orders(log: DataFrame, now=None) -> DataFrame:
-    """The valid orders of a JSON order log."""
-    return valid_orders(classify_json_orders(log, now, keep_value=False))
+def json_orders(log: DataFrame, now=None, columns: list[str] | None = None) -> DataFrame:
+    """The valid orders of a JSON order log (optionally only some columns)."""
+    return valid_orders(classify_json_orders(log, now, keep_value=False), columns=columns)
 
 
 def json_order_rejects(log: DataFrame, now=None) -> DataFrame:

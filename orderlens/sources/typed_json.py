@@ -33,8 +33,9 @@ def typed_json_decode(log: DataFrame, now=None) -> DataFrame:
         "value",
         F.element_at(F.split(type_id, r"\."), -1).alias("type_name"),
     ).filter(F.col("type_name").isin(ORDER_EVENT, CREATE_ORDER_REQUEST, FRAUD_ALERT))
-    f = {name: J.JsonField(name) for name in _FIELDS}
-    parsed = J.parse_documents(base, "value", _FIELDS)
+    rule_fields = ["quantity", "price", "timestamp", "severity"]
+    f = {name: J.JsonField(name, eager=name in rule_fields) for name in _FIELDS}
+    parsed = J.parse_documents(base, "value", _FIELDS, eager=rule_fields)
     typed = J.evaluate_once(
         parsed,
         _quantity=f["quantity"].as_int(),
