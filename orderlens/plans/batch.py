@@ -297,18 +297,22 @@ def customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.customer_sales(_orders(spark, data_dir, "customer_id", "record_ts", "price"))
 
 
+def _avro_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return avro_orders.avro_order_facts(tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir))
+
+
 def avro_order_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.order_counts(avro_path_orders(spark, data_dir))
+    return windows.order_counts(_avro_facts(spark, data_dir))
 
 
 def avro_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.customer_sales(avro_path_orders(spark, data_dir))
+    return windows.customer_sales(_avro_facts(spark, data_dir))
 
 
 def combined_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per customer over JSON and Avro orders together."""
     cols = ["partition", "offset", "customer_id", "record_ts", "price"]
-    both = _orders(spark, data_dir, *cols).unionByName(avro_path_orders(spark, data_dir).select(cols))
+    both = _orders(spark, data_dir, *cols).unionByName(_avro_facts(spark, data_dir).select(cols))
     return windows.customer_sales(both)
 
 
@@ -368,14 +372,14 @@ def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None)
     log = tables.avro_order_log(spark, data_dir)
     if as_of is None:
         as_of = tables.latest_record_time(log) or 0
-    orders = avro_orders.avro_path_orders(avro_orders.avro_entities(log, tables.schema_registry(spark, data_dir)))
+    orders = avro_orders.avro_order_facts(log, tables.schema_registry(spark, data_dir))
     return reports.order_count_comparison(orders, as_of)
 
 
 def order_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period comparison for every logged report call, per the log it names."""
     json_counts = reports.bucket_counts(_orders(spark, data_dir, "key", "record_ts"), F.lit(ORDER_TOPIC))
-    avro_counts = reports.bucket_counts(avro_path_orders(spark, data_dir), F.lit(AVRO_ORDER_TOPIC))
+    avro_counts = reports.bucket_counts(_avro_facts(spark, data_dir), F.lit(AVRO_ORDER_TOPIC))
     calls = tables.stats_calls(spark, data_dir)
     return reports.order_count_report(calls, json_counts.unionByName(avro_counts))
 

@@ -179,12 +179,17 @@ def classify_avro_orders(log: DataFrame, registry: DataFrame, subject: str = ORD
     )
 
 
-def valid_entities(classified: DataFrame, keep_topic: bool = False) -> DataFrame:
-    """Decoded entities, one per log position (copies share every column)."""
-    cols = (["topic"] if keep_topic else []) + ENTITY_COLUMNS
+def valid_entities(classified: DataFrame, keep_topic: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Decoded entities, one per log position (copies share every column).
+
+    ``columns`` narrows the result (position columns are always kept), so the
+    deduplicating shuffle carries only what a job reads.
+    """
+    wanted = [c for c in ENTITY_COLUMNS if columns is None or c in columns or c in ("partition", "offset")]
+    cols = (["topic"] if keep_topic else []) + wanted
     return (
         classified.filter(F.col("reject_reason").isNull())
-        .select(["topic"] + ENTITY_COLUMNS)
+        .select(["topic"] + wanted)
         .distinct()
         .select(cols)
     )
@@ -199,8 +204,25 @@ def rejected_entities(classified: DataFrame) -> DataFrame:
     )
 
 
-def avro_entities(log: DataFrame, registry: DataFrame) -> DataFrame:
-    return valid_entities(classify_avro_orders(log, registry))
+def avro_entities(log: DataFrame, registry: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return valid_entities(classify_avro_orders(log, registry), columns=columns)
+
+
+def avro_order_facts(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """The Avro-path order columns windows and reports read, keyed by order id.
+
+    Equal to the matching columns of ``avro_path_orders`` but deduplicated on
+    only these columns.
+    """
+    entities = avro_entities(log, registry, columns=["order_id", "customer_id", "record_ts", "price"])
+    return entities.select(
+        "partition",
+        "offset",
+        F.col("order_id").alias("key"),
+        "record_ts",
+        "customer_id",
+        F.col("price").cast(JSON_PRICE).alias("price"),
+    )
 
 
 def entity_to_event(entities: DataFrame) -> DataFrame:

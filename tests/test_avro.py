@@ -146,3 +146,16 @@ def test_json_and_avro_paths_agree(spark):
     assert all(e["key"] == e["order_id"] for e in events)
     assert {e["event_type"] for e in events} == {"ORDER_CREATED"}
     assert events[0]["order_ts"] == dt.datetime(2024, 1, 1)
+
+
+def test_narrow_facts_equal_full_path(spark, data_root):
+    import os
+
+    from orderlens.plans import tables
+
+    folder = os.path.join(data_root, "odd")
+    log, registry = tables.avro_order_log(spark, folder), tables.schema_registry(spark, folder)
+    cols = ["partition", "offset", "key", "record_ts", "customer_id", "price"]
+    full = avro_orders.avro_path_orders(avro_orders.avro_entities(log, registry)).select(cols)
+    narrow = avro_orders.avro_order_facts(log, registry).select(cols)
+    assert full.count() == narrow.count() and full.exceptAll(narrow).count() == 0
