@@ -21,18 +21,37 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def _size_in_bytes(text: str) -> int:
+    """Parse a Spark size setting such as ``134217728b`` or ``128m``."""
+    value = str(text).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    for suffix in ("kb", "mb", "gb", "tb"):
+        if value.endswith(suffix):
+            value = value[:-1]
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a log table as a stream of new files, from the earliest file on.
 
     A path naming a single file is read through its folder with a file-name
-    filter, since file streams watch folders.
+    filter, since file streams watch folders. A single file too small to
+    split into as many tasks as there are cores is spread over all cores, so
+    decoding in the stream does not run on one or two of them.
     """
     reader = spark.readStream.format("parquet").schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if os.path.isfile(path):
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).load(folder)
+        stream = reader.option("pathGlobFilter", name).load(folder)
+        cores = spark.sparkContext.defaultParallelism
+        split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+        if os.path.getsize(path) < cores * split:
+            stream = stream.repartition(cores)
+        return stream
     return reader.load(path)
 
 
