@@ -1,0 +1 @@
+"""Job functions over a folder of input tables: ``batch`` and ``streams``."""

@@ -1,0 +1 @@
+"""Log readers and writers, JSON and Avro decoders, and table sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming definitions, idempotent micro-batch sinks and topologies."""
