@@ -8,8 +8,6 @@ separate record.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +42,29 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.format("parquet").schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    size = _file_size(spark, path)
+    if size is not None:
+        folder, name = path.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).load(folder)
         cores = spark.sparkContext.defaultParallelism
         split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-        if os.path.getsize(path) < cores * split:
+        if size < cores * split:
             stream = stream.repartition(cores)
         return stream
     return reader.load(path)
 
 
+def _file_size(spark: SparkSession, path: str) -> int | None:
+    """Length of ``path`` when it names a single file (any Hadoop filesystem), else None."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    return int(status.getLen()) if status.isFile() else None
+
+
 def spread_for_decoding(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy decoding.
 
