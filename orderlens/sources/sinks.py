@@ -54,12 +54,30 @@ def headers_column(type_id: Column | None) -> Column:
     return F.array(F.struct(F.lit("__TypeId__").alias("key"), F.encode(type_id, "UTF-8").alias("value")))
 
 
+def _ends_folder(log_dir: str) -> str:
+    # Leading underscore: log readers skip this folder.
+    return log_dir.rstrip("/") + "/_partition_ends"
+
+
 def _log_end(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """Next offset per partition: from the side table of partition ends.
+
+    A log without that table (written elsewhere) is scanned once, and the
+    result is recorded as the table's starting point.
+    """
+    try:
+        ends = spark.read.parquet(_ends_folder(log_dir))
+        return ends.groupBy("partition").agg(F.max("_next").alias("_next"))
+    except Exception:
+        pass
     try:
         existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
     except Exception:
         return None
-    return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    scanned = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect()
+    baseline = spark.createDataFrame(scanned, "partition int, _next bigint")
+    baseline.write.mode("append").parquet(_ends_folder(log_dir))
+    return baseline
 
 
 def append_to_log(
@@ -90,12 +108,18 @@ def append_to_log(
     rows = rows.persist()
     per_task = rows.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_task.select("partition", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    starts = per_task.select(
+        "partition", "_task", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
     end = _log_end(spark, log_dir)
     if end is not None:
         starts = starts.join(end, "partition", "left")
     else:
         starts = starts.withColumn("_next", F.lit(None).cast("bigint"))
+    # One row per (input task, log partition): small by construction, so it is
+    # fixed once here and both writes below use the same numbering.
+    fixed = starts.select("partition", "_task", "_n", "_before", F.coalesce("_next", F.lit(0)).alias("_next")).collect()
+    starts = spark.createDataFrame(fixed, "partition int, _task bigint, _n bigint, _before bigint, _next bigint")
     within = Window.partitionBy("partition", "_task").orderBy("_mid")
     numbered = rows.withColumn("_rank", F.row_number().over(within) - 1).join(
         F.broadcast(starts), ["partition", "_task"], "inner"
@@ -105,11 +129,20 @@ def append_to_log(
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.coalesce(F.col("_next"), F.lit(0)) + F.col("_before") + F.col("_rank")).alias("offset"),
+        (F.col("_next") + F.col("_before") + F.col("_rank")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "headers",
     )
-    out.write.mode("append").parquet(log_dir)
+    # Record where each partition will end before writing the records: a failed
+    # append can then leave a gap in the offsets, never a repeated offset.
+    ends = {}
+    for r in fixed:
+        ends[r["partition"]] = max(ends.get(r["partition"], 0), r["_next"] + r["_before"] + r["_n"])
+    if ends:
+        spark.createDataFrame(sorted(ends.items()), "partition int, _next bigint").write.mode("append").parquet(
+            _ends_folder(log_dir)
+        )
+        out.write.mode("append").parquet(log_dir)
     rows.unpersist()
 
 

@@ -118,3 +118,18 @@ def test_entity_prices_never_round(spark):
     expected = {0: "0.00", 1: "1.27", 2: "99.99", 3: "99.99", 4: "1000.00", 5: "99999999.99", 8: "100.00"}
     assert {k: str(v) for k, v in got.items()} == expected
     assert rejected == {6, 7, 9, 10}
+
+
+def test_append_continues_a_log_written_elsewhere(spark, data_root, scratch):
+
+    log_dir = os.path.join(scratch, "log")
+    source = logs.read_log(spark, os.path.join(data_root, "sf0.001", "order_log.parquet"))
+    source.write.parquet(log_dir)
+    ends = {r["partition"]: r["m"] for r in source.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    records = spark.createDataFrame([(f"k{i}", f"v{i}") for i in range(40)], "key string, value string")
+    sinks.append_to_log(records, log_dir, "orders")
+    sinks.append_to_log(records, log_dir, "orders")
+    appended = logs.read_log(spark, log_dir).filter(F.col("value").cast("string").startswith("v"))
+    assert appended.count() == 80
+    for r in appended.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect():
+        assert r["lo"] == ends.get(r["partition"], -1) + 1 and r["hi"] - r["lo"] + 1 == r["n"]
