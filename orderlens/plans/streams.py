@@ -168,11 +168,11 @@ def _summary(spark: SparkSession, outputs: dict[str, str], keyed: dict[str, list
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Run the whole JSON topology from one order stream; rows per output table."""
+    """Run the whole JSON topology (landing, then five outputs); rows per output table."""
     run = _run_dir(spark, "stream_fan_out", run_dir)
     queries, outs = jobs.json_topology(spark, _order_log(data_dir), run)
     jobs.await_all(queries)
-    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY})
+    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY, "orders": jobs.POSITION_KEY})
 
 
 def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -81,6 +81,24 @@ ORDER_EVENT_COLUMNS = [
     "order_ts",
 ]
 
+# Schema of a landed order table: the order event columns plus the micro-batch that wrote them.
+LANDED_ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(24, 6)),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("order_ts", T.TimestampNTZType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+
 # Decoded Avro order entity columns.
 ENTITY_COLUMNS = [
     "partition",

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import rules
-from orderlens.schemas import ENTITY_COLUMNS, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
+from orderlens.schemas import ENTITY_COLUMNS, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
 from orderlens.sources import avro_orders, json_orders
+from orderlens.sources import sinks as table_sinks
 from orderlens.sources.logs import read_log_stream, spread_for_decoding
 from orderlens.streaming import sinks
 
@@ -222,30 +223,39 @@ def compact_window_table(spark: SparkSession, table_dir: str, key: list[str], va
 # Whole topologies ---------------------------------------------------------------
 
 
-def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None):
-    """Start the five JSON outputs over one order stream definition.
+def landed_order_stream(spark: SparkSession, orders_dir: str) -> DataFrame:
+    """Orders as they land in an order table written by ``ingest_json``."""
+    table_sinks.ensure_folder(spark, orders_dir)
+    landed = spark.readStream.schema(LANDED_ORDER_SCHEMA).parquet(orders_dir)
+    return landed.drop("batch_id").withColumn("topic", F.lit("orders"))
+
 
-    Returns the started queries and the table folder of each output.
+def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None):
+    """Land the order log once, then run the five outputs from the landed orders.
+
+    The raw log is read and decoded by one query (``ingest_json``); the
+    high-value log, alert log, outbox, 10-second counts and hourly sales each
+    stream from the landed order table with their own checkpoint. With the
+    default run-to-the-end trigger the landing finishes before the consumers
+    start; with a processing-time trigger all run together and the consumers
+    pick up each landed batch. Returns the started queries and the table
+    folder of each output.
     """
-    raw = read_log_stream(spark, log_path)
-    orders = json_order_stream(spark, log_path, now=now)
-    decode = decoded_orders(now)
+    ingest, orders_dir, quarantine_dir = ingest_json(spark, log_path, run_dir, trigger, now)
+    if trigger is None:
+        ingest.awaitTermination()
+    orders = landed_order_stream(spark, orders_dir)
     outs = {name: os.path.join(run_dir, name) for name in ["high_value", "alerts", "outbox", "counts_10s", "sales_1h"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
-        start_append_once(
-            raw, outs["high_value"], cks["high_value"], trigger=trigger,
-            transform=lambda b: rules.high_value_orders(decode(b)).drop("topic"),
-        ),
-        start_append_once(
-            raw, outs["alerts"], cks["alerts"], trigger=trigger, transform=lambda b: rules.fraud_alerts(decode(b), now)
-        ),
-        start_append_once(
-            raw, outs["outbox"], cks["outbox"], trigger=trigger, transform=lambda b: rules.high_value_notifications(decode(b))
-        ),
+        ingest,
+        start_append_once(rules.high_value_orders(orders).drop("topic"), outs["high_value"], cks["high_value"], trigger=trigger),
+        start_append_once(rules.fraud_alerts(orders, now), outs["alerts"], cks["alerts"], trigger=trigger),
+        start_append_once(rules.high_value_notifications(orders), outs["outbox"], cks["outbox"], trigger=trigger),
         start_window_table(count_stream(orders, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
         start_window_table(sales_stream(orders, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
     ]
+    outs["orders"], outs["quarantine"] = orders_dir, quarantine_dir
     return queries, outs
 
 

@@ -121,7 +121,6 @@ def test_entity_prices_never_round(spark):
 
 
 def test_append_continues_a_log_written_elsewhere(spark, data_root, scratch):
-
     log_dir = os.path.join(scratch, "log")
     source = logs.read_log(spark, os.path.join(data_root, "sf0.001", "order_log.parquet"))
     source.write.parquet(log_dir)
