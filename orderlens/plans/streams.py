@@ -181,7 +181,7 @@ def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None
     registry = tables.schema_registry(spark, data_dir)
     queries, outs = jobs.avro_topology(spark, _avro_log(data_dir), registry, run)
     jobs.await_all(queries)
-    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY})
+    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY, "entities": jobs.POSITION_KEY})
 
 
 def live_window_table(spark: SparkSession, data_dir: str, run_dir: str | None = None, name: str = "counts_10s") -> DataFrame:

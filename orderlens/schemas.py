@@ -99,6 +99,26 @@ LANDED_ORDER_SCHEMA = T.StructType(
     ]
 )
 
+# Schema of a landed Avro entity table, plus the micro-batch that wrote each row.
+LANDED_ENTITY_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("schema_id", T.IntegerType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(10, 2)),
+        T.StructField("status", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
+
 # Decoded Avro order entity columns.
 ENTITY_COLUMNS = [
     "partition",

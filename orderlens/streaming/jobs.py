@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import rules
-from orderlens.schemas import ENTITY_COLUMNS, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
+from orderlens.schemas import ENTITY_COLUMNS, LANDED_ENTITY_SCHEMA, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
 from orderlens.sources import avro_orders, json_orders
 from orderlens.sources import sinks as table_sinks
 from orderlens.sources.logs import read_log_stream, spread_for_decoding
@@ -260,21 +260,26 @@ def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dic
 
 
 def avro_topology(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
-    """Start the Avro outputs: 10-second counts, hourly sales and the V1 listener view."""
-    events = avro_order_event_stream(spark, log_path, registry)
-    raw = read_log_stream(spark, log_path)
-
-    def view(batch: DataFrame) -> DataFrame:
-        classified = avro_orders.classify_avro_orders(batch, registry)
-        return avro_orders.entity_view_v1(classified.filter(F.col("reject_reason").isNull()))
+    """Land the Avro log once, then run counts, sales and the V1 view from the landed entities.
 
+    The landing decodes each record by its writer schema; the consumers re-key
+    by order id and convert to order events without decoding again.
+    """
+    ingest, entities_dir, quarantine_dir = ingest_avro(spark, log_path, registry, run_dir, trigger)
+    if trigger is None:
+        ingest.awaitTermination()
+    table_sinks.ensure_folder(spark, entities_dir)
+    entities = spark.readStream.schema(LANDED_ENTITY_SCHEMA).parquet(entities_dir).drop("batch_id")
+    events = avro_orders.avro_path_orders(entities).withColumn("topic", F.lit("orders-avro"))
     outs = {name: os.path.join(run_dir, name) for name in ["counts_10s", "sales_1h", "view_v1"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
+        ingest,
         start_window_table(count_stream(events, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
         start_window_table(sales_stream(events, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
-        start_append_once(raw, outs["view_v1"], cks["view_v1"], trigger=trigger, transform=view),
+        start_append_once(avro_orders.entity_view_v1(entities), outs["view_v1"], cks["view_v1"], trigger=trigger),
     ]
+    outs["entities"], outs["quarantine"] = entities_dir, quarantine_dir
     return queries, outs
 
 
