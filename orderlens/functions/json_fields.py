@@ -31,21 +31,24 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", packed)
 
 
-def _single_object(text: Column, parsed: Column) -> Column:
-    """The parsed value is an object and nothing but blanks follows its closing brace.
+def _object(text: Column, wrapped: Column) -> Column:
+    """``wrapped`` (the parse of ``[ text ]``) holds exactly one value, a JSON object.
 
-    A JSON value that parses and starts with ``{`` is an object. The parser
-    stops after the first value, so trailing text is checked here.
+    Wrapping the payload in brackets before parsing makes anything after the
+    first value either invalid JSON or a second array element, so trailing
+    text is caught by the same single parse. A value that parses and starts
+    with ``{`` is an object.
     """
     starts = text.startswith("{") | text.rlike(r"^[ \t\r\n]+\{")
-    ends = text.endswith("}") | text.rlike(r"\}[ \t\r\n]*$")
-    return parsed.isNotNull() & starts & ends
+    single = F.variant_get(wrapped, "$[0]", "variant").isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return wrapped.isNotNull() & single & starts
 
 
 def parse_documents(df: DataFrame, value: str, names: list[str], eager: list[str] | None = None) -> DataFrame:
     """Parse a payload column once and expose each named top-level field.
 
-    Adds ``_json`` (the parsed value, null when not JSON), ``_is_object``, and
+    Adds ``_json`` (the parse of the payload wrapped in brackets, null when it
+    is not JSON), ``_is_object`` (exactly one value, an object), and
     per field ``_node_<name>`` (its variant), ``_kind_<name>`` (its JSON type
     name: null when absent, ``VOID`` for an explicit null) and, for the fields
     in ``eager`` (default: all), ``_text_<name>`` (the string, or a number as
@@ -53,12 +56,13 @@ def parse_documents(df: DataFrame, value: str, names: list[str], eager: list[str
     that never output them do not compute them.
     """
     text = F.col(value).cast("string")
-    parsed = evaluate_once(df, _json=F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = evaluate_once(df, _json=F.when(F.is_valid_utf8(text), wrapped))
     doc = F.col("_json")
     nodes = evaluate_once(
         parsed,
-        _is_object=_single_object(text, doc),
-        **{f"_node_{n}": F.variant_get(doc, f"$.{n}", "variant") for n in names},
+        _is_object=_object(text, doc),
+        **{f"_node_{n}": F.variant_get(doc, f"$[0].{n}", "variant") for n in names},
     )
     typed = {}
     for n in names:

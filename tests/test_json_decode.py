@@ -52,6 +52,9 @@ def test_documented_cases(spark):
         ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10,"timestamp":"2024-02-30T00:00:01"}', False),
         ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10,"eventType":5}', False),
         ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10} trailing', False),
+        ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10} {"a":1}', False),
+        ('{"orderId":"o1","customerId":"c1","quantity":1,"price":10}, {"a":1}', False),
+        ('  {"orderId":"o1","customerId":"c1","quantity":1,"price":10}\n', True),
         ("{bad", False),
         ("null", False),
         ("[]", False),
