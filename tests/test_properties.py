@@ -123,3 +123,35 @@ def test_json_decoder_matches_python(spark, objects):
         if expected is not None:
             for name, value in expected.items():
                 assert row[name] == value, (text, name, row[name], value)
+
+
+_BASE_US = 1_741_000_000_000_000  # an instant in March 2025, in epoch microseconds
+
+offsets_us = st.one_of(
+    st.integers(min_value=0, max_value=1_800_000_000),
+    st.integers(min_value=0, max_value=180).map(lambda k: k * 10_000_000),
+    st.integers(min_value=0, max_value=1_800_000).map(lambda k: k * 1_000),
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(offsets_us, min_size=80, max_size=80), st.lists(offsets_us, min_size=12, max_size=12))
+def test_report_matches_rule(spark, order_offsets, anchor_offsets):
+    from pyspark.sql import functions as F
+
+    from orderlens.operators import reports
+
+    times = [_BASE_US + o for o in order_offsets]
+    orders = spark.createDataFrame(
+        [(f"k{i}" if i % 7 else None, t) for i, t in enumerate(times)], "key string, us long"
+    ).select("key", F.timestamp_micros("us").alias("record_ts"))
+    keyed = [t for i, t in enumerate(times) if i % 7]
+    anchors = [_BASE_US + o for o in anchor_offsets]
+    calls = spark.createDataFrame([(i, "orders", a) for i, a in enumerate(anchors)], "call_id long, source string, us long")
+    calls = calls.select("call_id", "source", F.timestamp_micros("us").alias("called_at"))
+    got = {r["call_id"]: r for r in reports.order_count_report(calls, reports.bucket_counts(orders, F.lit("orders"))).collect()}
+    for i, a in enumerate(anchors):
+        expected = brute.comparison(keyed, a)
+        assert (got[i]["current_order_count"], got[i]["previous_order_count"]) == expected, (a, expected)
+    one = reports.order_count_comparison(orders, anchors[0]).collect()[0]
+    assert (one["current_order_count"], one["previous_order_count"]) == brute.comparison(keyed, anchors[0])
