@@ -81,6 +81,7 @@ def typed_json_decode(spark: SparkSession, data_dir: str, now=None) -> DataFrame
 
 
 def avro_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded Avro order entities, one per log position."""
     return avro_orders.avro_entities(tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir))
 
 
@@ -117,14 +118,17 @@ def avro_schema_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_to_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro entities as order events: created time as UTC wall time, default event type."""
     return avro_orders.entity_to_event(avro_entities(spark, data_dir))
 
 
 def entity_view_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro entities in the V1 listener view, with version, partition and offset."""
     return avro_orders.entity_view_v1(avro_entities(spark, data_dir))
 
 
 def rekey_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro entities keyed by their order id; the original record key is kept."""
     return avro_orders.rekey_by_order(avro_entities(spark, data_dir))
 
 
@@ -134,6 +138,7 @@ def avro_path_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Framed Avro records per writer schema id, how many decode, and whether the id is registered."""
     return avro_orders.schema_version_mix(
         tables.avro_order_log(spark, data_dir), tables.schema_registry(spark, data_dir)
     )
@@ -166,14 +171,17 @@ def decode_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders priced at 1000 or more (exact decimals); quantity plays no part."""
     return rules.high_value_orders(json_order_decode(spark, data_dir))
 
 
 def fraud_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders tripping a fraud rule: price of 5000 or more, quantity over 100, or total of 10000 or more."""
     return rules.fraud_candidates(json_order_decode(spark, data_dir))
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """One alert per fraud candidate with its reason and severity, stamped with the processing time."""
     return rules.fraud_alerts(json_order_decode(spark, data_dir), now)
 
 
@@ -186,14 +194,17 @@ def high_value_notifications(spark: SparkSession, data_dir: str, outbox_dir: str
 
 
 def fraud_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and their total order value per hour of record time and severity."""
     return rules.fraud_alert_summary(_orders(spark, data_dir, "record_ts", "price", "quantity"))
 
 
 def avro_high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-value test applied to Avro-path orders."""
     return rules.high_value_orders(avro_path_orders(spark, data_dir))
 
 
 def avro_fraud_alerts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The fraud rules and severities applied to Avro-path orders."""
     return rules.fraud_alerts(avro_path_orders(spark, data_dir), now)
 
 
@@ -235,6 +246,7 @@ def json_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
 
 
 def high_value_records(orders: DataFrame) -> DataFrame:
+    """High-value orders as JSON records under their original key, without headers."""
     return rules.high_value_orders(orders).select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
@@ -252,6 +264,7 @@ def high_value_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
 
 
 def fraud_alert_records(alerts: DataFrame) -> DataFrame:
+    """Fraud alerts as JSON records under the order's record key."""
     value = F.to_json(
         F.struct(
             F.col("order_id").alias("orderId"),
@@ -290,10 +303,12 @@ def avro_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
 
 
 def order_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per record key per 10-second window (null keys left out, nothing dropped as late)."""
     return windows.order_counts(_orders(spark, data_dir, "key", "record_ts"))
 
 
 def customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of price and order count per customer per hour (nothing dropped as late)."""
     return windows.customer_sales(_orders(spark, data_dir, "customer_id", "record_ts", "price"))
 
 
@@ -302,10 +317,12 @@ def _avro_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_order_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro-path orders per order id per 10-second window."""
     return windows.order_counts(_avro_facts(spark, data_dir))
 
 
 def avro_customer_sales_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro-path sales and order counts per customer per hour."""
     return windows.customer_sales(_avro_facts(spark, data_dir))
 
 
@@ -322,19 +339,23 @@ def late_record_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_count_10s_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-second counts as a live store would hold them, late records dropped."""
     return windows.order_counts_replay(_orders(spark, data_dir, "key", "record_ts"), materialize=True)
 
 
 def customer_sales_1h_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sales as a live store would hold them, late records dropped."""
     orders = _orders(spark, data_dir, "key", "customer_id", "record_ts", "price")
     return windows.customer_sales_replay(orders, materialize=True)
 
 
 def late_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and late orders per log partition, for the counts and for the sales."""
     return windows.late_drop_summary(late_record_policy(spark, data_dir))
 
 
 def redelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids delivered at two or more log positions, with first and last record time."""
     return windows.redelivered_orders(_orders(spark, data_dir, "order_id", "record_ts"))
 
 
@@ -356,6 +377,7 @@ def window_range_scan(spark: SparkSession, data_dir: str, start=None, end=None)
 
 
 def period_order_count(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Total 10-second order count over the windows starting in a range (default: the last five minutes)."""
     start, end = _default_range(spark, data_dir, start, end, REPORT_PERIOD_SECONDS * 1_000_000)
     return reports.period_order_count(order_count_10s(spark, data_dir), start, end)
 
@@ -369,6 +391,7 @@ def order_count_comparison(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The five-minute comparison over Avro-path orders (default anchor: end of the Avro log)."""
     log = tables.avro_order_log(spark, data_dir)
     if as_of is None:
         as_of = tables.latest_record_time(log) or 0
@@ -412,6 +435,7 @@ def create_order_entities(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def order_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order requests that produce no order or entity, with the rule they fail."""
     return intake.order_request_rejects(tables.order_requests(spark, data_dir))
 
 

@@ -114,12 +114,14 @@ def stream_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def stream_avro_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """10-second Avro-path counts per order id, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_counts_10s", run_dir)
     registry = tables.schema_registry(spark, data_dir)
     return _counts_job(spark, run, jobs.avro_order_event_stream(spark, _avro_log(data_dir), registry), WINDOW_10S)
 
 
 def stream_avro_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly Avro-path sales per customer, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_sales_1h", run_dir)
     registry = tables.schema_registry(spark, data_dir)
     return _sales_job(spark, run, jobs.avro_order_event_stream(spark, _avro_log(data_dir), registry), WINDOW_1H)
