@@ -39,7 +39,9 @@ def append_once(batch: DataFrame, batch_id: int, table_dir: str, key: list[str])
     in each log partition, which the Parquet scan prunes by statistics.
     """
     spark = batch.sparkSession
-    cached = batch.dropDuplicates(key).persist()
+    # Rows sharing a key are exact copies (the same log position landed twice), so a
+    # hash distinct over whole rows removes them without a sort.
+    cached = batch.distinct().persist()
     rows = cached
     earlier = _earlier_batches(spark, table_dir, batch_id)
     if earlier is not None and "offset" in key and "partition" in key:
