@@ -120,3 +120,27 @@ def test_avro_ingest_across_restarts(spark, data_root, scratch):
     assert landed.count() == expected.count() and landed.exceptAll(expected).count() == 0
     positions = log.select("partition", "offset").distinct().count()
     assert landed.count() + spark.read.parquet(quarantine_dir).count() == positions
+
+
+def test_landed_fan_out_across_runs(spark, data_root, scratch):
+    source = os.path.join(data_root, "odd", "order_log.parquet")
+    chunks = _split_log(spark, source, os.path.join(scratch, "chunks"), 2)
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    run = os.path.join(scratch, "run")
+    now = "2025-03-07T00:00:00"
+    for upto in (1, 2):
+        _stage(spark, chunks, live, upto)
+        queries, outs = jobs.json_topology(spark, live, run, now=now)
+        jobs.await_all(queries)
+    orders = json_orders.json_orders(logs.read_log(spark, source), now)
+    high = sinks.read_table(spark, outs["high_value"], ORDER_EVENT_COLUMNS)
+    assert high.count() == rules.high_value_orders(orders).count()
+    assert high.exceptAll(rules.high_value_orders(orders)).count() == 0
+    outbox = spark.read.parquet(outs["outbox"]).drop("batch_id")
+    assert outbox.count() == rules.high_value_notifications(orders).count()
+    counts = {(r["key"], r["window_start"]): r["order_count"] for r in jobs.read_counts(spark, outs["counts_10s"]).collect()}
+    full = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts(orders).collect()}
+    replay = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts_replay(orders).collect()}
+    assert set(replay) <= set(counts) <= set(full)
+    assert all(replay.get(k, 0) <= v <= full[k] for k, v in counts.items())
