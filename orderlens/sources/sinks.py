@@ -10,6 +10,7 @@ per-task counts turns those into global offsets.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,14 @@ _TASK_BITS = 33  # monotonically_increasing_id keeps the task index above bit 33
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for persisted intermediate tables: ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """Shared folder for persisted intermediate tables: ``spark.checkpoint.dir``.
+
+    A session that runs on this machine alone gets a new temporary folder when it has none.
+    """
+    sc = spark.sparkContext
+    if sc.master.split("[")[0] == "local" and not (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
     return root
