@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import decontamination, mixing, personal_data
+from orderlens.llm import decontamination, line_dedup, mixing, personal_data, simhash
 from orderlens.llm.frames import load
 
 
@@ -21,3 +21,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated so that every source has the same share, in random order."""
     return mixing.mix_sources(load(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group."""
+    return simhash.near_duplicate_report(load(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts of every document and a digest of its text without lines that many documents repeat."""
+    return line_dedup.line_report(load(spark, data_dir, "documents"))
