@@ -40,6 +40,12 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id"), F.col("text"))
 
 
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The rows of up to ``size`` ids, chosen by a hash of ``doc_id``. Only ids are sorted, not whole rows."""
+    ids = rows.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return rows.join(save(ids, "sample_ids"), "doc_id", "left_semi")
+
+
 def held_out(id_column: str, parts: int, part: int) -> Column:
     """True for the rows whose id falls in the part that no model may learn from."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(parts)) == part

@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, line_dedup, mixing, personal_data, simhash
-from orderlens.llm.frames import load
+from orderlens.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+    vector_search,
+)
+from orderlens.llm.frames import held_out, load
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +43,36 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts of every document and a digest of its text without lines that many documents repeat."""
     return line_dedup.line_report(load(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. One third of the documents, by a hash of the id, is held out of training."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    labels = labels.select("doc_id", "toxic").where("toxic is not null")
+    training = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out("doc_id", 3, 1))
+    scores = toxicity.toxicity(docs, toxicity.fit_toxicity(training))
+    return scores.withColumn("held_out", F.coalesce(held_out("doc_id", 3, 1), F.lit(False)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document. One fourth of the documents, by a hash of the id, is held out of training."""
+    docs = load(spark, data_dir, "documents")
+    model = language_id.fit_languages(docs.where(~held_out("doc_id", 4, 2)))
+    languages = language_id.identify_languages(docs, model)
+    return languages.withColumn("held_out", F.coalesce(held_out("doc_id", 4, 2), F.lit(False)))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of good quality of every document."""
+    docs = load(spark, data_dir, "documents")
+    return quality.quality_report(docs, quality.fit_quality(docs, load(spark, data_dir, "labels")))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest products of every twentieth vector with all others."""
+    return vector_search.top_products(load(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document and a digest of its text without passages that an earlier one holds."""
+    return substring_dedup.passage_report(load(spark, data_dir, "documents"))

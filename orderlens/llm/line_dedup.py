@@ -197,6 +197,18 @@ def _without(text: Column, positions: Column) -> Column:
     return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
 
+def _with_positions(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """``docs`` with ``_positions``, the lines to drop (null for none)."""
+    lines = repeated_lines(docs, min_chars, min_documents)
+    lists = lines.groupBy(F.col("row_key").alias("_row")).agg(F.collect_set("position").alias("_positions"))
+    return docs.join(lists, row_key() == F.col("_row"), "left")
+
+
+def _cleaned() -> Column:
+    text, positions = F.col("text"), F.col("_positions")
+    return F.when(positions.isNull(), text).otherwise(_without(text, positions))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents hold, except in the last of them.
 
@@ -207,18 +219,24 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     others. Null texts stay null, and a text can become empty. Adds
     ``n_lines`` (before) and ``n_dropped``, in place of columns of these names.
     """
-    lists = repeated_lines(docs, min_chars, min_documents).groupBy("row_key").agg(F.collect_set("position").alias("_positions"))
-    joined = docs.join(lists.withColumnRenamed("row_key", "_row"), row_key() == F.col("_row"), "left")
+    joined = _with_positions(docs, min_chars, min_documents)
     text, positions = F.col("text"), F.col("_positions")
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     new = {
         "n_lines": F.coalesce(n_lines, F.lit(1)).cast("long"),
         "n_dropped": F.when(positions.isNull(), 0).otherwise(F.size(positions)).cast("long"),
-        "text": F.when(positions.isNull(), text).otherwise(_without(text, positions)),
+        "text": _cleaned(),
     }
     return joined.withColumns(new).drop("_row", "_positions")
 
 
+def clean_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Like ``drop_repeated_lines``, but with the columns of ``docs`` only; ``n_chars`` follows the text."""
+    joined = _with_positions(docs, min_chars, min_documents).withColumn("text", _cleaned())
+    n_chars = F.when(F.col("_positions").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return joined.withColumn("n_chars", n_chars).drop("_row", "_positions")
+
+
 def line_report(docs: DataFrame) -> DataFrame:
     """Line counts of every document and a digest of the text that is left."""
     kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)

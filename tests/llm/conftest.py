@@ -1,5 +1,3 @@
-import re
-
 import pytest
 
 
@@ -13,6 +11,3 @@ def docs_of(spark):
 
     return build
 
-
-def words_of(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
