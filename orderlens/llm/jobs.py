@@ -48,9 +48,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document. One third of the documents, by a hash of the id, is held out of training."""
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
-    labels = labels.select("doc_id", "toxic").where("toxic is not null")
-    training = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out("doc_id", 3, 1))
-    scores = toxicity.toxicity(docs, toxicity.fit_toxicity(training))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out("doc_id", 3, 1)))
+    scores = toxicity.toxicity(docs, model)
     return scores.withColumn("held_out", F.coalesce(held_out("doc_id", 3, 1), F.lit(False)))
 
 

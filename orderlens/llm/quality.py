@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import fresh_name, hash_sample
+from orderlens.llm.frames import fresh_name, hash_sample, save
 
 #: Labelled and unlabelled documents that the classifiers are fitted on, at most.
 LABELLED = 8_000
@@ -125,7 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         hash_sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), UNLABELLED).withColumn("good", F.lit(None))
     )
     columns = ["doc_id", "text", "source", "lang", "n_chars"]
-    chosen = docs.select(*columns).join(wanted.distinct(), "doc_id").select("good", *columns[2:], _text_features("text").alias("content"))
+    chosen = docs.select(*columns).join(F.broadcast(save(wanted.distinct(), "sample_labels")), "doc_id").select("good", *columns[2:], _text_features("text").alias("content"))
     rows = chosen.collect()
     width = len(content_view(""))
     content = np.array([r["content"] for r in rows], dtype=float).reshape(-1, width)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import hash_sample
+from orderlens.llm.frames import hash_sample, save
 from orderlens.llm.sequences import Steps, WordTable, batches_of_words
 
 #: Word beginnings of these lengths are features next to the whole word.
@@ -30,6 +30,8 @@ MAX_FEATURES = 20_000
 MIN_SURPRISE = 9.0
 #: Words after which a training document is cut, so that many short pieces are learned from at once.
 PIECE_WORDS = 64
+#: Labelled documents in which words are counted, at most.
+TRAINING = 15_000
 #: Toxic and clean documents, each, that the field and the document score are fitted on.
 SAMPLE = 1_500
 TOXIC_FROM = 0.7
@@ -141,14 +143,18 @@ def feature_evidence(labelled: DataFrame, max_features: int = MAX_FEATURES) -> d
     return {r["feature"]: float(r["odds"]) for r in best.collect()}
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, max_features: int = MAX_FEATURES) -> ToxicityModel:
-    """Learn from ``doc_id, text, toxic``.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: int = TRAINING, sample: int = SAMPLE, max_features: int = MAX_FEATURES
+) -> ToxicityModel:
+    """Learn from the texts of ``docs`` and the ``toxic`` (0 or 1) that ``labels`` gives to some of them.
 
-    Word evidence is counted over all rows; the field and the document score are
-    fitted on up to ``sample`` toxic and ``sample`` clean documents, chosen by a
-    hash of their id.
+    Word evidence is counted over up to ``training`` labelled documents; the
+    field and the document score are fitted on up to ``sample`` toxic and
+    ``sample`` clean ones of these. All are chosen by a hash of their id.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen_labels = F.broadcast(save(hash_sample(known, training), "training_labels"))  # at most ``training`` rows
+    labelled = save(docs.select("doc_id", "text").join(chosen_labels, "doc_id"), "training_texts")
     evidence = feature_evidence(labelled, max_features)
     chosen = [hash_sample(labelled.where(F.col("toxic") == t), sample) for t in (0, 1)]
     rows = chosen[0].unionByName(chosen[1]).select("text", "toxic").collect()
