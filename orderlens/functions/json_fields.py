@@ -32,15 +32,18 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _object(text: Column, wrapped: Column) -> Column:
-    """``wrapped`` (the parse of ``[ text ]``) holds exactly one value, a JSON object.
+    """``wrapped`` (the parse of ``[ text, hash of text ]``) holds exactly one value before the hash, a JSON object.
 
-    Wrapping the payload in brackets before parsing makes anything after the
-    first value either invalid JSON or a second array element, so trailing
-    text is caught by the same single parse. A value that parses and starts
-    with ``{`` is an object.
+    The parser stops at the first closing bracket. Text after the payload's
+    first value therefore hides the hash or moves it, even if it closes the
+    bracket itself. A value that parses and starts with ``{`` is an object.
     """
     starts = text.startswith("{") | text.rlike(r"^[ \t\r\n]+\{")
-    single = F.variant_get(wrapped, "$[0]", "variant").isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    single = (
+        F.variant_get(wrapped, "$[0]", "variant").isNotNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+        & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    )
     return wrapped.isNotNull() & single & starts
 
 
@@ -56,7 +59,7 @@ def parse_documents(df: DataFrame, value: str, names: list[str], eager: list[str
     that never output them do not compute them.
     """
     text = F.col(value).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     parsed = evaluate_once(df, _json=F.when(F.is_valid_utf8(text), wrapped))
     doc = F.col("_json")
     nodes = evaluate_once(

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain number: optional minus sign, digits, optional fraction, optional exponent.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Number text without an exponent, and with one (as JSON parsers write "1.0E-7").
-_PLAIN = r"^-?[0-9]*(\.[0-9]*)?$"
-_EXPONENT = r"^-?([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
+_PLAIN = r"^-?[0-9]*(\.[0-9]*)?\z"
+_EXPONENT = r"^-?([0-9]*)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)\z"
 
 
 def exact_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -41,7 +41,7 @@ def exact_decimal(text: Column, precision: int, scale: int) -> Column:
     digits = F.concat(part(1), part(2))
     significant = F.regexp_replace(digits, "0+$", "")
     zeros = F.length(digits) - F.length(significant)
-    places = F.length(part(2)) - zeros - part(3).try_cast("int")
+    places = F.try_subtract((F.length(part(2)) - zeros).cast("bigint"), part(3).try_cast("bigint"))
     exponent_exact = text.rlike(_EXPONENT) & F.coalesce(
         (F.length(significant) == 0) | (places <= F.lit(scale)), F.lit(False)
     )

@@ -63,6 +63,7 @@ def late_record_policy(
     block_offsets: int = REPLAY_BLOCK_OFFSETS,
     carry: list[str] | None = None,
     materialize: bool = False,
+    started: DataFrame | None = None,
 ) -> DataFrame:
     """Mark each order late or not for the 10-second counts and the hourly sales.
 
@@ -74,7 +75,8 @@ def late_record_policy(
     Columns named in ``carry`` are passed through, so callers need not join
     the flags back to their orders. With ``materialize`` the orders are
     checkpointed first, so an expensive input (a decode of the raw log) is
-    computed once for both passes.
+    computed once for both passes. ``started`` gives the stream times that log
+    partitions had reached before these orders: ``partition, time_10s, time_1h``.
     """
     ts = F.col("record_ts")
     keyed = F.col("key").isNotNull()
@@ -107,8 +109,12 @@ def late_record_policy(
         F.max("_m1h").over(earlier).alias("_p1h"),
     )
     joined = within.join(block_prefix, ["partition", "_block"], "left")
-    stream_10s = F.greatest(F.col("_p10"), F.col("_r10"))
-    stream_1h = F.greatest(F.col("_p1h"), F.col("_r1h"))
+    before_10s = before_1h = F.lit(None).cast("timestamp")
+    if started is not None:
+        joined = joined.join(started, "partition", "left")
+        before_10s, before_1h = F.col("time_10s"), F.col("time_1h")
+    stream_10s = F.greatest(F.col("_p10"), F.col("_r10"), before_10s)
+    stream_1h = F.greatest(F.col("_p1h"), F.col("_r1h"), before_1h)
 
     def closed(size: int, stream_time):
         start = F.unix_micros(floor_instant(ts, size))
@@ -124,9 +130,14 @@ def late_record_policy(
     )
 
 
-def with_late_flags(orders: DataFrame, block_offsets: int = REPLAY_BLOCK_OFFSETS, materialize: bool = False) -> DataFrame:
+def with_late_flags(
+    orders: DataFrame,
+    block_offsets: int = REPLAY_BLOCK_OFFSETS,
+    materialize: bool = False,
+    started: DataFrame | None = None,
+) -> DataFrame:
     """Orders with their ``late_10s`` and ``late_1h`` flags."""
-    return late_record_policy(orders, block_offsets, carry=orders.columns, materialize=materialize)
+    return late_record_policy(orders, block_offsets, carry=orders.columns, materialize=materialize, started=started)
 
 
 def order_counts_replay(

@@ -32,6 +32,7 @@ from orderlens.schemas import (
     ORDER_TOPIC,
     REPORT_PERIOD_SECONDS,
     WINDOW_1H,
+    WINDOW_10S,
 )
 from orderlens.sources import avro_orders, json_orders, logs, sinks, typed_json
 
@@ -189,6 +190,8 @@ def high_value_notifications(spark: SparkSession, data_dir: str, outbox_dir: str
     """Text-message outbox rows for high-value orders, appended to the outbox table."""
     rows = rules.high_value_notifications(_orders(spark, data_dir, "order_id", "customer_id", "price"))
     target = outbox_dir or os.path.join(sinks.run_folder(spark, "notification_outbox"), "outbox")
+    if sinks.holds_files(spark, target):
+        rows = rows.join(spark.read.parquet(target).select("partition", "offset"), ["partition", "offset"], "left_anti")
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -240,8 +243,9 @@ def json_order_records(orders: DataFrame) -> DataFrame:
 def json_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Valid orders encoded as JSON log records, appended to an order log table."""
     records = json_order_records(json_order_decode(spark, data_dir))
-    target = log_dir or os.path.join(sinks.run_folder(spark, "order_log_out"), "log")
-    sinks.append_to_log(records, target, ORDER_TOPIC, headers=sinks.headers_column(F.col("type_id")))
+    run = sinks.run_folder(spark, "order_log_out")
+    records = sinks.write_table(records, os.path.join(run, "records"))
+    sinks.append_to_log(records, log_dir or os.path.join(run, "log"), ORDER_TOPIC, headers=sinks.headers_column(F.col("type_id")))
     return records
 
 
@@ -258,8 +262,9 @@ def high_value_records(orders: DataFrame) -> DataFrame:
 def high_value_publish(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """High-value orders written to their own log, input key unchanged, no headers."""
     records = high_value_records(json_order_decode(spark, data_dir))
-    target = log_dir or os.path.join(sinks.run_folder(spark, "high_value_log"), "log")
-    sinks.append_to_log(records, target, HIGH_VALUE_TOPIC)
+    run = sinks.run_folder(spark, "high_value_log")
+    records = sinks.write_table(records, os.path.join(run, "records"))
+    sinks.append_to_log(records, log_dir or os.path.join(run, "log"), HIGH_VALUE_TOPIC)
     return records
 
 
@@ -285,8 +290,9 @@ def fraud_alert_records(alerts: DataFrame) -> DataFrame:
 def fraud_alert_publish(spark: SparkSession, data_dir: str, log_dir: str | None = None, now=None) -> DataFrame:
     """Fraud alerts as JSON under the order's record key, appended to the alert log."""
     records = fraud_alert_records(fraud_alerts(spark, data_dir, _fixed_now(now)))
-    target = log_dir or os.path.join(sinks.run_folder(spark, "fraud_alert_log"), "log")
-    sinks.append_to_log(records, target, FRAUD_ALERT_TOPIC)
+    run = sinks.run_folder(spark, "fraud_alert_log")
+    records = sinks.write_table(records, os.path.join(run, "records"))
+    sinks.append_to_log(records, log_dir or os.path.join(run, "log"), FRAUD_ALERT_TOPIC)
     return records
 
 
@@ -294,8 +300,9 @@ def avro_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
     """Decoded entities re-encoded with the subject's latest schema, appended to an Avro log."""
     registry = tables.schema_registry(spark, data_dir)
     records = avro_orders.avro_order_publish(avro_entities(spark, data_dir), registry, ORDER_SUBJECT)
-    target = log_dir or os.path.join(sinks.run_folder(spark, "avro_log_out"), "log")
-    sinks.append_to_log(records, target, AVRO_ORDER_TOPIC)
+    run = sinks.run_folder(spark, "avro_log_out")
+    records = sinks.write_table(records, os.path.join(run, "records"))
+    sinks.append_to_log(records, log_dir or os.path.join(run, "log"), AVRO_ORDER_TOPIC)
     return records
 
 
@@ -370,16 +377,28 @@ def _default_range(spark: SparkSession, data_dir: str, start, end, span_micros:
     return start, end
 
 
+def _between(log: DataFrame, start_us: int, stop_us: int) -> DataFrame:
+    """Log records with a record time in ``[start, stop)``; the filter reaches the Parquet scan."""
+    time = F.col("timestamp")
+    return log.filter((time >= F.timestamp_micros(F.lit(start_us))) & (time < F.timestamp_micros(F.lit(stop_us))))
+
+
+def _range_counts(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    """10-second counts of the windows that start in ``[start, end]``."""
+    log = _between(tables.order_log(spark, data_dir), epoch_micros(start), epoch_micros(end) + WINDOW_10S)
+    return windows.order_counts(json_orders.json_orders(log, columns=["key", "record_ts"]))
+
+
 def window_range_scan(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """10-second count windows starting in ``[start, end]`` (default: the last five minutes)."""
     start, end = _default_range(spark, data_dir, start, end, REPORT_PERIOD_SECONDS * 1_000_000)
-    return reports.window_range_scan(order_count_10s(spark, data_dir), start, end)
+    return reports.window_range_scan(_range_counts(spark, data_dir, start, end), start, end)
 
 
 def period_order_count(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Total 10-second order count over the windows starting in a range (default: the last five minutes)."""
     start, end = _default_range(spark, data_dir, start, end, REPORT_PERIOD_SECONDS * 1_000_000)
-    return reports.period_order_count(order_count_10s(spark, data_dir), start, end)
+    return reports.period_order_count(_range_counts(spark, data_dir, start, end), start, end)
 
 
 def order_count_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -395,7 +414,9 @@ def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None)
     log = tables.avro_order_log(spark, data_dir)
     if as_of is None:
         as_of = tables.latest_record_time(log) or 0
-    orders = avro_orders.avro_order_facts(log, tables.schema_registry(spark, data_dir))
+    at = epoch_micros(as_of)
+    recent = _between(log, at - 2 * REPORT_PERIOD_SECONDS * 1_000_000 - WINDOW_10S, at + 1)
+    orders = avro_orders.avro_order_facts(recent, tables.schema_registry(spark, data_dir))
     return reports.order_count_comparison(orders, as_of)
 
 
@@ -479,7 +500,7 @@ def avro_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
     )
     created = sinks.write_table(intake.create_order_entities(requests), os.path.join(run, "entities"))
     schema_id, schema_json = avro_orders.writer_schema(registry, ORDER_SUBJECT)
-    value = avro_orders.entity_record_value(schema_id if schema_id is not None else 0, schema_json)
+    value = avro_orders.entity_record_value(schema_id, schema_json)
     records = created.select(F.col("order_id").alias("key"), value.alias("value"))
     sinks.append_to_log(records, os.path.join(run, "avro_order_log"), AVRO_ORDER_TOPIC)
     return created

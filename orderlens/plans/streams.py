@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import rules
 from orderlens.plans import tables
-from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, ORDER_EVENT_COLUMNS, WINDOW_1H, WINDOW_10S
+from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, ORDER_EVENT_COLUMNS
 from orderlens.sources import avro_orders, sinks as table_sinks
-from orderlens.sources.logs import read_log_stream, spread_for_decoding
+from orderlens.sources.logs import read_log_stream
 from orderlens.streaming import jobs, sinks
 
 _OUTBOX_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price", "channel"]
@@ -75,7 +75,7 @@ def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | Non
     view_dir, quarantine_dir = os.path.join(run, "view"), os.path.join(run, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = avro_orders.classify_avro_orders(spread_for_decoding(batch), registry).persist()
+        cached = avro_orders.classify_avro_orders(batch, registry).persist()
         good = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
         sinks.append_once(avro_orders.entity_view_v1(good), batch_id, view_dir, jobs.POSITION_KEY)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "value", "reject_reason")
@@ -87,44 +87,53 @@ def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | Non
     return sinks.read_table(spark, view_dir, _V1_COLUMNS)
 
 
-def _counts_job(spark, run, stream, size):
-    table = os.path.join(run, "table")
-    q = jobs.start_window_table(jobs.count_stream(stream, size), table, os.path.join(run, "_checkpoint"))
+def _landed_orders(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Land what is new in the order log, then stream from the landed table."""
+    q, orders_dir, _ = jobs.ingest_json(spark, _order_log(data_dir), run)
     q.awaitTermination()
-    return jobs.read_counts(spark, table)
+    return jobs.landed_order_stream(spark, orders_dir)
 
 
-def _sales_job(spark, run, stream, size):
-    table = os.path.join(run, "table")
-    q = jobs.start_window_table(jobs.sales_stream(stream, size), table, os.path.join(run, "_checkpoint"))
+def _landed_avro_orders(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    q, entities_dir, _ = jobs.ingest_avro(spark, _avro_log(data_dir), tables.schema_registry(spark, data_dir), run)
     q.awaitTermination()
+    return avro_orders.avro_path_orders(jobs.landed_entity_stream(spark, entities_dir))
+
+
+def _counts_job(spark: SparkSession, run: str, orders: DataFrame) -> DataFrame:
+    table = os.path.join(run, "counts_10s")
+    jobs.start_counts(orders, table, os.path.join(run, "_checkpoints", "counts_10s")).awaitTermination()
+    return jobs.read_counts(spark, table)
+
+
+def _sales_job(spark: SparkSession, run: str, orders: DataFrame) -> DataFrame:
+    table = os.path.join(run, "sales_1h")
+    jobs.start_sales(orders, table, os.path.join(run, "_checkpoints", "sales_1h")).awaitTermination()
     return jobs.read_sales(spark, table)
 
 
 def stream_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """10-second counts per record key, kept current as records arrive."""
     run = _run_dir(spark, "stream_counts_10s", run_dir)
-    return _counts_job(spark, run, jobs.json_order_stream(spark, _order_log(data_dir)), WINDOW_10S)
+    return _counts_job(spark, run, _landed_orders(spark, data_dir, run))
 
 
 def stream_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly sales per customer, kept current as records arrive."""
     run = _run_dir(spark, "stream_sales_1h", run_dir)
-    return _sales_job(spark, run, jobs.json_order_stream(spark, _order_log(data_dir)), WINDOW_1H)
+    return _sales_job(spark, run, _landed_orders(spark, data_dir, run))
 
 
 def stream_avro_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """10-second Avro-path counts per order id, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_counts_10s", run_dir)
-    registry = tables.schema_registry(spark, data_dir)
-    return _counts_job(spark, run, jobs.avro_order_event_stream(spark, _avro_log(data_dir), registry), WINDOW_10S)
+    return _counts_job(spark, run, _landed_avro_orders(spark, data_dir, run))
 
 
 def stream_avro_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly Avro-path sales per customer, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_sales_1h", run_dir)
-    registry = tables.schema_registry(spark, data_dir)
-    return _sales_job(spark, run, jobs.avro_order_event_stream(spark, _avro_log(data_dir), registry), WINDOW_1H)
+    return _sales_job(spark, run, _landed_avro_orders(spark, data_dir, run))
 
 
 def stream_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None, runs: int = 2) -> DataFrame:
@@ -134,9 +143,8 @@ def stream_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None
     table after the last run is returned.
     """
     run = _run_dir(spark, "stream_resume", run_dir)
-    result = None
     for _ in range(max(1, runs)):
-        result = _counts_job(spark, run, jobs.json_order_stream(spark, _order_log(data_dir)), WINDOW_10S)
+        result = stream_order_count_10s(spark, data_dir, run)
     return result
 
 
@@ -189,16 +197,16 @@ def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None
 def live_window_table(spark: SparkSession, data_dir: str, run_dir: str | None = None, name: str = "counts_10s") -> DataFrame:
     """Serve the current windows of a named live table of the JSON topology.
 
-    The topology is brought up to date first, and the table is compacted
-    into a snapshot of its retained windows; windows are served while they
-    are within a day of the table's stream time.
+    The order log is landed and the named table brought up to date first; the
+    table is then compacted into a snapshot. Windows are served while they are
+    within a day of the table's stream time.
     """
     run = _run_dir(spark, "live_tables", run_dir)
-    queries, outs = jobs.json_topology(spark, _order_log(data_dir), run)
-    jobs.await_all(queries)
+    orders = _landed_orders(spark, data_dir, run)
     if name == "sales_1h":
-        key, values, table = jobs.SALES_KEY, ["window_end", "total_sales", "order_count"], outs["sales_1h"]
-    else:
-        key, values, table = jobs.COUNT_KEY, ["window_end", "order_count"], outs["counts_10s"]
-    jobs.compact_window_table(spark, table, key, values)
-    return jobs.live_window_table(spark, table, key, values)
+        _sales_job(spark, run, orders)
+        jobs.compact_window_table(spark, os.path.join(run, name), jobs.SALES_KEY, jobs.SALES_SUMS)
+        return jobs.live_windows(jobs.read_sales(spark, os.path.join(run, name)))
+    _counts_job(spark, run, orders)
+    jobs.compact_window_table(spark, os.path.join(run, "counts_10s"), jobs.COUNT_KEY, jobs.COUNT_SUMS)
+    return jobs.live_windows(jobs.read_counts(spark, os.path.join(run, "counts_10s")))

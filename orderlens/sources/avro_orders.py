@@ -25,7 +25,6 @@ from orderlens.schemas import (
     ORDER_SUBJECT,
 )
 from orderlens.sources import avro_codec
-from orderlens.sources.logs import spread_for_decoding
 
 # The codec travels with the task closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(avro_codec)
@@ -119,7 +118,7 @@ def classify_avro_orders(log: DataFrame, registry: DataFrame, subject: str = ORD
     schemas = _subject_schemas(registry, subject)
     value = F.col("value")
     sid = F.when(has_frame(value), frame_schema_id(value))
-    base = spread_for_decoding(log).select(
+    base = log.select(
         "topic",
         "partition",
         "offset",
@@ -131,7 +130,7 @@ def classify_avro_orders(log: DataFrame, registry: DataFrame, subject: str = ORD
     )
     if schemas is not None:
         known = F.col("schema_id").isin(list(schemas)) if schemas else F.lit(False)
-        staged = base.select("*", F.when(known & F.col("_frame_error").isNull(), F.substring("value", 6, 1 << 30)).alias("body"))
+        staged = base.select("*", F.when(known & F.col("_frame_error").isNull(), F.substr("value", F.lit(6))).alias("body"))
         staged = staged.withColumn(
             "_frame_error",
             F.coalesce(F.col("_frame_error"), F.when(~known, F.lit("unknown schema id"))),
@@ -146,7 +145,7 @@ def classify_avro_orders(log: DataFrame, registry: DataFrame, subject: str = ORD
         staged = base.join(subject_rows, "schema_id", "left")
         staged = staged.select(
             *base.columns,
-            F.when(F.col("schema_json").isNotNull() & F.col("_frame_error").isNull(), F.substring("value", 6, 1 << 30)).alias("body"),
+            F.when(F.col("schema_json").isNotNull() & F.col("_frame_error").isNull(), F.substr("value", F.lit(6))).alias("body"),
             "schema_json",
         ).withColumn(
             "_frame_error",
@@ -291,7 +290,7 @@ def entity_record_value(schema_id: int | None, schema_json: str) -> Column:
 def avro_order_publish(entities: DataFrame, registry: DataFrame, subject: str = ORDER_SUBJECT) -> DataFrame:
     """Records ready to append to the Avro log, written with the latest schema."""
     schema_id, schema_json = writer_schema(registry, subject)
-    value = entity_record_value(schema_id if schema_id is not None else 0, schema_json)
+    value = entity_record_value(schema_id, schema_json)
     return entities.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),

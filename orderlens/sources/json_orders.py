@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from orderlens.functions import json_fields as J
 from orderlens.functions.times import now_wall_time
 from orderlens.schemas import DEFAULT_EVENT_TYPE, DEFAULT_STATUS, ORDER_EVENT_COLUMNS
-from orderlens.sources.logs import spread_for_decoding
 
 ORDER_FIELDS = ["orderId", "customerId", "quantity", "price", "eventType", "status", "timestamp"]
 # Fields whose text the validity rules read; the others are output values only.
@@ -37,7 +36,7 @@ def classify_json_orders(log: DataFrame, now=None, keep_value: bool = True) -> D
     key as text and the log time as ``record_ts``; ``value`` is kept for
     rejected rows only (when ``keep_value``). No deduplication here.
     """
-    base = spread_for_decoding(log).select(
+    base = log.select(
         "topic",
         "partition",
         "offset",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.schemas import LOG_SCHEMA, POSITION
+from orderlens.schemas import LOG_SCHEMA
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -19,70 +19,32 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def _size_in_bytes(text: str) -> int:
-    """Parse a Spark size setting such as ``134217728b`` or ``128m``."""
-    value = str(text).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    for suffix in ("kb", "mb", "gb", "tb"):
-        if value.endswith(suffix):
-            value = value[:-1]
-    if value and value[-1] in units:
-        return int(float(value[:-1]) * units[value[-1]])
-    return int(value)
-
-
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a log table as a stream of new files, from the earliest file on.
 
     A path naming a single file is read through its folder with a file-name
-    filter, since file streams watch folders. A single file too small to
-    split into as many tasks as there are cores is spread over all cores, so
-    decoding in the stream does not run on one or two of them.
+    filter, since file streams watch folders. ``max_files_per_trigger``
+    bounds what one micro-batch reads.
     """
     reader = spark.readStream.format("parquet").schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    size = _file_size(spark, path)
-    if size is not None:
+    if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).load(folder)
-        cores = spark.sparkContext.defaultParallelism
-        split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-        if size < cores * split:
-            stream = stream.repartition(cores)
-        return stream
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
-def _file_size(spark: SparkSession, path: str) -> int | None:
-    """Length of ``path`` when it names a single file (any Hadoop filesystem), else None."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, on any Hadoop filesystem."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    status = fs.getFileStatus(hadoop_path)
-    return int(status.getLen()) if status.isFile() else None
-
-
-def spread_for_decoding(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy decoding.
-
-    A small log may be a single file with a couple of row groups, which
-    would decode in as many tasks. Inputs that already have at least as many
-    splits as the cluster has cores (any large log) are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per log position; repeated landings are exact copies."""
-    return df.dropDuplicates(POSITION)
+    return df.distinct()
 
 
 def log_scan(log: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds any data file or partition folder; storage errors are raised."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hadoop_path))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     root = work_root(spark)
@@ -79,15 +88,12 @@ def _log_end(spark: SparkSession, log_dir: str) -> DataFrame | None:
     A log without that table (written elsewhere) is scanned once, and the
     result is recorded as the table's starting point.
     """
-    try:
+    if holds_files(spark, _ends_folder(log_dir)):
         ends = spark.read.parquet(_ends_folder(log_dir))
         return ends.groupBy("partition").agg(F.max("_next").alias("_next"))
-    except Exception:
-        pass
-    try:
-        existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    except Exception:
+    if not holds_files(spark, log_dir):
         return None
+    existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
     scanned = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect()
     baseline = spark.createDataFrame(scanned, "partition int, _next bigint")
     baseline.write.mode("append").parquet(_ends_folder(log_dir))

@@ -6,11 +6,12 @@ whole log and can be stopped and resumed independently. Sinks write one
 folder per micro-batch (see ``streaming.sinks``), so at-least-once replays
 after a failure never count or append a record twice.
 
-Windowed aggregates run in update mode, publishing windows while they are
-still open. Their watermark delay is 24 hours minus the window size, so a
-window closes once the stream time passes ``window_start + 24 h``; repeated
-landings of one log position are removed by a deduplication keyed on the
-position and its window, whose state expires with that window.
+Windowed aggregates stream from a landed table, where each log position is
+present once. Every micro-batch applies the late-record rule from the stream
+time that each log partition had reached, drops its late records, and writes
+what the others add to their windows. No state is kept between batches but one
+stream time per log partition, and a partition that runs ahead never makes the
+records of another one late.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import rules
-from orderlens.schemas import ENTITY_COLUMNS, LANDED_ENTITY_SCHEMA, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL, WINDOW_1H, WINDOW_10S
+from orderlens.operators import rules, windows
+from orderlens.schemas import ENTITY_COLUMNS, LANDED_ENTITY_SCHEMA, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL
 from orderlens.sources import avro_orders, json_orders
 from orderlens.sources import sinks as table_sinks
-from orderlens.sources.logs import read_log_stream, spread_for_decoding
+from orderlens.sources.logs import read_log_stream
 from orderlens.streaming import sinks
 
 COUNT_KEY = ["key", "window_start"]
@@ -32,8 +33,8 @@ SALES_KEY = ["customer_id", "window_start"]
 POSITION_KEY = ["partition", "offset"]
 
 
-def _delay(size_micros: int) -> str:
-    return f"{(24 * 3600 * 1_000_000 - size_micros) // 1_000_000} seconds"
+COUNT_SUMS = {"order_count": "bigint"}
+SALES_SUMS = {"total_sales": SALES_TOTAL, "order_count": "bigint"}
 
 
 # Stream definitions -------------------------------------------------------------
@@ -46,97 +47,16 @@ def classified_json_stream(
     return json_orders.classify_json_orders(read_log_stream(spark, log_path, max_files_per_trigger), now)
 
 
-def json_order_stream(
-    spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None, now=None
-) -> DataFrame:
-    """Valid orders as they arrive (repeated landings still present).
-
-    ``now`` fills absent payload times; by default the micro-batch time.
-    """
-    classified = classified_json_stream(spark, log_path, max_files_per_trigger, now)
-    return classified.filter(F.col("reject_reason").isNull()).select(["topic"] + ORDER_EVENT_COLUMNS)
-
-
 def classified_avro_stream(
     spark: SparkSession, log_path: str, registry: DataFrame, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     return avro_orders.classify_avro_orders(read_log_stream(spark, log_path, max_files_per_trigger), registry)
 
 
-def avro_entity_stream(
-    spark: SparkSession, log_path: str, registry: DataFrame, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    classified = classified_avro_stream(spark, log_path, registry, max_files_per_trigger)
-    return classified.filter(F.col("reject_reason").isNull()).select(["topic"] + ENTITY_COLUMNS)
-
-
-def avro_order_event_stream(spark, log_path, registry, max_files_per_trigger=None) -> DataFrame:
-    """Avro entities re-keyed by order id and converted to order events."""
-    entities = avro_entity_stream(spark, log_path, registry, max_files_per_trigger)
-    events = avro_orders.avro_path_orders(entities.drop("topic"))
-    return events.withColumn("topic", F.lit("orders-avro"))
-
-
-# Windowed aggregates ------------------------------------------------------------
-
-
-def _windowed(orders: DataFrame, size_micros: int) -> DataFrame:
-    w = F.window("record_ts", f"{size_micros // 1_000_000} seconds")
-    return (
-        orders.withWatermark("record_ts", _delay(size_micros))
-        .withColumn("window", w)
-        .dropDuplicates(["topic", "partition", "offset", "window"])
-    )
-
-
-def count_stream(orders: DataFrame, size_micros: int = WINDOW_10S) -> DataFrame:
-    """Running order counts per record key and window; null keys left out."""
-    return (
-        _windowed(orders, size_micros)
-        .filter(F.col("key").isNotNull())
-        .groupBy("key", "window")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .select("key", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "order_count")
-    )
-
-
-def sales_stream(orders: DataFrame, size_micros: int = WINDOW_1H) -> DataFrame:
-    """Running sales and order counts per customer and window."""
-    return (
-        _windowed(orders, size_micros)
-        .groupBy("customer_id", "window")
-        .agg(F.sum("price").cast(SALES_TOTAL).alias("total_sales"), F.count(F.lit(1)).alias("order_count"))
-        .select(
-            "customer_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "total_sales",
-            "order_count",
-        )
-    )
-
-
 # Running queries ----------------------------------------------------------------
 
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose another store.
-
-    Windowed counts hold one entry per log position for a day of stream
-    time, which outgrows heap-based state. A restarted query keeps the store
-    recorded in its checkpoint.
-    """
-    if spark.conf.get(_STATE_PROVIDER, "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
 def _run(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append", trigger: dict | None = None):
-    prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
@@ -146,9 +66,24 @@ def _run(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append
     return writer.start()
 
 
-def start_window_table(agg: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Keep a window table current: updated windows are written per micro-batch."""
-    return _run(agg, checkpoint, lambda b, i: sinks.write_updates(b, i, table_dir), "update", trigger)
+def _start_windows(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None, late: str, aggregate):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        started = sinks.stream_times(batch.sparkSession, table_dir, batch_id)
+        flagged = windows.with_late_flags(batch, started=started)
+        sinks.write_increments(aggregate(flagged.filter(F.col(late) == F.lit(False))), batch_id, table_dir)
+        sinks.write_stream_times(batch, batch_id, table_dir)
+
+    return _run(orders, checkpoint, write, "append", trigger)
+
+
+def start_counts(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep 10-second counts per record key current from landed orders."""
+    return _start_windows(orders, table_dir, checkpoint, trigger, "late_10s", windows.order_counts)
+
+
+def start_sales(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep hourly sales per customer current from landed orders."""
+    return _start_windows(orders, table_dir, checkpoint, trigger, "late_1h", windows.customer_sales)
 
 
 def start_append_once(
@@ -157,12 +92,11 @@ def start_append_once(
     """Append each row to ``table_dir`` once per key, resuming from the checkpoint.
 
     ``transform`` (a function of a static batch DataFrame) is applied inside
-    each micro-batch; stateless decoding placed there is spread over all cores
-    even when the source delivers few partitions.
+    each micro-batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(spread_for_decoding(batch)) if transform is not None else batch
+        out = transform(batch) if transform is not None else batch
         sinks.append_once(out, batch_id, table_dir, key)
 
     return _run(rows, checkpoint, write, "append", trigger)
@@ -184,40 +118,28 @@ def await_all(queries) -> None:
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, table_dir, COUNT_KEY, ["window_end", "order_count"]).select(
-        "key", "window_start", "window_end", "order_count"
-    )
+    return sinks.read_sums(spark, table_dir, [*COUNT_KEY, "window_end"], COUNT_SUMS)
 
 
 def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, table_dir, SALES_KEY, ["window_end", "total_sales", "order_count"]).select(
-        "customer_id", "window_start", "window_end", "total_sales", "order_count"
-    )
+    return sinks.read_sums(spark, table_dir, [*SALES_KEY, "window_end"], SALES_SUMS)
 
 
-def _retention_filter(current: DataFrame, retention_hours: int):
-    horizon = current.agg(F.unix_micros(F.max("window_end")).alias("t")).collect()[0]["t"]
-    if horizon is None:
-        return None
-    cutoff = F.timestamp_micros(F.lit(horizon - retention_hours * 3_600_000_000))
-    return F.col("window_start") > cutoff
-
+def live_windows(current: DataFrame, retention_hours: int = 24) -> DataFrame:
+    """The windows of a live table that lie within ``retention_hours`` of stream time.
 
-def live_window_table(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retention_hours: int = 24):
-    """Current windows of a live table, keeping those within ``retention_hours`` of stream time.
-
-    Stream time is the latest window end seen in the table; windows that
-    started more than the retention before it are no longer served.
+    Stream time is the latest window end in the table; windows that started
+    more than the retention before it are no longer served.
     """
-    current = sinks.read_latest(spark, table_dir, key, values)
-    keep = _retention_filter(current, retention_hours)
-    return current if keep is None else current.filter(keep)
+    horizon = current.agg(F.unix_micros(F.max("window_end")).alias("t")).collect()[0]["t"]
+    if horizon is None:
+        return current
+    return current.filter(F.col("window_start") > F.timestamp_micros(F.lit(horizon - retention_hours * 3_600_000_000)))
 
 
-def compact_window_table(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retention_hours: int = 24):
-    """Snapshot a live table's retained windows so readers skip the older batches."""
-    keep = _retention_filter(sinks.read_latest(spark, table_dir, key, values), retention_hours)
-    return sinks.snapshot(spark, table_dir, key, values, keep)
+def compact_window_table(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> int | None:
+    """Snapshot all windows of a live table, so that readers skip the older batches."""
+    return sinks.snapshot(spark, table_dir, [*key, "window_end"], sums)
 
 
 # Whole topologies ---------------------------------------------------------------
@@ -252,13 +174,19 @@ def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dic
         start_append_once(rules.high_value_orders(orders).drop("topic"), outs["high_value"], cks["high_value"], trigger=trigger),
         start_append_once(rules.fraud_alerts(orders, now), outs["alerts"], cks["alerts"], trigger=trigger),
         start_append_once(rules.high_value_notifications(orders), outs["outbox"], cks["outbox"], trigger=trigger),
-        start_window_table(count_stream(orders, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
-        start_window_table(sales_stream(orders, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
+        start_counts(orders, outs["counts_10s"], cks["counts_10s"], trigger),
+        start_sales(orders, outs["sales_1h"], cks["sales_1h"], trigger),
     ]
     outs["orders"], outs["quarantine"] = orders_dir, quarantine_dir
     return queries, outs
 
 
+def landed_entity_stream(spark: SparkSession, entities_dir: str) -> DataFrame:
+    """Entities as they land in a table written by ``ingest_avro``."""
+    table_sinks.ensure_folder(spark, entities_dir)
+    return spark.readStream.schema(LANDED_ENTITY_SCHEMA).parquet(entities_dir).drop("batch_id")
+
+
 def avro_topology(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
     """Land the Avro log once, then run counts, sales and the V1 view from the landed entities.
 
@@ -268,32 +196,33 @@ def avro_topology(spark: SparkSession, log_path: str, registry: DataFrame, run_d
     ingest, entities_dir, quarantine_dir = ingest_avro(spark, log_path, registry, run_dir, trigger)
     if trigger is None:
         ingest.awaitTermination()
-    table_sinks.ensure_folder(spark, entities_dir)
-    entities = spark.readStream.schema(LANDED_ENTITY_SCHEMA).parquet(entities_dir).drop("batch_id")
+    entities = landed_entity_stream(spark, entities_dir)
     events = avro_orders.avro_path_orders(entities).withColumn("topic", F.lit("orders-avro"))
     outs = {name: os.path.join(run_dir, name) for name in ["counts_10s", "sales_1h", "view_v1"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
         ingest,
-        start_window_table(count_stream(events, WINDOW_10S), outs["counts_10s"], cks["counts_10s"], trigger),
-        start_window_table(sales_stream(events, WINDOW_1H), outs["sales_1h"], cks["sales_1h"], trigger),
+        start_counts(events, outs["counts_10s"], cks["counts_10s"], trigger),
+        start_sales(events, outs["sales_1h"], cks["sales_1h"], trigger),
         start_append_once(avro_orders.entity_view_v1(entities), outs["view_v1"], cks["view_v1"], trigger=trigger),
     ]
     outs["entities"], outs["quarantine"] = entities_dir, quarantine_dir
     return queries, outs
 
 
-def ingest_json(spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None):
+def ingest_json(
+    spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None, max_files_per_trigger: int | None = None
+):
     """Land the order log: valid orders to ``orders``, rejects to ``quarantine``.
 
     Both tables are written from the same micro-batch, each once per
     position, so every position lands in exactly one of them across restarts.
     """
-    raw = read_log_stream(spark, log_path)
+    raw = read_log_stream(spark, log_path, max_files_per_trigger)
     orders_dir, quarantine_dir = os.path.join(run_dir, "orders"), os.path.join(run_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = json_orders.classify_json_orders(spread_for_decoding(batch), now).persist()
+        cached = json_orders.classify_json_orders(batch, now).persist()
         valid = cached.filter(F.col("reject_reason").isNull()).select(ORDER_EVENT_COLUMNS)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "key", "record_ts", "value", "reject_reason"
@@ -306,13 +235,15 @@ def ingest_json(spark: SparkSession, log_path: str, run_dir: str, trigger: dict
     return query, orders_dir, quarantine_dir
 
 
-def ingest_avro(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
+def ingest_avro(
+    spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+):
     """Land the Avro log: entities to ``entities``, rejects to ``quarantine``."""
-    raw = read_log_stream(spark, log_path)
+    raw = read_log_stream(spark, log_path, max_files_per_trigger)
     entities_dir, quarantine_dir = os.path.join(run_dir, "entities"), os.path.join(run_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = avro_orders.classify_avro_orders(spread_for_decoding(batch), registry).persist()
+        cached = avro_orders.classify_avro_orders(batch, registry).persist()
         valid = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
         bad = cached.filter(F.col("reject_reason").isNotNull()).select(
             "partition", "offset", "key", "record_ts", "value", "reject_reason"

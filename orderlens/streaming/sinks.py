@@ -7,9 +7,9 @@ it. Two kinds of tables:
 * append-once tables (order, quarantine, high-value, alert, outbox tables):
   a row is written only if its log position is not already in an earlier
   batch, so repeated landings and replays never duplicate a row;
-* window tables fed by update-mode aggregations: each batch holds the new
-  values of the windows it touched, and readers take the latest value per
-  window (never a sum across batches).
+* window tables: each batch holds what its own records add to their windows,
+  and readers add up the batches. Beside them lies the stream time that every
+  log partition had reached after each batch.
 """
 
 from __future__ import annotations
@@ -19,17 +19,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.sources.sinks import holds_files
+
 
 def _batch_folder(table_dir: str, batch_id: int) -> str:
     return os.path.join(table_dir, f"batch_id={batch_id}")
 
 
 def _earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        existing = spark.read.parquet(table_dir)
-    except Exception:
+    if not holds_files(spark, table_dir):
         return None
-    return existing.filter(F.col("batch_id") < batch_id)
+    return spark.read.parquet(table_dir).filter(F.col("batch_id") < batch_id)
 
 
 def append_once(batch: DataFrame, batch_id: int, table_dir: str, key: list[str]) -> None:
@@ -58,11 +58,32 @@ def append_once(batch: DataFrame, batch_id: int, table_dir: str, key: list[str])
     cached.unpersist()
 
 
-def write_updates(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write the windows updated in this batch (the aggregate's new values)."""
+def write_increments(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write what this batch adds to its windows."""
     batch.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
 
 
+def _times_folder(table_dir: str) -> str:
+    # A leading underscore keeps it out of the table's own partition discovery.
+    return os.path.join(table_dir, "_stream_times")
+
+
+def stream_times(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """Stream time of each log partition before a batch, or None before the first one."""
+    earlier = _earlier_batches(spark, _times_folder(table_dir), batch_id)
+    if earlier is None:
+        return None
+    return earlier.groupBy("partition").agg(F.max("time_10s").alias("time_10s"), F.max("time_1h").alias("time_1h"))
+
+
+def write_stream_times(orders: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Record how far the batch's orders moved each log partition's stream time."""
+    times = orders.groupBy("partition").agg(
+        F.max(F.when(F.col("key").isNotNull(), F.col("record_ts"))).alias("time_10s"), F.max("record_ts").alias("time_1h")
+    )
+    times.write.mode("overwrite").parquet(_batch_folder(_times_folder(table_dir), batch_id))
+
+
 def read_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
     """An append-once table without its batch column."""
     return spark.read.parquet(table_dir).select(columns)
@@ -75,18 +96,17 @@ def _snapshot_root(table_dir: str) -> str:
 
 def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
     root = _snapshot_root(table_dir)
-    try:
-        snaps = spark.read.parquet(root)
-    except Exception:
+    if not holds_files(spark, root):
         return None, None
+    snaps = spark.read.parquet(root)
     upto = snaps.agg(F.max("upto").alias("u")).collect()[0]["u"]
     if upto is None:
         return None, None
     return int(upto), snaps.filter(F.col("upto") == upto).drop("upto")
 
 
-def read_latest(spark: SparkSession, table_dir: str, key: list[str], values: list[str]) -> DataFrame:
-    """Current value of every window: the row from the latest batch per key.
+def read_sums(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> DataFrame:
+    """Current value of every window: the sum of all batches (column name to type in ``sums``).
 
     Starts from the newest snapshot (see ``snapshot``) and reads only the
     batches written after it.
@@ -94,25 +114,18 @@ def read_latest(spark: SparkSession, table_dir: str, key: list[str], values: lis
     upto, snap = _latest_snapshot(spark, table_dir)
     batches = spark.read.parquet(table_dir)
     if snap is not None:
-        batches = batches.filter(F.col("batch_id") > upto).unionByName(
-            snap.select(*key, *values, F.lit(upto).cast("long").alias("batch_id")), allowMissingColumns=True
-        )
-    latest = batches.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+        batches = batches.filter(F.col("batch_id") > upto).select(*key, *sums).unionByName(snap.select(*key, *sums))
+    return batches.groupBy(key).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()])
 
 
-def snapshot(spark: SparkSession, table_dir: str, key: list[str], values: list[str], retain=None) -> int | None:
-    """Write the current windows as a snapshot; later reads skip the batches it covers.
+def snapshot(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> int | None:
+    """Write all current windows as a snapshot; later reads skip the batches it covers.
 
-    ``retain`` optionally filters the windows kept (for example, those still
-    within the retention period). Batch folders are left in place.
+    Batch folders are left in place.
     """
     newest = spark.read.parquet(table_dir).agg(F.max("batch_id").alias("b")).collect()[0]["b"]
     if newest is None:
         return None
-    current = read_latest(spark, table_dir, key, values)
-    if retain is not None:
-        current = current.filter(retain)
     target = os.path.join(_snapshot_root(table_dir), f"upto={int(newest)}")
-    current.write.mode("overwrite").parquet(target)
+    read_sums(spark, table_dir, key, sums).write.mode("overwrite").parquet(target)
     return int(newest)

@@ -12,7 +12,7 @@ import re
 from decimal import ROUND_DOWN, Decimal, InvalidOperation, localcontext
 
 WIRE_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$")
-NUMBER_TEXT = re.compile(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+NUMBER_TEXT = re.compile(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -95,7 +95,7 @@ def _price(obj, name, scale=6, int_digits=18):
         d = Decimal(v)
     elif isinstance(v, Decimal):
         d = v
-    elif isinstance(v, str) and NUMBER_TEXT.match(v):
+    elif isinstance(v, str) and NUMBER_TEXT.fullmatch(v):
         d = Decimal(v)
     else:
         raise Reject("bad price")

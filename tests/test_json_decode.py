@@ -121,3 +121,20 @@ def test_matches_plain_python_decoder(spark, data_root, folder):
         row = got_valid[pos]
         for name, value in exp.items():
             assert row[name] == value, (pos, name, row[name], value)
+
+
+def test_text_behind_the_object_and_inexact_numbers_are_rejected(spark):
+    """Made-up payloads with text that a lenient parser overlooks."""
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.numbers import NUMBER_TEXT, exact_decimal
+    from orderlens.schemas import LOG_SCHEMA
+
+    order = '{"orderId":"o","customerId":"c","quantity":1,"price":%s}'
+    payloads = [order % "1.5", order % "1.5" + "] x", order % "1.5" + ",1", order % "1.5" + " {}", order % '"1.5\\n"', order % '"1e-2147483648"']
+    rows = [(None, p.encode(), "orders", 0, i, None, []) for i, p in enumerate(payloads)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA).withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+    assert [r["offset"] for r in json_orders.json_orders(log).collect()] == [0]
+    texts = spark.createDataFrame([("1e-2147483648",), ("1\n",), ("2e1",)], "t string")
+    found = texts.select(F.col("t").rlike(NUMBER_TEXT), exact_decimal(F.col("t"), 10, 2)).collect()
+    assert [r[0] for r in found] == [True, False, True] and found[0][1] is None and found[2][1] == 20

@@ -44,12 +44,8 @@ def test_ingest_and_counts_across_restarts(spark, data_root, scratch):
         q, orders_dir, quarantine_dir = jobs.ingest_json(spark, live, run, now="2025-03-07T00:00:00")
         q.awaitTermination()
         table = os.path.join(counts_run, "table")
-        q2 = jobs.start_window_table(
-            jobs.count_stream(jobs.json_order_stream(spark, live), windows.WINDOW_10S),
-            table,
-            os.path.join(counts_run, "_checkpoint"),
-        )
-        q2.awaitTermination()
+        landed = jobs.landed_order_stream(spark, orders_dir)
+        jobs.start_counts(landed, table, os.path.join(counts_run, "_checkpoint")).awaitTermination()
 
     log = logs.read_log(spark, source)
     expected = json_orders.json_orders(log, now="2025-03-07T00:00:00")
@@ -61,11 +57,8 @@ def test_ingest_and_counts_across_restarts(spark, data_root, scratch):
     assert landed.count() + quarantined.count() == positions
 
     got = {(r["key"], r["window_start"]): r["order_count"] for r in jobs.read_counts(spark, table).collect()}
-    full = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts(expected).collect()}
     replay = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts_replay(expected).collect()}
-    assert set(replay) <= set(got) <= set(full)
-    for k, v in got.items():
-        assert replay.get(k, 0) <= v <= full[k], k
+    assert got == replay
 
 
 def test_stateless_streams_equal_batch(spark, data_root):
@@ -90,12 +83,29 @@ def test_log_schema_is_fixed(spark, data_root):
 def test_snapshot_then_new_batches(spark, scratch):
     table = os.path.join(scratch, "windows")
     rows = lambda data: spark.createDataFrame(data, "key string, window_start int, window_end int, order_count long")
-    sinks.write_updates(rows([("a", 0, 10, 1), ("b", 0, 10, 2)]), 0, table)
-    sinks.write_updates(rows([("a", 0, 10, 3)]), 1, table)
-    assert sinks.snapshot(spark, table, ["key", "window_start"], ["window_end", "order_count"]) == 1
-    sinks.write_updates(rows([("b", 0, 10, 5), ("c", 10, 20, 1)]), 2, table)
-    got = {(r["key"], r["window_start"]): r["order_count"] for r in sinks.read_latest(spark, table, ["key", "window_start"], ["window_end", "order_count"]).collect()}
-    assert got == {("a", 0): 3, ("b", 0): 5, ("c", 10): 1}
+    key = ["key", "window_start", "window_end"]
+    sinks.write_increments(rows([("a", 0, 10, 1), ("b", 0, 10, 2)]), 0, table)
+    sinks.write_increments(rows([("a", 0, 10, 3)]), 1, table)
+    assert sinks.snapshot(spark, table, key, jobs.COUNT_SUMS) == 1
+    sinks.write_increments(rows([("b", 0, 10, 5), ("c", 10, 20, 1)]), 2, table)
+    got = {(r["key"], r["window_start"]): r["order_count"] for r in sinks.read_sums(spark, table, key, jobs.COUNT_SUMS).collect()}
+    assert got == {("a", 0): 4, ("b", 0): 7, ("c", 10): 1}
+
+
+def test_a_partition_that_runs_ahead_does_not_make_others_late(spark, scratch):
+    """Orders of partition 1 are two days older than those of partition 0, over two batches."""
+    orders = lambda rows: spark.createDataFrame(rows, "partition int, offset long, key string, record_ts string").withColumn(
+        "record_ts", F.col("record_ts").cast("timestamp")
+    )
+    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "counts")
+    first = orders([(0, 1, "a", "2025-03-05 10:00:00"), (1, 1, "b", "2025-03-03 10:00:00")])
+    later = orders([(1, 2, "b", "2025-03-03 10:00:01"), (0, 2, "a", "2025-03-03 10:00:00"), (1, 3, "b", "2025-03-03 11:00:00")])
+    for batch in (first, later):
+        batch.write.mode("append").parquet(landed)
+        stream = spark.readStream.schema(batch.schema).parquet(landed)
+        jobs.start_counts(stream, os.path.join(run, "table"), os.path.join(run, "_checkpoint")).awaitTermination()
+    got = sorted((r["key"], r["order_count"]) for r in jobs.read_counts(spark, os.path.join(run, "table")).collect())
+    assert got == [("a", 1), ("b", 1), ("b", 2)]
 
 
 def test_avro_ingest_across_restarts(spark, data_root, scratch):
@@ -140,7 +150,8 @@ def test_landed_fan_out_across_runs(spark, data_root, scratch):
     outbox = spark.read.parquet(outs["outbox"]).drop("batch_id")
     assert outbox.count() == rules.high_value_notifications(orders).count()
     counts = {(r["key"], r["window_start"]): r["order_count"] for r in jobs.read_counts(spark, outs["counts_10s"]).collect()}
-    full = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts(orders).collect()}
     replay = {(r["key"], r["window_start"]): r["order_count"] for r in windows.order_counts_replay(orders).collect()}
-    assert set(replay) <= set(counts) <= set(full)
-    assert all(replay.get(k, 0) <= v <= full[k] for k, v in counts.items())
+    assert counts == replay
+    sales = {tuple(r) for r in jobs.read_sales(spark, outs["sales_1h"]).select("customer_id", "window_start", "total_sales").collect()}
+    expected = windows.customer_sales_replay(orders).select("customer_id", "window_start", "total_sales")
+    assert sales == {tuple(r) for r in expected.collect()}
