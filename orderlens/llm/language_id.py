@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.frames import save
 from orderlens.llm.sequences import Steps, WordTable, batches_of_words
 
 #: Code point ranges (first, last) of scripts; letters elsewhere count as "other".
@@ -93,7 +94,7 @@ def fit_languages(labelled: DataFrame, max_trigrams: int = MAX_TRIGRAMS) -> Lang
     languages = sorted(r["lang"] for r in labelled.where("lang is not null").select("lang").distinct().collect())
     summed = counted.groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
-    by_gram = summed.groupBy("gram").agg(F.sum("n").alias("total"), by_lang)
+    by_gram = save(summed.groupBy("gram").agg(F.sum("n").alias("total"), by_lang), "trigram_counts")  # read twice below
     is_script = F.col("gram").startswith("script:")
     scripts = by_gram.where(is_script).collect()
     best = by_gram.where(~is_script).orderBy(F.desc("total"), "gram").limit(max_trigrams).collect()
