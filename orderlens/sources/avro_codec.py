@@ -565,7 +565,9 @@ def decode_entities(batches, schemas: dict[int, str], statuses: list[str], colum
         has_body = np.array(body.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
         offsets = np.frombuffer(body.buffers()[1], dtype=np.int32, count=n + 1, offset=body.offset * 4).astype(np.int64)
         data_buf = body.buffers()[2]
-        data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+        # Never without a byte: masked reads look at place 0 even if all bodies are empty.
+        filled = data_buf is not None and data_buf.size > 0
+        data = np.frombuffer(data_buf, dtype=np.uint8) if filled else np.zeros(1, dtype=np.uint8)
 
         groups, parts = [], []
         slow = []

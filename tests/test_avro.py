@@ -159,3 +159,9 @@ def test_narrow_facts_equal_full_path(spark, data_root):
     full = avro_orders.avro_path_orders(avro_orders.avro_entities(log, registry)).select(cols)
     narrow = avro_orders.avro_order_facts(log, registry).select(cols)
     assert full.count() == narrow.count() and full.exceptAll(narrow).count() == 0
+
+
+def test_frames_without_a_body_are_rejected(spark):
+    # A batch in which every record is a bare frame, made up for the test.
+    classified = avro_orders.classify_avro_orders(_log(spark, [bytes([0, 0, 0, 0, 1])] * 3), _registry(spark)).collect()
+    assert [r["reject_reason"] for r in classified] == ["truncated body"] * 3
