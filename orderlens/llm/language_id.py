@@ -8,6 +8,7 @@ character trigrams score the word, and the best path through the scores
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ SCRIPTS = {
 }
 #: The most trigrams that the model keeps, most frequent first.
 MAX_TRIGRAMS = 50_000
+#: Distinct words that a training task counts before it passes their trigrams on.
+HELD_WORDS = 500_000
 #: A script belongs to a language if at least this share of the language's words are written in it.
 SCRIPT_SHARE = 0.01
 SWITCH_PENALTY = 8.0
@@ -74,21 +77,30 @@ class LanguageModel:
         return np.maximum(rows, -1e3)
 
 
+def _gram_counts(words: dict[str, Counter[str]]) -> pd.DataFrame:
+    """Trigrams and scripts of counted words, by language."""
+    out = []
+    for lang, counted in words.items():
+        counts: dict[str, int] = {}
+        for word, n in counted.items():
+            for gram in (*trigrams(word), f"script:{script_of(word)}"):
+                counts[gram] = counts.get(gram, 0) + n
+        out += [(lang, gram, n) for gram, n in counts.items()]
+    return pd.DataFrame(out, columns=["lang", "gram", "n"])
+
+
 def fit_languages(labelled: DataFrame, max_trigrams: int = MAX_TRIGRAMS) -> LanguageModel:
     """Learn from the texts and non-null ``lang`` of all rows."""
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words: dict[str, Counter[str]] = {}
         for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                words: dict[str, int] = {}
-                for text in texts:
-                    for word in _WORD.findall(text or ""):
-                        words[word] = words.get(word, 0) + 1
-                counts: dict[str, int] = {}
-                for word, n in words.items():
-                    for gram in (*trigrams(word), f"script:{script_of(word)}"):
-                        counts[gram] = counts.get(gram, 0) + n
-                yield pd.DataFrame({"lang": lang, "gram": list(counts), "n": list(counts.values())})
+            for lang, text in zip(frame["lang"], frame["text"], strict=True):
+                words.setdefault(lang, Counter()).update(_WORD.findall(text or ""))
+            if sum(map(len, words.values())) > HELD_WORDS:
+                yield _gram_counts(words)
+                words = {}
+        yield _gram_counts(words)
 
     counted = labelled.where("lang is not null").select("lang", "text").mapInPandas(read, "lang string, gram string, n long")
     languages = sorted(r["lang"] for r in labelled.where("lang is not null").select("lang").distinct().collect())
