@@ -47,7 +47,9 @@ def wall_time_literal(value) -> Column:
 
 
 def now_wall_time(now=None) -> Column:
-    """The processing clock as UTC wall time, or a fixed value when given."""
+    """The processing clock as UTC wall time, or a fixed value or column when given."""
+    if isinstance(now, Column):
+        return now
     if now is None:
         return ntz_from_micros(F.unix_micros(F.current_timestamp()))
     return wall_time_literal(now)
@@ -58,6 +60,11 @@ def ntz_from_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def instant_of_wall_time(wall: Column) -> Column:
+    """The instant that a UTC wall-clock time names."""
+    return F.concat(wall.cast("string"), F.lit("Z")).try_cast("timestamp")
+
+
 def utc_wall_time(instant: Column) -> Column:
     """An instant as UTC wall-clock time, microseconds kept."""
     return ntz_from_micros(F.unix_micros(instant))

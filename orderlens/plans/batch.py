@@ -16,29 +16,37 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import epoch_micros, floor_instant, wire_time_text
-from orderlens.operators import intake, reports, rules, windows
+from orderlens.functions.times import epoch_micros, floor_instant, instant_of_wall_time, truncate_millis, utc_wall_time, wire_time_text
+from orderlens.operators import bursts, intake, reports, rules, windows
 from orderlens.plans import tables
 from orderlens.schemas import (
     AVRO_ORDER_TOPIC,
+    AVRO_PRICE,
     ENTITY_COLUMNS,
+    ENTITY_VERSION,
     FRAUD_ALERT_TOPIC,
     HIGH_VALUE_TOPIC,
     ORDER_EVENT_TYPE_ID,
+    ORDER_STATUSES,
     ORDER_SUBJECT,
     ORDER_TOPIC,
     REPORT_PERIOD_SECONDS,
     WINDOW_1H,
     WINDOW_10S,
 )
-from orderlens.sources import avro_orders, json_orders, logs, sinks, typed_json
+from orderlens.sources import archive, avro_orders, change_events, json_orders, logs, sinks, typed_json
 
 _DAY_MICROS = 24 * 3600 * 1_000_000
 
 
+def source_position() -> Column:
+    """Position of the record that a published record was made from, as text."""
+    return F.concat_ws(":", "source_partition", "source_offset")
+
+
 def _fixed_now(now):
     """Pin the processing clock once per job so every output of it agrees."""
     if now is not None:
@@ -168,6 +176,27 @@ def decode_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past version of each row of the orders table, with the time span in which it held."""
+    changes = change_events.classify_changes(tables.change_feed(spark, data_dir))
+    return change_events.row_history(changes.filter(F.col("reject_reason").isNull()))
+
+
+def log_archive(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, storage: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """All four logs archived in the chosen storage format, read back unchanged."""
+    landed = {
+        "order_log": tables.order_log(spark, data_dir),
+        "avro_order_log": tables.avro_order_log(spark, data_dir),
+        "typed_log": tables.typed_log(spark, data_dir),
+        "change_feed": tables.change_feed(spark, data_dir),
+    }
+    target = archive_dir or os.path.join(sinks.run_folder(spark, "log_archive"), "archive")
+    archive.archive_logs(landed, target, storage, options)
+    return archive.read_archive(spark, target, storage, options)
+
+
 # Rules ----------------------------------------------------------------------
 
 
@@ -201,6 +230,12 @@ def fraud_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.fraud_alert_summary(_orders(spark, data_dir, "record_ts", "price", "quantity"))
 
 
+def repeat_payment_alerts(spark: SparkSession, data_dir: str, gap_seconds: float = 10, min_orders: int = 3) -> DataFrame:
+    """Customers who place many orders within a short time."""
+    orders = _orders(spark, data_dir, "order_id", "customer_id", "record_ts", "price")
+    return bursts.repeat_payment_alerts(orders, gap_seconds, min_orders)
+
+
 def avro_high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-value test applied to Avro-path orders."""
     return rules.high_value_orders(avro_path_orders(spark, data_dir))
@@ -306,6 +341,32 @@ def avro_order_publish(spark: SparkSession, data_dir: str, log_dir: str | None =
     return records
 
 
+def order_log_to_avro(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Orders of the JSON log as framed Avro records, appended once to an Avro log; misfits go to ``rejected``.
+
+    An order without a payload time takes its record time. Prices are never rounded.
+    """
+    run = run_dir or sinks.run_folder(spark, "order_log_to_avro")
+    orders = json_orders.json_orders(tables.order_log(spark, data_dir), now=utc_wall_time(F.col("record_ts")))
+    price = F.col("price").try_cast(AVRO_PRICE)
+    created = truncate_millis(instant_of_wall_time(F.col("order_ts")))
+    reason = (
+        F.when(~F.col("status").isin(ORDER_STATUSES), F.lit("unknown status"))
+        .when(price.isNull() | (price != F.col("price")), F.lit("price not exact at two decimals within ten digits"))
+        .when(created.isNull(), F.lit("order time out of range"))
+    )
+    orders = sinks.write_table(orders.withColumn("reject_reason", reason), os.path.join(run, "orders"))
+    sinks.write_table(orders.filter(F.col("reject_reason").isNotNull()), os.path.join(run, "rejected"))
+    entities = orders.filter(F.col("reject_reason").isNull()).select(
+        "partition", "offset", "order_id", "customer_id", "quantity", price.alias("price"), "status",
+        created.alias("created_at"), created.alias("updated_at"), F.lit(ENTITY_VERSION).cast("bigint").alias("version"),
+    )
+    records = avro_orders.avro_order_publish(entities, tables.schema_registry(spark, data_dir), ORDER_SUBJECT)
+    records = sinks.write_table(records, os.path.join(run, "records"))
+    sinks.append_new_to_log(records, os.path.join(run, "avro_order_log"), AVRO_ORDER_TOPIC, source_position())
+    return records
+
+
 # Windows ----------------------------------------------------------------------
 
 
@@ -460,6 +521,14 @@ def order_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.order_request_rejects(tables.order_requests(spark, data_dir))
 
 
+def _create_once(create, requests: DataFrame, path: str) -> DataFrame:
+    """All that was created from ``requests``, now or by earlier runs into ``path``."""
+    if sinks.holds_files(requests.sparkSession, path):
+        earlier = requests.sparkSession.read.parquet(path).select("request_id")
+        requests = requests.join(earlier, "request_id", "left_anti")
+    return sinks.write_table(create(requests), path, mode="append")
+
+
 def json_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Create orders, persist them, then publish each once as JSON to the order log."""
     requests = tables.order_requests(spark, data_dir)
@@ -468,8 +537,9 @@ def json_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
         intake.order_request_rejects(requests).filter(F.col("route") == intake.JSON_ROUTE),
         os.path.join(run, "rejected"),
     )
-    created = sinks.write_table(intake.create_orders(requests), os.path.join(run, "orders"))
+    created = _create_once(intake.create_orders, requests, os.path.join(run, "orders"))
     records = created.select(
+        "request_id",
         F.col("order_id").alias("key"),
         F.to_json(
             F.struct(
@@ -483,9 +553,9 @@ def json_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
             )
         ).alias("value"),
     )
-    sinks.append_to_log(
-        records, os.path.join(run, "order_log"), ORDER_TOPIC, headers=sinks.headers_column(F.lit(ORDER_EVENT_TYPE_ID))
-    )
+    type_header = sinks.headers_column(F.lit(ORDER_EVENT_TYPE_ID))
+    request = F.col("request_id").cast("string")
+    sinks.append_new_to_log(records, os.path.join(run, "order_log"), ORDER_TOPIC, request, type_header)
     return created
 
 
@@ -498,10 +568,11 @@ def avro_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
         intake.order_request_rejects(requests).filter(F.col("route") == intake.AVRO_ROUTE),
         os.path.join(run, "rejected"),
     )
-    created = sinks.write_table(intake.create_order_entities(requests), os.path.join(run, "entities"))
+    created = _create_once(intake.create_order_entities, requests, os.path.join(run, "entities"))
     schema_id, schema_json = avro_orders.writer_schema(registry, ORDER_SUBJECT)
     value = avro_orders.entity_record_value(schema_id, schema_json)
-    records = created.select(F.col("order_id").alias("key"), value.alias("value"))
-    sinks.append_to_log(records, os.path.join(run, "avro_order_log"), AVRO_ORDER_TOPIC)
+    records = created.select("request_id", F.col("order_id").alias("key"), value.alias("value"))
+    request = F.col("request_id").cast("string")
+    sinks.append_new_to_log(records, os.path.join(run, "avro_order_log"), AVRO_ORDER_TOPIC, request)
     return created
 

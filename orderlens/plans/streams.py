@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import rules
+from orderlens.plans import batch as batch_jobs
 from orderlens.plans import tables
-from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, ORDER_EVENT_COLUMNS
-from orderlens.sources import avro_orders, sinks as table_sinks
-from orderlens.sources.logs import read_log_stream
+from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, FRAUD_ALERT_TOPIC, HIGH_VALUE_TOPIC, ORDER_EVENT_COLUMNS
+from orderlens.sources import avro_orders, change_events, json_orders, sinks as table_sinks
+from orderlens.sources.logs import header_value, log_scan, read_log, read_log_stream
 from orderlens.streaming import jobs, sinks
 
 _OUTBOX_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price", "channel"]
@@ -67,6 +68,58 @@ def stream_high_value_notifications(spark: SparkSession, data_dir: str, run_dir:
     )
 
 
+def stream_feed_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
+    """Publish high-value orders and fraud alerts to their own logs as keyed JSON, each once across restarts."""
+    run = _run_dir(spark, "stream_feeds", run_dir)
+    feeds = {HIGH_VALUE_TOPIC: os.path.join(run, "high_value_log"), FRAUD_ALERT_TOPIC: os.path.join(run, "fraud_alert_log")}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        price, quantity = F.col("price"), F.col("quantity")
+        wanted = rules.is_high_value(price) | rules.is_fraud_candidate(price, quantity)
+        orders = json_orders.json_orders(batch, now).filter(wanted).persist()
+        published = {
+            HIGH_VALUE_TOPIC: batch_jobs.high_value_records(orders),
+            FRAUD_ALERT_TOPIC: batch_jobs.fraud_alert_records(rules.fraud_alerts(orders, now)),
+        }
+        for topic, records in published.items():
+            table_sinks.append_new_to_log(records, feeds[topic], topic, batch_jobs.source_position())
+        orders.unpersist()
+
+    jobs._run(read_log_stream(spark, _order_log(data_dir)), os.path.join(run, "_checkpoint"), write).awaitTermination()
+    high_value, alerts = (log_scan(read_log(spark, path)) for path in feeds.values())
+    source = F.split(header_value(F.col("headers"), table_sinks.SOURCE_HEADER), ":")
+    return high_value.unionByName(alerts).select(
+        "topic",
+        source[0].cast("int").alias("source_partition"),
+        source[1].cast("bigint").alias("source_offset"),
+        "key",
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def order_table_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Keep a copy of the shop's orders table current from its change feed, deletes included.
+
+    Each batch leaves the last change of every row it touches, so late changes
+    never undo newer ones; the table is rebuilt from these. Unreadable events
+    go to ``quarantine``.
+    """
+    run = _run_dir(spark, "order_table", run_dir)
+    changes_dir, quarantine_dir = os.path.join(run, "changes"), os.path.join(run, "quarantine")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = change_events.classify_changes(batch).persist()
+        readable = events.filter(F.col("reject_reason").isNull())
+        sinks.write_increments(change_events.newest_changes(readable), batch_id, changes_dir)
+        bad = events.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "record_ts", "value", "reject_reason")
+        sinks.append_once(bad, batch_id, quarantine_dir, jobs.POSITION_KEY)
+        events.unpersist()
+
+    raw = read_log_stream(spark, tables.table_path(data_dir, "change_feed"))
+    jobs._run(raw, os.path.join(run, "_checkpoint"), write).awaitTermination()
+    return table_sinks.write_table(change_events.current_rows(spark.read.parquet(changes_dir)), os.path.join(run, "orders"))
+
+
 def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Continuously decode the Avro log into the V1 view; bad records are quarantined."""
     run = _run_dir(spark, "stream_view_v1", run_dir)

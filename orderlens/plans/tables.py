@@ -51,8 +51,8 @@ def latest_record_time(log: DataFrame) -> int | None:
     """Epoch microseconds of the newest record time of a log, or None when empty.
 
     The default anchor of point-in-time reports; a single scalar comes back
-    to the driver (the maximum of one column, read from Parquet statistics
-    where possible).
+    to the driver: the maximum of one column, the
+    only one that is read.
     """
     row = log.agg(F.unix_micros(F.max("timestamp")).alias("t")).collect()[0]
     return row["t"]

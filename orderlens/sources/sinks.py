@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import LOG_SCHEMA
+from orderlens.sources.logs import header_value
 
+#: Header that names what a published record was made from.
+SOURCE_HEADER = "source"
 _TASK_BITS = 33  # monotonically_increasing_id keeps the task index above bit 33
 
 
@@ -88,16 +91,12 @@ def _log_end(spark: SparkSession, log_dir: str) -> DataFrame | None:
     A log without that table (written elsewhere) is scanned once, and the
     result is recorded as the table's starting point.
     """
-    if holds_files(spark, _ends_folder(log_dir)):
-        ends = spark.read.parquet(_ends_folder(log_dir))
-        return ends.groupBy("partition").agg(F.max("_next").alias("_next"))
-    if not holds_files(spark, log_dir):
-        return None
-    existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    scanned = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect()
-    baseline = spark.createDataFrame(scanned, "partition int, _next bigint")
-    baseline.write.mode("append").parquet(_ends_folder(log_dir))
-    return baseline
+    if not holds_files(spark, _ends_folder(log_dir)):
+        if not holds_files(spark, log_dir):
+            return None
+        existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+        write_table(existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next")), _ends_folder(log_dir), "append")
+    return spark.read.parquet(_ends_folder(log_dir)).groupBy("partition").agg(F.max("_next").alias("_next"))
 
 
 def append_to_log(
@@ -113,9 +112,11 @@ def append_to_log(
 
     The partition is a hash of the key (records without a key spread by
     position); offsets continue each partition's numbering. The record time
-    is the append time.
+    is the append time. Records and their numbering are written to working
+    tables first, so that a lost executor cannot change them halfway.
     """
     spark = records.sparkSession
+    run = run_folder(spark, "log_append")
     k = F.col(key)
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(partitions))
     rows = records.select(
@@ -125,45 +126,44 @@ def append_to_log(
         F.when(k.isNull(), spread).otherwise(F.pmod(F.xxhash64(k), F.lit(partitions))).cast("int").alias("partition"),
         F.monotonically_increasing_id().alias("_mid"),
     ).withColumn("_task", F.shiftright(F.col("_mid"), _TASK_BITS))
-    rows = rows.persist()
+    rows = write_table(rows, os.path.join(run, "rows"))
     per_task = rows.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_task.select(
-        "partition", "_task", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
     end = _log_end(spark, log_dir)
-    if end is not None:
-        starts = starts.join(end, "partition", "left")
-    else:
-        starts = starts.withColumn("_next", F.lit(None).cast("bigint"))
-    # One row per (input task, log partition): small by construction, so it is
-    # fixed once here and both writes below use the same numbering.
-    fixed = starts.select("partition", "_task", "_n", "_before", F.coalesce("_next", F.lit(0)).alias("_next")).collect()
-    starts = spark.createDataFrame(fixed, "partition int, _task bigint, _n bigint, _before bigint, _next bigint")
+    starts = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    starts = starts.withColumn("_next", F.lit(0)) if end is None else starts.join(end, "partition", "left")
+    first = F.coalesce("_next", F.lit(0)) + F.col("_before")
+    starts = write_table(starts.select("partition", "_task", "_n", first.alias("_first")), os.path.join(run, "starts"))
     within = Window.partitionBy("partition", "_task").orderBy("_mid")
-    numbered = rows.withColumn("_rank", F.row_number().over(within) - 1).join(
-        F.broadcast(starts), ["partition", "_task"], "inner"
-    )
-    out = numbered.select(
+    numbered = rows.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["partition", "_task"])
+    # Record where each partition will end before writing the records: a failed
+    # append can then leave a gap in the offsets, never a repeated offset.
+    ends = starts.groupBy("partition").agg(F.max(F.col("_first") + F.col("_n")).cast("bigint").alias("_next"))
+    write_table(ends, _ends_folder(log_dir), "append")
+    numbered.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.col("_next") + F.col("_before") + F.col("_rank")).alias("offset"),
+        (F.col("_first") + F.col("_rank")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "headers",
-    )
-    # Record where each partition will end before writing the records: a failed
-    # append can then leave a gap in the offsets, never a repeated offset.
-    ends = {}
-    for r in fixed:
-        ends[r["partition"]] = max(ends.get(r["partition"], 0), r["_next"] + r["_before"] + r["_n"])
-    if ends:
-        spark.createDataFrame(sorted(ends.items()), "partition int, _next bigint").write.mode("append").parquet(
-            _ends_folder(log_dir)
-        )
-        out.write.mode("append").parquet(log_dir)
-    rows.unpersist()
+    ).write.mode("append").parquet(log_dir)
+
+
+def append_new_to_log(records: DataFrame, log_dir: str, topic: str, source: Column, headers: Column | None = None) -> None:
+    """Append the records whose ``source`` no record of the log came from yet.
+
+    ``source`` is text that names what a record was made from. It is kept as a
+    header, so that the log itself tells a rerun what it already holds.
+    """
+    spark = records.sparkSession
+    new = records.withColumn("_source", source)
+    if holds_files(spark, log_dir):
+        held = spark.read.schema(LOG_SCHEMA).parquet(log_dir).select(header_value(F.col("headers"), SOURCE_HEADER).alias("_source"))
+        new = new.join(held, "_source", "left_anti")
+    mark = F.array(F.struct(F.lit(SOURCE_HEADER).alias("key"), F.encode("_source", "UTF-8").alias("value")))
+    append_to_log(new, log_dir, topic, headers=mark if headers is None else F.concat(headers, mark))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
