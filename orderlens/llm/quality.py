@@ -4,24 +4,30 @@ One classifier sees what the text is like, the other only the page's metadata.
 Both start from the labelled documents. In each round, either one labels the
 unlabelled documents of which it is sure, and the other learns from these too.
 In the end both are calibrated on the labelled documents and combined.
+
+All unlabelled documents take part. Their features are written once; each
+Newton step is a pass over these that returns one matrix of sums per task.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import fresh_name, hash_sample, save
 
-#: Labelled and unlabelled documents that the classifiers are fitted on, at most.
+#: Documents whose labels the classifiers learn from, at most; all others count as unlabelled.
 LABELLED = 8_000
-UNLABELLED = 8_000
 ROUNDS = 3
+NEWTON_STEPS = 20
+RIDGE = 0.1
 #: Chance from which on a classifier is sure of a label.
 SURE = 0.97
 #: Documents whose chance to be good is below this are rejected.
@@ -44,14 +50,24 @@ def content_view(text: str | None) -> list[float]:
 
 
 def metadata_view(source: str | None, lang: str | None, n_chars: float | None) -> list[float]:
-    """Hashed source and language, and the size that the page states."""
-    out = [0.0] * (2 * _BUCKETS + 2)
-    out[zlib.crc32(f"{source}".encode()) % _BUCKETS] = 1.0
-    out[_BUCKETS + zlib.crc32(f"{lang}".encode()) % _BUCKETS] = 1.0
+    """Columns of the hashed source and language, the size that the page states, and whether it states one."""
+    columns = [zlib.crc32(f"{source}".encode()) % _BUCKETS, _BUCKETS + zlib.crc32(f"{lang}".encode()) % _BUCKETS]
     known = n_chars is not None and n_chars == n_chars and n_chars >= 0
-    out[-2] = float(np.log1p(n_chars)) / 10 if known else 0.0
-    out[-1] = float(known)
-    return out
+    return [*map(float, columns), float(np.log1p(n_chars)) / 10 if known else 0.0, float(known)]
+
+
+_CONTENT = len(content_view(""))
+_METADATA = 2 * _BUCKETS + 2
+
+
+def _views(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of rows that hold ``content_view`` and ``metadata_view``, with a column for each hashed value."""
+    features = features.reshape(-1, _CONTENT + 4)
+    stated = features[:, _CONTENT:]
+    metadata = np.zeros((len(features), _METADATA))
+    np.put_along_axis(metadata, stated[:, :2].astype(int), 1.0, axis=1)
+    metadata[:, -2:] = stated[:, 2:]
+    return features[:, :_CONTENT], metadata
 
 
 @dataclass
@@ -77,65 +93,113 @@ def _odds_of_views(model: QualityModel, content: np.ndarray, metadata: np.ndarra
     return np.stack([_odds(content, model.content), _odds(metadata, model.metadata)], axis=1)
 
 
-def _fit(features: np.ndarray, good: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
-    x = np.concatenate([features, np.ones((len(features), 1))], axis=1)
-    weights = np.zeros(x.shape[1])
-    for _ in range(20):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curve, x.T @ (good - p) - ridge * weights), -5, 5)
+def _sums(parts: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """Curvature, slope (last row) and loss (last corner) of logistic regressions at ``weights``.
+
+    ``parts`` has features and labels of each regression, ``weights`` their
+    weights in a row, each with its constant last. Sums of several sets of
+    rows add up to those of all rows.
+    """
+    out = np.zeros((len(weights) + 1, len(weights) + 1))
+    start = 0
+    for features, good in parts:
+        x = np.concatenate([features, np.ones((len(features), 1))], axis=1)
+        own = slice(start, start + x.shape[1])
+        odds = x @ weights[own]
+        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        out[own, own] = (x * (p * (1 - p))[:, None]).T @ x
+        out[-1, own] = (good - p) @ x
+        out[-1, -1] += np.sum(np.logaddexp(0, odds) - good * odds)
+        start = own.stop
+    return out
+
+
+def _fit(sums: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Weights of least loss by Newton steps from ``weights``; a step that makes the loss worse is halved."""
+    tried, least, step = weights, np.inf, np.zeros(len(weights))
+    for _ in range(NEWTON_STEPS):
+        at = sums(tried)
+        loss = at[-1, -1] + RIDGE / 2 * tried @ tried
+        if loss <= least * (1 + 1e-9):
+            weights, least = tried, loss
+            step = np.linalg.solve(at[:-1, :-1] + RIDGE * np.eye(len(tried)), at[-1, :-1] - RIDGE * tried)
+        else:
+            step = step / 2
+        tried = weights + step
+        if np.abs(step).max() < 1e-3:
+            return tried
     return weights
 
 
-def co_train(
-    content: np.ndarray, metadata: np.ndarray, good: np.ndarray, more_content: np.ndarray, more_metadata: np.ndarray
-) -> QualityModel:
-    """Fit both views on labelled rows (``good``: 0 or 1) and on each other's sure labels of the rest."""
-    model = QualityModel(_fit(content, good), _fit(metadata, good), np.array([1.0, 0.0, 0.0]))
-    for _ in range(ROUNDS if len(more_content) else 0):
-        by_content, by_metadata = _chance(more_content, model.content), _chance(more_metadata, model.metadata)
-        for_metadata, for_content = np.abs(by_content - 0.5) > SURE - 0.5, np.abs(by_metadata - 0.5) > SURE - 0.5
-        model.content = _fit(
-            np.concatenate([content, more_content[for_content]]), np.concatenate([good, by_metadata[for_content] > 0.5])
-        )
-        model.metadata = _fit(
-            np.concatenate([metadata, more_metadata[for_metadata]]), np.concatenate([good, by_content[for_metadata] > 0.5])
-        )
-    model.combined = _fit(_odds_of_views(model, content, metadata), good)
+def _exchanged(features: np.ndarray, teachers: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, the rows of whose label the other view is sure, and these labels."""
+    content, metadata = _views(features)
+    by_content = _chance(content, teachers[: _CONTENT + 1])
+    by_metadata = _chance(metadata, teachers[_CONTENT + 1 :])
+    for_content, for_metadata = np.abs(by_metadata - 0.5) > SURE - 0.5, np.abs(by_content - 0.5) > SURE - 0.5
+    return [
+        (content[for_content], by_metadata[for_content] > 0.5),
+        (metadata[for_metadata], by_content[for_metadata] > 0.5),
+    ]
+
+
+def _sums_of_unlabelled(unlabelled: DataFrame, teachers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``_sums`` over all rows of ``unlabelled``, with the labels that each view's teacher gives the other."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(weights) + 1, len(weights) + 1))
+        for batch in batches:
+            features = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            total += _sums(_exchanged(features, teachers), weights)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    total = np.zeros((len(weights) + 1, len(weights) + 1))
+    for row in unlabelled.select("features").mapInArrow(add_up, "sums binary").toLocalIterator():
+        total += np.frombuffer(row["sums"]).reshape(total.shape)
+    return total
+
+
+def co_train(features: np.ndarray, good: np.ndarray, unlabelled: DataFrame) -> QualityModel:
+    """Fit both views on labelled rows (``good``: 0 or 1) and on each other's sure labels of all ``unlabelled`` rows."""
+    content, metadata = _views(features)
+    labelled = [(content, good), (metadata, good)]
+    weights = _fit(lambda w: _sums(labelled, w), np.zeros(_CONTENT + _METADATA + 2))
+    for _ in range(ROUNDS):
+        teachers = weights
+        weights = _fit(lambda w, t=teachers: _sums(labelled, w) + _sums_of_unlabelled(unlabelled, t, w), teachers)
+    model = QualityModel(weights[: _CONTENT + 1], weights[_CONTENT + 1 :], np.zeros(3))
+    odds = _odds_of_views(model, content, metadata)
+    model.combined = _fit(lambda w: _sums([(odds, good)], w), model.combined)
     return model
 
 
-def _text_features(text: str) -> Column:
+def _features() -> Column:
+    """Both views of each row, as ``_views`` reads them."""
+
     @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([content_view(t) for t in texts])
+    def features(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
+        rows = zip(text, source, lang, n_chars, strict=True)
+        return pd.Series([content_view(t) + metadata_view(*m) for t, *m in rows], dtype=object)
 
-    return features(F.col(text))
+    return features("text", "source", "lang", F.col("n_chars").cast("double"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> QualityModel:
     """Learn from ``docs`` and the ``quality`` (0 or 1) that ``labels`` gives to some of them.
 
-    Fitted on up to ``LABELLED`` and ``UNLABELLED`` documents, chosen by a hash
-    of their id. Without labels of both kinds every document counts as good.
+    The labels of up to ``labelled`` documents are used, chosen by a hash of
+    their id; every other document takes part as an unlabelled one. Without
+    labels of both kinds every document counts as good.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    wanted = hash_sample(known, LABELLED).unionByName(
-        hash_sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), UNLABELLED).withColumn("good", F.lit(None))
-    )
-    columns = ["doc_id", "text", "source", "lang", "n_chars"]
-    chosen = docs.select(*columns).join(F.broadcast(save(wanted.distinct(), "sample_labels")), "doc_id").select("good", *columns[2:], _text_features("text").alias("content"))
-    rows = chosen.collect()
-    width = len(content_view(""))
-    content = np.array([r["content"] for r in rows], dtype=float).reshape(-1, width)
-    metadata = np.array([metadata_view(r["source"], r["lang"], r["n_chars"]) for r in rows], dtype=float)
-    metadata = metadata.reshape(-1, 2 * _BUCKETS + 2)
-    labelled = np.array([r["good"] is not None for r in rows], dtype=bool)
-    good = np.array([float(r["good"] or 0) for r in rows])[labelled]
+    sample = save(hash_sample(known, labelled), "sample_labels")
+    features = docs.select("doc_id", _features().alias("features"))
+    rows = save(features.join(F.broadcast(sample), "doc_id", "left").select("good", "features"), "quality_features")
+    taught = rows.where("good is not null").collect()
+    good = np.array([float(r["good"]) for r in taught])
     if len(np.unique(good)) < 2:
-        return QualityModel(np.zeros(width + 1), np.zeros(2 * _BUCKETS + 3), np.array([0.0, 0.0, 30.0]))
-    return co_train(content[labelled], metadata[labelled], good, content[~labelled], metadata[~labelled])
+        return QualityModel(np.zeros(_CONTENT + 1), np.zeros(_METADATA + 1), np.array([0.0, 0.0, 30.0]))
+    return co_train(np.array([r["features"] for r in taught]), good, rows.where("good is null"))
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:
@@ -144,9 +208,9 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
-        content = np.array([content_view(t) for t in text]).reshape(len(text), -1)
-        metadata = np.array([metadata_view(*m) for m in zip(source, lang, n_chars, strict=True)]).reshape(len(text), -1)
-        return pd.Series(shared.value.scores(content, metadata) if len(text) else [], dtype="float64")
+        rows = zip(text, source, lang, n_chars, strict=True)
+        features = np.array([content_view(t) + metadata_view(*m) for t, *m in rows], dtype=float)
+        return pd.Series(shared.value.scores(*_views(features)), dtype="float64")
 
     return score("text", "source", "lang", F.col("n_chars").cast("double"))
 

@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.quality import fit_quality, keep_good, quality_report
@@ -33,3 +34,22 @@ def test_odd_rows(spark, docs_of):
     assert [r["keep"] for r in quality_report(docs, model).collect()] == [True] * 3
     assert keep_good(docs, model).columns == docs.columns
     assert keep_good(docs.limit(0), fit_quality(docs.limit(0), labels.limit(0))).collect() == []
+
+
+def test_every_unlabelled_document_is_learned_from(spark):
+    """A source that only unlabelled documents name counts as poor, wherever the hash of their ids puts them."""
+    last = F.percent_rank().over(Window.orderBy(F.xxhash64("doc_id"))) > 0.9
+    poor = F.col("doc_id") % 2 == 0
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id")).withColumn("late", last & (F.col("doc_id") >= 400))
+    docs = docs.select(
+        "doc_id",
+        F.when(poor | F.col("late"), F.repeat(F.lit("BUY!! "), 30)).otherwise("one plain line about rivers and old stone bridges").alias("text"),
+        F.lit("en").alias("lang"),
+        F.when(F.col("late"), "outlet").when(poor, "mill").otherwise("press").alias("source"),
+        F.lit(100).cast("long").alias("n_chars"),
+    )
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    model = fit_quality(docs, labels)
+    plain = docs.where("doc_id = 1")
+    outlet, unknown = (quality_report(plain.withColumn("source", F.lit(s)), model).first()["score"] for s in ("outlet", "gazette"))
+    assert outlet < unknown - 0.01
