@@ -74,6 +74,17 @@ def test_checksums_and_context(spark, docs_of):
     assert found[2][0]["score"] > found[3][0]["score"]
 
 
+def test_account_numbers_end_where_their_country_says(spark, docs_of):
+    """Example numbers of no real account, each followed by upper-case words, digits or another number."""
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "NO93 8601 1117 947"]
+    texts = [f"{n} {after}" for n in numbers for after in ("BIC CAIXESBB", "12", "EUR", "ABCD 1234", numbers[0])]
+    found = {r["doc_id"]: r["findings"] for r in find_personal_data(docs_of(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        number = numbers[i // 5]
+        expected = [(0, len(number))] + ([(len(number) + 1, len(text))] if i % 5 == 4 else [])
+        assert [(f["start"], f["end"]) for f in found[i] if f["kind"] == "iban"] == expected, text
+
+
 def test_empty_table_and_extra_columns(spark, docs_of):
     assert personal_data_report(docs_of([]).limit(0)).collect() == []
     from pyspark.sql import functions as F
