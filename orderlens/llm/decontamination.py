@@ -10,6 +10,8 @@ length that its largest items need.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,18 @@ from orderlens.llm.frames import row_key, save
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+#: Thai, Lao, Myanmar, Khmer, kana, Bopomofo and Han: written without spaces between words.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u312F\u31A0-\u31BF\u31F0-\u31FF"
+    r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
+)
+_log = logging.getLogger(__name__)
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; in scripts without spaces, each letter."""
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _shingles(words: Column, width: int, make) -> Column:
@@ -51,6 +60,11 @@ def item_sketches(items: DataFrame, width: int = SHINGLE_WORDS, threshold: float
     ).dropDuplicates(["item_key"])
 
 
+def count_short_items(items: DataFrame, width: int = SHINGLE_WORDS) -> int:
+    """How many items have fewer than ``width`` words, so that no search finds them."""
+    return items.where(F.coalesce(F.size(_words(F.col("text"))), F.lit(0)) < width).count()
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -58,7 +72,7 @@ def find_leaks(
 
     Words are compared without case and punctuation. Items of fewer than
     ``width`` words (null and empty ones too) match nothing, as such short
-    phrases occur by chance. Rows that share a ``doc_id`` or ``item_id`` are
+    phrases occur by chance; a warning in the log tells their number. Rows that share a ``doc_id`` or ``item_id`` are
     searched each and reported once with their best containment. Other
     columns are ignored.
     """
@@ -66,6 +80,9 @@ def find_leaks(
 
 
 def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
+    short = count_short_items(items, width)
+    if short:
+        _log.warning("%d items have fewer than %d words and are not searched", short, width)
     sketches = save(item_sketches(items, width, threshold), "item_sketches")
     # Hashes above every sketch can't match, so documents don't send them on.
     ceiling = sketches.agg(F.max(F.array_max("sketch")).alias("top")).collect()[0]["top"]

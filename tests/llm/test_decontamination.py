@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from orderlens.llm.decontamination import drop_leaks, find_leaks
+from orderlens.llm.decontamination import count_short_items, drop_leaks, find_leaks
 
 
 def shingles(text):
@@ -55,3 +55,12 @@ def test_odd_rows(spark, docs_of):
     none = items.limit(0)
     assert find_leaks(docs, none).collect() == [] and drop_leaks(docs, none).count() == 7
     assert find_leaks(docs.limit(0), items).collect() == []
+
+
+def test_scripts_without_spaces(spark, docs_of, caplog):
+    texts = ["水的沸点在高山上为什么会降低", "なぜ空は青く見えるのですか", "ทำไมน้ำทะเลจึงเค็ม"]
+    items = spark.createDataFrame([*enumerate(texts), (8, "two words"), (9, None)], "item_id long, text string")
+    docs = docs_of([(i, f"前言{t}后记 and more") for i, t in enumerate(texts)] + [(7, "高山上的水很冷")])
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert count_short_items(items) == 2
+    assert "2 items have fewer than 5 words" in caplog.text
