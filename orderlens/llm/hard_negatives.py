@@ -32,6 +32,7 @@ SAMPLE_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 #: Pairs of vectors compared at a time.
 PAIRS = 1 << 21
+_REFINEMENTS = 5
 
 _LEAST, _MOST = -(2**63) + 1, 2**63 - 1
 _STORED = "row long, vec_id long, label long, vector array<long>, length double, angles array<double>"
@@ -69,7 +70,10 @@ def _rows(table: pa.RecordBatch | pa.Table, size: int, directions: int) -> Rows:
 
 
 def spread_directions(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` unit vectors of ``sample``, each as far as possible from those before it."""
+    """Up to ``count`` unit vectors in the middle of groups of ``sample``, as bounds are tight near a direction.
+
+    Starts from vectors that lie far from each other.
+    """
     lengths = np.sqrt((sample**2).sum(axis=1))
     units = sample[lengths > 0] / lengths[lengths > 0][:, None]
     chosen: list[np.ndarray] = []
@@ -80,7 +84,13 @@ def spread_directions(sample: np.ndarray, count: int) -> np.ndarray:
             break
         chosen.append(units[place])
         nearest = np.maximum(nearest, units @ units[place])
-    return np.array(chosen).reshape(len(chosen), sample.shape[1])
+    directions = np.array(chosen).reshape(len(chosen), sample.shape[1])
+    for _ in range(_REFINEMENTS if len(units) else 0):
+        group = (units @ directions.T).argmax(axis=1)
+        sums = np.stack([units[group == k].sum(axis=0) for k in range(len(directions))])
+        size = np.sqrt((sums**2).sum(axis=1))[:, None]
+        directions = np.where(size > 1e-9, sums / np.maximum(size, 1e-9), directions)
+    return directions
 
 
 def _with_angles(directions: np.ndarray, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

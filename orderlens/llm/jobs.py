@@ -14,10 +14,13 @@ from orderlens.llm import (
     quality,
     simhash,
     substring_dedup,
+    token_files,
     toxicity,
     vector_search,
 )
 from orderlens.llm.frames import held_out, load
+from orderlens.llm.tokenization import read_file, tokenizer_path
+from orderlens.sources.sinks import run_folder
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +78,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every document and a digest of its text without passages that an earlier one holds."""
     return substring_dedup.passage_report(load(spark, data_dir, "documents"))
+
+
+def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed token ids, with position, length and checksum of each as read back from the files."""
+    folder = run_folder(spark, "token_files")
+    definition = read_file(tokenizer_path("byte_bpe_50k.json")).decode()
+    token_files.write_token_files(load(spark, data_dir, "documents"), folder, definition, end_id=2)
+    return token_files.token_report(spark, folder)
