@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ from orderlens.llm.sequences import batches_of_words
 from orderlens.llm.tokenization import encoder
 from orderlens.sources.sinks import write_table
 
-#: Characters of text per block; a longer document has a block of its own.
-BLOCK_CHARACTERS = 1_000_000
+#: Bytes of text per block; a longer document has a block of its own.
+BLOCK_BYTES = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -60,8 +61,8 @@ def _blocks(definition: str, end_id: int, bits: int) -> Callable[[Iterable[pa.Re
         encode, shard, first = encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids, texts = batch.column("doc_id"), batch.column("text")
-            sizes = [len(t.as_buffer() or b"") if t.is_valid else 0 for t in texts]
-            for start, end in batches_of_words(sizes, BLOCK_CHARACTERS):
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+            for start, end in batches_of_words(sizes, BLOCK_BYTES):
                 found, lengths = encode([t or "" for t in texts[start:end].to_pylist()])
                 ids = np.insert(found, np.cumsum(lengths), end_id)
                 ends = np.cumsum(lengths + 1)

@@ -17,12 +17,14 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 _SPACE = "\t-\r \x85\xa0  -     　"
-#: Parts of a text that byte-level BPE encodes independently: a word with the blank before it, a line
-#: break between words, or a longer run of white space with the word after it.
-_WORD = re.compile(f" ?[^{_SPACE}]+|\n(?=[^{_SPACE}])|[{_SPACE}]+[^{_SPACE}]*")
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Parts of a text that byte-level BPE encodes independently: letters up to a sign that is none, what
+#: else stands between white space (both with the blank before them), a line break between words, or a
+#: longer run of white space with the word after it.
+_WORD = re.compile(f" ?[{_LETTER}]+(?![^\\x00-@\\[-`{{-\\x7f])| ?[^{_SPACE}]+|\n(?=[^{_SPACE}])|[{_SPACE}]+[^{_SPACE}]*")
 _CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 _CUT_LENGTH = 4_000_000
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_000_000
 
 
 def _word_by_word(definition: dict) -> bool:
@@ -75,8 +77,8 @@ class Encoder:
         if len(self.places) > _KNOWN_WORDS:
             self._forget()
         words = [[self._encode_words(part) for part in _pieces(text)] for text in texts]
-        if len(self.places) > len(self.lengths):
-            ids, lengths = self._encode(list(islice(self.places, len(self.lengths), None)))
+        if new := len(self.places) - len(self.lengths):
+            ids, lengths = self._encode([*islice(reversed(self.places), new)][::-1])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
         places = np.concatenate([np.empty(0, dtype=np.int64), *chain.from_iterable(words)])

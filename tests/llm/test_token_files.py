@@ -50,7 +50,7 @@ def test_other_tokenizers_take_whole_texts():
 
 
 def test_files_give_all_ids_back(spark, docs_of, definition, scratch, monkeypatch):
-    monkeypatch.setattr(token_files, "BLOCK_CHARACTERS", 50)
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 50)
     long_text = "one very long text " * 20_000
     rows = [(i * 7 % 101 - 5, f"text {i}\nof <|endoftext|> words " * (i % 4)) for i in range(101)]
     rows += [(2**53 + 1, long_text), (500, None), (501, ""), (7, "again"), (7, "again"), (None, "no id")]
