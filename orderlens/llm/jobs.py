@@ -14,6 +14,7 @@ from orderlens.llm import (
     quality,
     simhash,
     substring_dedup,
+    token_alignment,
     token_files,
     toxicity,
     vector_search,
@@ -86,3 +87,9 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     definition = read_file(tokenizer_path("byte_bpe_50k.json")).decode()
     token_files.write_token_files(load(spark, data_dir, "documents"), folder, definition, end_id=2)
     return token_files.token_report(spark, folder)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a sentencepiece model cut every document."""
+    definition, model = read_file(tokenizer_path("byte_bpe_50k.json")).decode(), read_file(tokenizer_path("piece_bpe_32k.model"))
+    return token_alignment.alignment_report(load(spark, data_dir, "documents"), definition, model)
