@@ -22,6 +22,8 @@ from orderlens.functions.times import parse_wire_time
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+# The next number outside of strings, after all that comes before it. Possessive, so that long texts need no stack.
+_NEXT_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -76,11 +78,25 @@ def parse_documents(df: DataFrame, value: str, names: list[str], eager: list[str
     return evaluate_once(nodes, **typed)
 
 
+def written_number(text: Column, name: str) -> Column:
+    """The digits of a top-level number of a JSON object as they stand in its text.
+
+    The parser turns numbers with an exponent, or with very many digits, into
+    binary ones, which round. Here all numbers are put in quotes before parsing.
+    """
+    quoted = F.regexp_replace(text.cast("string"), _NEXT_NUMBER, '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+
+
 class JsonField:
-    """Presence, type and typed value of one top-level field (see ``parse_documents``)."""
+    """Presence, type and typed value of one top-level field (see ``parse_documents``).
+
+    ``payload`` is the column that was parsed.
+    """
 
-    def __init__(self, name: str, eager: bool = True):
+    def __init__(self, name: str, eager: bool = True, payload: str = "value"):
         self.name = name
+        self.payload = payload
         self.kind = F.col(f"_kind_{name}")
         node = F.col(f"_node_{name}")
         self.raw = F.col(f"_text_{name}") if eager else F.try_variant_get(node, "$", "string")
@@ -113,8 +129,12 @@ class JsonField:
         return F.when(self.is_integer, self.raw.try_cast("int"))
 
     def number_text(self) -> Column:
-        """Number text of a JSON number or of a string holding a plain number."""
-        return F.when(self.is_number, self.raw).when(self.is_string & self.raw.rlike(NUMBER_TEXT), self.raw)
+        """Number text of a JSON number, digit by digit, or of a string holding a plain number."""
+        return (
+            F.when(self.kind.isin(*_FLOAT_TYPES), written_number(F.col(self.payload), self.name))
+            .when(self.is_number, self.raw)
+            .when(self.is_string & self.raw.rlike(NUMBER_TEXT), self.raw)
+        )
 
     def decimal(self, precision: int, scale: int) -> Column:
         return exact_decimal(self.number_text(), precision, scale)

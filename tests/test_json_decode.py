@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from orderlens.schemas import LOG_SCHEMA
-from orderlens.sources import json_orders, logs
+from orderlens.sources import json_orders, logs, typed_json
 
 NOW = dt.datetime(2025, 3, 7, 12, 0, 0)
 BASE = '{"orderId":"o1","customerId":"c1","quantity":1,"price":10}'
@@ -138,3 +138,34 @@ def test_text_behind_the_object_and_inexact_numbers_are_rejected(spark):
     texts = spark.createDataFrame([("1e-2147483648",), ("1\n",), ("2e1",)], "t string")
     found = texts.select(F.col("t").rlike(NUMBER_TEXT), exact_decimal(F.col("t"), 10, 2)).collect()
     assert [r[0] for r in found] == [True, False, True] and found[0][1] is None and found[2][1] == 20
+
+
+def test_numbers_keep_their_digits(spark):
+    """Prices in exponent form or with many digits, beside fields made up to mislead a text search."""
+    before = r'"orderId":"o1","note":"\"price\":5e0 \\","customerId":"c1","nested":{"price":7e0,"list":[-1.5e-3,true]},"quantity":1,'
+    cases = {
+        "1.23456789012345678e17": Decimal("123456789012345678"),
+        "1234567890123456.1234567e0": None,
+        "1234567890123456.123456e0": Decimal("1234567890123456.123456"),
+        "-1.5E+2": Decimal(-150),
+        "1e-6": Decimal("0.000001"),
+        "1e-7": None,
+        "0.1000000000000000000000000000000000000001": None,
+        "0.1000000000000000000000000000000000000000": Decimal("0.1"),
+        "999999999999999999999999999999999999999999": None,
+    }
+    payloads = ["{" + before + f'"price" : {number} ,"extra":"{"x" * 9000}"' + "}" for number in cases]
+    rows = _decode(spark, payloads)
+    assert [rows[i]["price"] if rows[i]["reject_reason"] is None else None for i in range(len(cases))] == list(cases.values())
+    log = _log(spark, payloads).withColumn(
+        "headers", F.array(F.struct(F.lit("__TypeId__").alias("key"), F.lit("OrderEvent").cast("binary").alias("value")))
+    )
+    typed = {r["offset"]: r["price"] for r in typed_json.typed_json_decode(log, NOW).collect()}
+    assert typed == {i: price for i, price in enumerate(cases.values()) if price is not None}
+
+
+def test_long_payloads_with_many_strings(spark):
+    """A made-up payload with very many short strings and escapes before the price."""
+    many = ",".join(f'"f{i}":"\\n{i}"' for i in range(20_000))
+    payload = "{" + many + r',"t":"' + r"\"" * 50_000 + '","orderId":"o","customerId":"c","quantity":1,"price":1.1e1}'
+    assert _decode(spark, [payload])[0]["price"] == Decimal(11)
