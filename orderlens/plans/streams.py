@@ -1,10 +1,11 @@
-"""Streaming jobs over a folder of input tables, run to the end of the log.
+"""Streaming jobs over a folder of input tables.
 
-Each function starts its streaming queries with ``availableNow`` (consume
-what is there, then stop), writes under a fresh run folder in
-``spark.checkpoint.dir`` unless a ``run_dir`` is given, and returns the
-resulting table. Passing the same ``run_dir`` again resumes from the
+Each function starts its streaming queries, waits for them, writes under a
+fresh run folder in ``spark.checkpoint.dir`` unless a ``run_dir`` is given, and
+returns the resulting table. Passing the same ``run_dir`` again resumes from the
 checkpoints: records already consumed are neither lost nor counted twice.
+``pace`` bounds what each batch reads; the queries stop at the end of the log.
+For queries that keep running see ``streaming.jobs`` and ``streaming.service``.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from orderlens.operators import rules
 from orderlens.plans import batch as batch_jobs
 from orderlens.plans import tables
 from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, FRAUD_ALERT_TOPIC, HIGH_VALUE_TOPIC, ORDER_EVENT_COLUMNS
-from orderlens.sources import avro_orders, change_events, json_orders, sinks as table_sinks
+from orderlens.sources import avro_orders, change_events, sinks as table_sinks
 from orderlens.sources.logs import header_value, log_scan, read_log, read_log_stream
-from orderlens.streaming import jobs, sinks
+from orderlens.streaming import jobs, publish, sinks
+from orderlens.streaming.feeds import Feed, Pace
 
 _OUTBOX_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price", "channel"]
 _V1_COLUMNS = ["partition", "offset", "order_id", "customer_id", "quantity", "price", "order_ts", "status", "version"]
@@ -38,55 +40,54 @@ def _avro_log(data_dir: str) -> str:
     return tables.table_path(data_dir, "avro_order_log")
 
 
-def _append_once_job(spark, data_dir, run_dir, job, build, columns, now=None):
-    run = _run_dir(spark, job, run_dir)
-    raw = read_log_stream(spark, _order_log(data_dir))
-    decode = jobs.decoded_orders(now)
-    q = jobs.start_append_once(
-        raw, os.path.join(run, "table"), os.path.join(run, "_checkpoint"), transform=lambda b: build(decode(b))
-    )
+def _landed_orders(spark: SparkSession, data_dir: str, run: str, pace: Pace, now=None) -> Feed:
+    """Land what is new in the order log, then follow the landed table."""
+    q, orders_dir, _ = jobs.ingest_json(spark, _order_log(data_dir), run, pace, now)
     q.awaitTermination()
-    return sinks.read_table(spark, os.path.join(run, "table"), columns)
+    return jobs.landed_order_stream(spark, orders_dir, pace)
 
 
-def stream_high_value_orders(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
-    """Continuously append high-value orders to the high-value log, each once."""
-    return _append_once_job(
-        spark, data_dir, run_dir, "stream_high_value", lambda o: rules.high_value_orders(o).drop("topic"), ORDER_EVENT_COLUMNS, now
-    )
+def _rule_job(spark: SparkSession, data_dir: str, run: str, pace: Pace, now, rule, columns: list[str]) -> DataFrame:
+    table = os.path.join(run, "table")
+    orders = _landed_orders(spark, data_dir, run, pace, now)
+    jobs.start_copy(orders.map(rule), table, os.path.join(run, "_checkpoint"), pace).awaitTermination()
+    return sinks.read_table(spark, table, columns)
+
 
+def stream_high_value_orders(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None, pace: Pace = Pace()
+) -> DataFrame:
+    """Continuously append high-value orders to the high-value table, each once."""
+    run = _run_dir(spark, "stream_high_value", run_dir)
+    return _rule_job(spark, data_dir, run, pace, now, lambda o: rules.high_value_orders(o).drop("topic"), ORDER_EVENT_COLUMNS)
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
+
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None, pace: Pace = Pace()) -> DataFrame:
     """Continuously classify fraud candidates into alerts stamped with batch time."""
-    return _append_once_job(spark, data_dir, run_dir, "stream_fraud_alerts", rules.fraud_alerts, ALERT_COLUMNS, now)
+    run = _run_dir(spark, "stream_fraud_alerts", run_dir)
+    return _rule_job(spark, data_dir, run, pace, now, lambda o: rules.fraud_alerts(o, now), ALERT_COLUMNS)
 
 
-def stream_high_value_notifications(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
+def stream_high_value_notifications(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None, pace: Pace = Pace()
+) -> DataFrame:
     """Continuously append high-value orders to the notification outbox."""
-    return _append_once_job(
-        spark, data_dir, run_dir, "stream_outbox", rules.high_value_notifications, _OUTBOX_COLUMNS, now
-    )
+    run = _run_dir(spark, "stream_outbox", run_dir)
+    return _rule_job(spark, data_dir, run, pace, now, rules.high_value_notifications, _OUTBOX_COLUMNS)
 
 
-def stream_feed_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
-    """Publish high-value orders and fraud alerts to their own logs as keyed JSON, each once across restarts."""
-    run = _run_dir(spark, "stream_feeds", run_dir)
-    feeds = {HIGH_VALUE_TOPIC: os.path.join(run, "high_value_log"), FRAUD_ALERT_TOPIC: os.path.join(run, "fraud_alert_log")}
+def stream_feed_publish(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None, pace: Pace = Pace(), storage: str = "parquet"
+) -> DataFrame:
+    """Publish high-value orders and fraud alerts to their own logs as keyed JSON, each once across restarts.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        price, quantity = F.col("price"), F.col("quantity")
-        wanted = rules.is_high_value(price) | rules.is_fraud_candidate(price, quantity)
-        orders = json_orders.json_orders(batch, now).filter(wanted).persist()
-        published = {
-            HIGH_VALUE_TOPIC: batch_jobs.high_value_records(orders),
-            FRAUD_ALERT_TOPIC: batch_jobs.fraud_alert_records(rules.fraud_alerts(orders, now)),
-        }
-        for topic, records in published.items():
-            table_sinks.append_new_to_log(records, feeds[topic], topic, batch_jobs.source_position())
-        orders.unpersist()
-
-    jobs._run(read_log_stream(spark, _order_log(data_dir)), os.path.join(run, "_checkpoint"), write).awaitTermination()
-    high_value, alerts = (log_scan(read_log(spark, path)) for path in feeds.values())
+    ``storage`` is the format of the two logs.
+    """
+    run = _run_dir(spark, "stream_feeds", run_dir)
+    logs = {HIGH_VALUE_TOPIC: os.path.join(run, "high_value_log"), FRAUD_ALERT_TOPIC: os.path.join(run, "fraud_alert_log")}
+    orders = _landed_orders(spark, data_dir, run, pace, now)
+    publish.start_order_feeds(orders, logs, os.path.join(run, "_checkpoint"), pace, now, storage).awaitTermination()
+    high_value, alerts = (log_scan(read_log(spark, path, storage)) for path in logs.values())
     source = F.split(header_value(F.col("headers"), table_sinks.SOURCE_HEADER), ":")
     return high_value.unionByName(alerts).select(
         "topic",
@@ -97,7 +98,7 @@ def stream_feed_publish(spark: SparkSession, data_dir: str, run_dir: str | None
     )
 
 
-def order_table_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def order_table_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep a copy of the shop's orders table current from its change feed, deletes included.
 
     Each batch leaves the last change of every row it touches, so late changes
@@ -110,86 +111,69 @@ def order_table_sync(spark: SparkSession, data_dir: str, run_dir: str | None = N
     def write(batch: DataFrame, batch_id: int) -> None:
         events = change_events.classify_changes(batch).persist()
         readable = events.filter(F.col("reject_reason").isNull())
-        sinks.write_increments(change_events.newest_changes(readable), batch_id, changes_dir)
+        sinks.write_once(change_events.newest_changes(readable), batch_id, changes_dir)
         bad = events.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "record_ts", "value", "reject_reason")
-        sinks.append_once(bad, batch_id, quarantine_dir, jobs.POSITION_KEY)
+        sinks.append_once(bad, batch_id, quarantine_dir)
         events.unpersist()
 
-    raw = read_log_stream(spark, tables.table_path(data_dir, "change_feed"))
-    jobs._run(raw, os.path.join(run, "_checkpoint"), write).awaitTermination()
+    raw = read_log_stream(spark, tables.table_path(data_dir, "change_feed"), pace.limits())
+    jobs.start(raw, os.path.join(run, "_checkpoint"), write, pace).awaitTermination()
     return table_sinks.write_table(change_events.current_rows(spark.read.parquet(changes_dir)), os.path.join(run, "orders"))
 
 
-def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Continuously decode the Avro log into the V1 view; bad records are quarantined."""
-    run = _run_dir(spark, "stream_view_v1", run_dir)
-    registry = tables.schema_registry(spark, data_dir)
-    raw = read_log_stream(spark, _avro_log(data_dir))
-    view_dir, quarantine_dir = os.path.join(run, "view"), os.path.join(run, "quarantine")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cached = avro_orders.classify_avro_orders(batch, registry).persist()
-        good = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
-        sinks.append_once(avro_orders.entity_view_v1(good), batch_id, view_dir, jobs.POSITION_KEY)
-        bad = cached.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "value", "reject_reason")
-        sinks.append_once(bad, batch_id, quarantine_dir, jobs.POSITION_KEY)
-        cached.unpersist()
-
-    q = jobs._run(raw, os.path.join(run, "_checkpoint"), write)
-    q.awaitTermination()
-    return sinks.read_table(spark, view_dir, _V1_COLUMNS)
-
-
-def _landed_orders(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Land what is new in the order log, then stream from the landed table."""
-    q, orders_dir, _ = jobs.ingest_json(spark, _order_log(data_dir), run)
+def _landed_entities(spark: SparkSession, data_dir: str, run: str, pace: Pace) -> Feed:
+    q, entities_dir, _ = jobs.ingest_avro(spark, _avro_log(data_dir), tables.schema_registry(spark, data_dir), run, pace)
     q.awaitTermination()
-    return jobs.landed_order_stream(spark, orders_dir)
+    return jobs.landed_entity_stream(spark, entities_dir, pace)
 
 
-def _landed_avro_orders(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    q, entities_dir, _ = jobs.ingest_avro(spark, _avro_log(data_dir), tables.schema_registry(spark, data_dir), run)
-    q.awaitTermination()
-    return avro_orders.avro_path_orders(jobs.landed_entity_stream(spark, entities_dir))
+def stream_entity_view_v1(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Continuously decode the Avro log into the V1 view; bad records are quarantined."""
+    run = _run_dir(spark, "stream_view_v1", run_dir)
+    view = _landed_entities(spark, data_dir, run, pace).map(avro_orders.entity_view_v1)
+    jobs.start_copy(view, os.path.join(run, "view"), os.path.join(run, "_checkpoint"), pace).awaitTermination()
+    return sinks.read_table(spark, os.path.join(run, "view"), _V1_COLUMNS)
 
 
-def _counts_job(spark: SparkSession, run: str, orders: DataFrame) -> DataFrame:
+def _counts_job(spark: SparkSession, run: str, orders: Feed, pace: Pace) -> DataFrame:
     table = os.path.join(run, "counts_10s")
-    jobs.start_counts(orders, table, os.path.join(run, "_checkpoints", "counts_10s")).awaitTermination()
+    jobs.start_counts(orders, table, os.path.join(run, "_checkpoints", "counts_10s"), pace).awaitTermination()
     return jobs.read_counts(spark, table)
 
 
-def _sales_job(spark: SparkSession, run: str, orders: DataFrame) -> DataFrame:
+def _sales_job(spark: SparkSession, run: str, orders: Feed, pace: Pace) -> DataFrame:
     table = os.path.join(run, "sales_1h")
-    jobs.start_sales(orders, table, os.path.join(run, "_checkpoints", "sales_1h")).awaitTermination()
+    jobs.start_sales(orders, table, os.path.join(run, "_checkpoints", "sales_1h"), pace).awaitTermination()
     return jobs.read_sales(spark, table)
 
 
-def stream_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """10-second counts per record key, kept current as records arrive."""
     run = _run_dir(spark, "stream_counts_10s", run_dir)
-    return _counts_job(spark, run, _landed_orders(spark, data_dir, run))
+    return _counts_job(spark, run, _landed_orders(spark, data_dir, run, pace), pace)
 
 
-def stream_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Hourly sales per customer, kept current as records arrive."""
     run = _run_dir(spark, "stream_sales_1h", run_dir)
-    return _sales_job(spark, run, _landed_orders(spark, data_dir, run))
+    return _sales_job(spark, run, _landed_orders(spark, data_dir, run, pace), pace)
 
 
-def stream_avro_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_avro_order_count_10s(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """10-second Avro-path counts per order id, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_counts_10s", run_dir)
-    return _counts_job(spark, run, _landed_avro_orders(spark, data_dir, run))
+    return _counts_job(spark, run, _landed_entities(spark, data_dir, run, pace).map(avro_orders.avro_path_orders), pace)
 
 
-def stream_avro_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_avro_customer_sales_1h(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Hourly Avro-path sales per customer, kept current as records arrive."""
     run = _run_dir(spark, "stream_avro_sales_1h", run_dir)
-    return _sales_job(spark, run, _landed_avro_orders(spark, data_dir, run))
+    return _sales_job(spark, run, _landed_entities(spark, data_dir, run, pace).map(avro_orders.avro_path_orders), pace)
 
 
-def stream_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None, runs: int = 2) -> DataFrame:
+def stream_resume(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, runs: int = 2, pace: Pace = Pace()
+) -> DataFrame:
     """Refresh the 10-second window table in successive runs from one checkpoint.
 
     Each run consumes what has arrived since the last committed batch; the
@@ -197,32 +181,36 @@ def stream_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None
     """
     run = _run_dir(spark, "stream_resume", run_dir)
     for _ in range(max(1, runs)):
-        result = stream_order_count_10s(spark, data_dir, run)
+        result = stream_order_count_10s(spark, data_dir, run, pace)
     return result
 
 
-def json_order_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None) -> DataFrame:
+def json_order_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None, now=None, pace: Pace = Pace()) -> DataFrame:
     """Land the order log as a validated order table plus a quarantine; returns the order table."""
     run = _run_dir(spark, "json_ingest", run_dir)
-    q, orders_dir, _ = jobs.ingest_json(spark, _order_log(data_dir), run, now=now)
+    q, orders_dir, _ = jobs.ingest_json(spark, _order_log(data_dir), run, pace, now)
     q.awaitTermination()
     return sinks.read_table(spark, orders_dir, ORDER_EVENT_COLUMNS)
 
 
-def avro_order_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def avro_order_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Land the Avro log as typed entities plus a quarantine; returns the entity table."""
     run = _run_dir(spark, "avro_ingest", run_dir)
     registry = tables.schema_registry(spark, data_dir)
-    q, entities_dir, _ = jobs.ingest_avro(spark, _avro_log(data_dir), registry, run)
+    q, entities_dir, _ = jobs.ingest_avro(spark, _avro_log(data_dir), registry, run, pace)
     q.awaitTermination()
     return sinks.read_table(spark, entities_dir, ENTITY_COLUMNS)
 
 
-def _summary(spark: SparkSession, outputs: dict[str, str], keyed: dict[str, list[str]]) -> DataFrame:
+_WINDOW_TABLES = {"counts_10s": jobs.COUNTS, "sales_1h": jobs.SALES}
+
+
+def _summary(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
+    """Rows per output table."""
     parts = []
     for name, path in outputs.items():
-        df = spark.read.parquet(path)
-        rows = df.select(*keyed[name]).distinct() if name in keyed else df
+        kind = _WINDOW_TABLES.get(name)
+        rows = sinks.read_windows(spark, path, kind) if kind else spark.read.parquet(path)
         parts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -230,36 +218,32 @@ def _summary(spark: SparkSession, outputs: dict[str, str], keyed: dict[str, list
     return out
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_fan_out(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Run the whole JSON topology (landing, then five outputs); rows per output table."""
     run = _run_dir(spark, "stream_fan_out", run_dir)
-    queries, outs = jobs.json_topology(spark, _order_log(data_dir), run)
+    queries, outs = jobs.json_topology(spark, _order_log(data_dir), run, pace)
     jobs.await_all(queries)
-    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY, "orders": jobs.POSITION_KEY})
+    return _summary(spark, outs)
 
 
-def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def avro_stream_topology(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Run the whole Avro topology: decode, re-key, convert, count, sum, V1 view."""
     run = _run_dir(spark, "avro_topology", run_dir)
     registry = tables.schema_registry(spark, data_dir)
-    queries, outs = jobs.avro_topology(spark, _avro_log(data_dir), registry, run)
+    queries, outs = jobs.avro_topology(spark, _avro_log(data_dir), registry, run, pace)
     jobs.await_all(queries)
-    return _summary(spark, outs, {"counts_10s": jobs.COUNT_KEY, "sales_1h": jobs.SALES_KEY, "entities": jobs.POSITION_KEY})
+    return _summary(spark, outs)
 
 
-def live_window_table(spark: SparkSession, data_dir: str, run_dir: str | None = None, name: str = "counts_10s") -> DataFrame:
+def live_window_table(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, name: str = "counts_10s", pace: Pace = Pace()
+) -> DataFrame:
     """Serve the current windows of a named live table of the JSON topology.
 
-    The order log is landed and the named table brought up to date first; the
-    table is then compacted into a snapshot. Windows are served while they are
-    within a day of the table's stream time.
+    The order log is landed and the named table brought up to date first. Windows
+    are served while they are within a day of stream time.
     """
     run = _run_dir(spark, "live_tables", run_dir)
-    orders = _landed_orders(spark, data_dir, run)
-    if name == "sales_1h":
-        _sales_job(spark, run, orders)
-        jobs.compact_window_table(spark, os.path.join(run, name), jobs.SALES_KEY, jobs.SALES_SUMS)
-        return jobs.live_windows(jobs.read_sales(spark, os.path.join(run, name)))
-    _counts_job(spark, run, orders)
-    jobs.compact_window_table(spark, os.path.join(run, "counts_10s"), jobs.COUNT_KEY, jobs.COUNT_SUMS)
-    return jobs.live_windows(jobs.read_counts(spark, os.path.join(run, "counts_10s")))
+    orders = _landed_orders(spark, data_dir, run, pace)
+    (_sales_job if name == "sales_1h" else _counts_job)(spark, run, orders, pace)
+    return sinks.read_live_windows(spark, os.path.join(run, name), _WINDOW_TABLES[name])

@@ -4,6 +4,9 @@ A log table holds one row per delivered record. The same position
 ``(topic, partition, offset)`` can land more than once as an exact copy;
 every job counts a position once. A redelivery at another offset is a
 separate record.
+
+Logs are read and written in any storage format of Spark that holds nested
+binary values. An appended log has one folder ``append=<n>`` per append.
 """
 
 from __future__ import annotations
@@ -14,25 +17,35 @@ from pyspark.sql import functions as F
 from orderlens.schemas import LOG_SCHEMA
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def storage_options(options: dict[str, str] | None) -> dict[str, str]:
+    """Reader and writer options of a log: text formats keep record times to the microsecond."""
+    return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **(options or {})}
+
+
+def read_log(spark: SparkSession, path: str, storage: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Read a log table with its fixed record schema (never inferred)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    reader = spark.read.format(storage).options(**storage_options(options)).option("recursiveFileLookup", "true")
+    return reader.schema(LOG_SCHEMA).load(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession,
+    path: str,
+    limits: dict[str, str] | None = None,
+    storage: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Read a log table as a stream of new files, from the earliest file on.
 
     A path naming a single file is read through its folder with a file-name
-    filter, since file streams watch folders. ``max_files_per_trigger``
-    bounds what one micro-batch reads.
+    filter, since file streams watch folders. ``limits`` are options of the file
+    stream that bound what one micro-batch reads, such as ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.format("parquet").schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.format(storage).schema(LOG_SCHEMA).options(**storage_options(options), **(limits or {}))
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(path)
+    return reader.option("recursiveFileLookup", "true").load(path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import LOG_SCHEMA
-from orderlens.sources.logs import header_value
+from orderlens.sources import commits
+from orderlens.sources.logs import header_value, read_log, storage_options
 
 #: Header that names what a published record was made from.
 SOURCE_HEADER = "source"
@@ -80,23 +81,16 @@ def headers_column(type_id: Column | None) -> Column:
     return F.array(F.struct(F.lit("__TypeId__").alias("key"), F.encode(type_id, "UTF-8").alias("value")))
 
 
-def _ends_folder(log_dir: str) -> str:
-    # Leading underscore: log readers skip this folder.
-    return log_dir.rstrip("/") + "/_partition_ends"
-
-
-def _log_end(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Next offset per partition: from the side table of partition ends.
-
-    A log without that table (written elsewhere) is scanned once, and the
-    result is recorded as the table's starting point.
-    """
-    if not holds_files(spark, _ends_folder(log_dir)):
-        if not holds_files(spark, log_dir):
-            return None
-        existing = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-        write_table(existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next")), _ends_folder(log_dir), "append")
-    return spark.read.parquet(_ends_folder(log_dir)).groupBy("partition").agg(F.max("_next").alias("_next"))
+def _log_end(
+    spark: SparkSession, log_dir: str, newest: dict | None, storage: str, options: dict[str, str] | None
+) -> dict[str, int]:
+    """Next offset per partition: from the last append, or from the records of a log that was written elsewhere."""
+    if newest is not None:
+        return newest["ends"]
+    if not holds_files(spark, log_dir):
+        return {}
+    ends = read_log(spark, log_dir, storage, options).groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+    return {str(r["partition"]): r["next"] for r in ends.collect()}
 
 
 def append_to_log(
@@ -107,15 +101,26 @@ def append_to_log(
     key: str = "key",
     value: str = "value",
     headers: Column | None = None,
+    batch: tuple[str, int] | None = None,
+    storage: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Append ``records`` (text key, binary or text value) to a Parquet log table.
+    """Append ``records`` (text key, binary or text value) to a log table.
 
     The partition is a hash of the key (records without a key spread by
     position); offsets continue each partition's numbering. The record time
     is the append time. Records and their numbering are written to working
     tables first, so that a lost executor cannot change them halfway.
+
+    ``batch`` names a stream and the number of its batch. The log's commit list
+    says how far each stream has come, so a batch is appended once without
+    reading what the log holds. One job at a time may append to a log.
     """
     spark = records.sparkSession
+    newest = commits.newest(spark, log_dir)
+    done = newest["done"] if newest else {}
+    if batch is not None and batch[1] <= done.get(batch[0], -1):
+        return
     run = run_folder(spark, "log_append")
     k = F.col(key)
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(partitions))
@@ -129,18 +134,14 @@ def append_to_log(
     rows = write_table(rows, os.path.join(run, "rows"))
     per_task = rows.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    end = _log_end(spark, log_dir)
-    starts = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    starts = starts.withColumn("_next", F.lit(0)) if end is None else starts.join(end, "partition", "left")
+    ends = _log_end(spark, log_dir, newest, storage, options)
+    next_offsets = spark.createDataFrame([(int(p), n) for p, n in ends.items()], "partition int, _next long")
+    starts = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(next_offsets, "partition", "left")
     first = F.coalesce("_next", F.lit(0)) + F.col("_before")
     starts = write_table(starts.select("partition", "_task", "_n", first.alias("_first")), os.path.join(run, "starts"))
     within = Window.partitionBy("partition", "_task").orderBy("_mid")
     numbered = rows.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["partition", "_task"])
-    # Record where each partition will end before writing the records: a failed
-    # append can then leave a gap in the offsets, never a repeated offset.
-    ends = starts.groupBy("partition").agg(F.max(F.col("_first") + F.col("_n")).cast("bigint").alias("_next"))
-    write_table(ends, _ends_folder(log_dir), "append")
-    numbered.select(
+    appended = numbered.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
@@ -148,7 +149,13 @@ def append_to_log(
         (F.col("_first") + F.col("_rank")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "headers",
-    ).write.mode("append").parquet(log_dir)
+    )
+    number = newest["part"] + 1 if newest else 0
+    writer = appended.write.format(storage).options(**storage_options(options)).mode("overwrite")
+    writer.save(f"{log_dir.rstrip('/')}/append={number}")
+    reached = starts.groupBy("partition").agg(F.max(F.col("_first") + F.col("_n")).cast("bigint").alias("next")).collect()
+    ends = ends | {str(r["partition"]): r["next"] for r in reached}
+    commits.commit(spark, log_dir, number, ends=ends, done=done | ({batch[0]: batch[1]} if batch else {}))
 
 
 def append_new_to_log(records: DataFrame, log_dir: str, topic: str, source: Column, headers: Column | None = None) -> None:
@@ -160,7 +167,7 @@ def append_new_to_log(records: DataFrame, log_dir: str, topic: str, source: Colu
     spark = records.sparkSession
     new = records.withColumn("_source", source)
     if holds_files(spark, log_dir):
-        held = spark.read.schema(LOG_SCHEMA).parquet(log_dir).select(header_value(F.col("headers"), SOURCE_HEADER).alias("_source"))
+        held = read_log(spark, log_dir).select(header_value(F.col("headers"), SOURCE_HEADER).alias("_source"))
         new = new.join(held, "_source", "left_anti")
     mark = F.array(F.struct(F.lit(SOURCE_HEADER).alias("key"), F.encode("_source", "UTF-8").alias("value")))
     append_to_log(new, log_dir, topic, headers=mark if headers is None else F.concat(headers, mark))

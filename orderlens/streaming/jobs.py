@@ -1,257 +1,186 @@
 """Streaming jobs: the JSON and Avro order topologies as restartable queries.
 
-Each output is its own streaming query with its own checkpoint over a shared
-DataFrame definition of the decoded order stream, so every consumer sees the
-whole log and can be stopped and resumed independently. Sinks write one
-folder per micro-batch (see ``streaming.sinks``), so at-least-once replays
-after a failure never count or append a record twice.
-
-Windowed aggregates stream from a landed table, where each log position is
-present once. Every micro-batch applies the late-record rule from the stream
-time that each log partition had reached, drops its late records, and writes
-what the others add to their windows. No state is kept between batches but one
-stream time per log partition, and a partition that runs ahead never makes the
-records of another one late.
+A log is landed once, as a table of valid orders and a quarantine. Every output
+is a query of its own that follows the commit list of the landed table (see
+``sources.commits``), so that each can stop and resume alone, and a landing
+batch that is written again after a failure changes none of them.
+
+Every micro-batch of a windowed output applies the late-record rule from the
+stream time that each log partition had reached, drops its late records, and
+writes what the others add to their windows. No state is kept between batches
+but one stream time per log partition, and a partition that runs ahead never
+makes the records of another one late.
+
+Each job takes a ``Pace``: how often it starts a batch and how much it reads.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators import rules, windows
 from orderlens.schemas import ENTITY_COLUMNS, LANDED_ENTITY_SCHEMA, LANDED_ORDER_SCHEMA, ORDER_EVENT_COLUMNS, SALES_TOTAL
 from orderlens.sources import avro_orders, json_orders
-from orderlens.sources import sinks as table_sinks
 from orderlens.sources.logs import read_log_stream
 from orderlens.streaming import sinks
+from orderlens.streaming.feeds import Feed, Pace, follow
 
-COUNT_KEY = ["key", "window_start"]
-SALES_KEY = ["customer_id", "window_start"]
-POSITION_KEY = ["partition", "offset"]
-
-
-COUNT_SUMS = {"order_count": "bigint"}
-SALES_SUMS = {"total_sales": SALES_TOTAL, "order_count": "bigint"}
-
-
-# Stream definitions -------------------------------------------------------------
-
-
-def classified_json_stream(
-    spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None, now=None
-) -> DataFrame:
-    """Every order-log record as it arrives, decoded or with a reject reason."""
-    return json_orders.classify_json_orders(read_log_stream(spark, log_path, max_files_per_trigger), now)
-
-
-def classified_avro_stream(
-    spark: SparkSession, log_path: str, registry: DataFrame, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    return avro_orders.classify_avro_orders(read_log_stream(spark, log_path, max_files_per_trigger), registry)
+COUNTS = sinks.Windows(["key", "window_start", "window_end"], {"order_count": "bigint"}, "time_10s")
+SALES = sinks.Windows(["customer_id", "window_start", "window_end"], {"total_sales": SALES_TOTAL, "order_count": "bigint"}, "time_1h")
+_REJECTED = ["partition", "offset", "key", "record_ts", "value", "reject_reason"]
 
 
 # Running queries ----------------------------------------------------------------
 
 
-def _run(df: DataFrame, checkpoint: str, write_batch, output_mode: str = "append", trigger: dict | None = None):
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
+def start(
+    source: Feed | DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], pace: Pace = Pace()
+) -> StreamingQuery:
+    """Pass the rows of every micro-batch of ``source`` and the batch's number to ``write``."""
+    feed = source if isinstance(source, Feed) else Feed(source, lambda batch: batch)
+    writer = feed.stream.writeStream.foreachBatch(lambda batch, batch_id: write(feed.rows(batch), batch_id))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(pace.trigger or {"availableNow": True})).start()
 
 
-def _start_windows(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None, late: str, aggregate):
+def _start_windows(orders, table_dir: str, checkpoint: str, pace: Pace, late: str, aggregate, kind: sinks.Windows) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        started = sinks.stream_times(batch.sparkSession, table_dir, batch_id)
-        flagged = windows.with_late_flags(batch, started=started)
-        sinks.write_increments(aggregate(flagged.filter(F.col(late) == F.lit(False))), batch_id, table_dir)
-        sinks.write_stream_times(batch, batch_id, table_dir)
+        spark = batch.sparkSession
+        if not sinks.is_written(spark, table_dir, batch_id):
+            before = sinks.stream_times(spark, table_dir, batch_id)
+            flagged = windows.with_late_flags(batch, started=sinks.times_frame(spark, before))
+            kept = aggregate(flagged.filter(F.col(late) == F.lit(False)))
+            sinks.write_once(kept, batch_id, table_dir, times=sinks.times_after(batch, before))
+        if (batch_id + 1) % sinks.MERGE_EVERY == 0:
+            sinks.merge_windows(spark, table_dir, kind)
 
-    return _run(orders, checkpoint, write, "append", trigger)
+    return start(orders, checkpoint, write, pace)
 
 
-def start_counts(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+def start_counts(orders: Feed | DataFrame, table_dir: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep 10-second counts per record key current from landed orders."""
-    return _start_windows(orders, table_dir, checkpoint, trigger, "late_10s", windows.order_counts)
+    return _start_windows(orders, table_dir, checkpoint, pace, "late_10s", windows.order_counts, COUNTS)
 
 
-def start_sales(orders: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
+def start_sales(orders: Feed | DataFrame, table_dir: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep hourly sales per customer current from landed orders."""
-    return _start_windows(orders, table_dir, checkpoint, trigger, "late_1h", windows.customer_sales)
+    return _start_windows(orders, table_dir, checkpoint, pace, "late_1h", windows.customer_sales, SALES)
 
 
-def start_append_once(
-    rows: DataFrame, table_dir: str, checkpoint: str, key=POSITION_KEY, trigger: dict | None = None, transform=None
-):
-    """Append each row to ``table_dir`` once per key, resuming from the checkpoint.
-
-    ``transform`` (a function of a static batch DataFrame) is applied inside
-    each micro-batch.
-    """
+def start_copy(rows: Feed, table_dir: str, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Write what each batch of a landed table gives to a table of its own."""
+    return start(rows, checkpoint, lambda batch, batch_id: sinks.write_once(batch, batch_id, table_dir), pace)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        sinks.append_once(out, batch_id, table_dir, key)
 
-    return _run(rows, checkpoint, write, "append", trigger)
+def await_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
-def decoded_orders(now=None):
-    """Batch transform: raw log records to valid orders (copies still present)."""
+def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_windows(spark, table_dir, COUNTS)
 
-    def apply(raw: DataFrame) -> DataFrame:
-        classified = json_orders.classify_json_orders(raw, now, keep_value=False)
-        return classified.filter(F.col("reject_reason").isNull()).select(["topic"] + ORDER_EVENT_COLUMNS)
 
-    return apply
+def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_windows(spark, table_dir, SALES)
 
 
-def await_all(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
+# Landing --------------------------------------------------------------------------
 
 
-def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_sums(spark, table_dir, [*COUNT_KEY, "window_end"], COUNT_SUMS)
+def _start_landing(raw: DataFrame, run_dir: str, pace: Pace, classify, table: str, columns: list[str]):
+    good_dir, bad_dir = os.path.join(run_dir, table), os.path.join(run_dir, "quarantine")
+    valid = F.col("reject_reason").isNull()
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.split_once(classify(batch), batch_id, {good_dir: (valid, columns), bad_dir: (~valid, _REJECTED)})
 
-def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_sums(spark, table_dir, [*SALES_KEY, "window_end"], SALES_SUMS)
+    return start(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, pace), good_dir, bad_dir
 
 
-def live_windows(current: DataFrame, retention_hours: int = 24) -> DataFrame:
-    """The windows of a live table that lie within ``retention_hours`` of stream time.
+def ingest_json(spark: SparkSession, log_path: str, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"):
+    """Land the order log: valid orders to ``orders``, rejects to ``quarantine``.
 
-    Stream time is the latest window end in the table; windows that started
-    more than the retention before it are no longer served.
+    Every position lands in exactly one of the tables, once, across restarts.
+    Returns the query and the two folders.
     """
-    horizon = current.agg(F.unix_micros(F.max("window_end")).alias("t")).collect()[0]["t"]
-    if horizon is None:
-        return current
-    return current.filter(F.col("window_start") > F.timestamp_micros(F.lit(horizon - retention_hours * 3_600_000_000)))
+    raw = read_log_stream(spark, log_path, pace.limits(), storage)
+    return _start_landing(raw, run_dir, pace, lambda b: json_orders.classify_json_orders(b, now), "orders", ORDER_EVENT_COLUMNS)
 
 
-def compact_window_table(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> int | None:
-    """Snapshot all windows of a live table, so that readers skip the older batches."""
-    return sinks.snapshot(spark, table_dir, [*key, "window_end"], sums)
+def ingest_avro(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"):
+    """Land the Avro log: entities to ``entities``, rejects to ``quarantine``."""
+    raw = read_log_stream(spark, log_path, pace.limits(), storage)
+    return _start_landing(raw, run_dir, pace, lambda b: avro_orders.classify_avro_orders(b, registry), "entities", ENTITY_COLUMNS)
 
 
-# Whole topologies ---------------------------------------------------------------
+def landed_order_stream(spark: SparkSession, orders_dir: str, pace: Pace = Pace()) -> Feed:
+    """Orders as they land in an order table written by ``ingest_json``, each once."""
+    landed = follow(spark, orders_dir, LANDED_ORDER_SCHEMA, pace)
+    return landed.map(lambda rows: rows.drop("batch_id").withColumn("topic", F.lit("orders")))
+
+
+def landed_entity_stream(spark: SparkSession, entities_dir: str, pace: Pace = Pace()) -> Feed:
+    """Entities as they land in a table written by ``ingest_avro``, each once."""
+    return follow(spark, entities_dir, LANDED_ENTITY_SCHEMA, pace).map(lambda rows: rows.drop("batch_id"))
 
 
-def landed_order_stream(spark: SparkSession, orders_dir: str) -> DataFrame:
-    """Orders as they land in an order table written by ``ingest_json``."""
-    table_sinks.ensure_folder(spark, orders_dir)
-    landed = spark.readStream.schema(LANDED_ORDER_SCHEMA).parquet(orders_dir)
-    return landed.drop("batch_id").withColumn("topic", F.lit("orders"))
+# Whole topologies ---------------------------------------------------------------
 
 
-def json_topology(spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None):
+def json_topology(
+    spark: SparkSession, log_path: str, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"
+) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Land the order log once, then run the five outputs from the landed orders.
 
-    The raw log is read and decoded by one query (``ingest_json``); the
-    high-value log, alert log, outbox, 10-second counts and hourly sales each
-    stream from the landed order table with their own checkpoint. With the
-    default run-to-the-end trigger the landing finishes before the consumers
-    start; with a processing-time trigger all run together and the consumers
-    pick up each landed batch. Returns the started queries and the table
-    folder of each output.
+    With a pace that stops at the end of the log the landing finishes before the
+    outputs start; otherwise all run together, and the outputs pick up each
+    landed batch. Returns the started queries and the folder of each table.
     """
-    ingest, orders_dir, quarantine_dir = ingest_json(spark, log_path, run_dir, trigger, now)
-    if trigger is None:
+    ingest, orders_dir, quarantine_dir = ingest_json(spark, log_path, run_dir, pace, now, storage)
+    if pace.stops:
         ingest.awaitTermination()
-    orders = landed_order_stream(spark, orders_dir)
+    orders = landed_order_stream(spark, orders_dir, pace)
     outs = {name: os.path.join(run_dir, name) for name in ["high_value", "alerts", "outbox", "counts_10s", "sales_1h"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
+    high_value = orders.map(lambda o: rules.high_value_orders(o).drop("topic"))
+    alerts = orders.map(lambda o: rules.fraud_alerts(o, now))
     queries = [
         ingest,
-        start_append_once(rules.high_value_orders(orders).drop("topic"), outs["high_value"], cks["high_value"], trigger=trigger),
-        start_append_once(rules.fraud_alerts(orders, now), outs["alerts"], cks["alerts"], trigger=trigger),
-        start_append_once(rules.high_value_notifications(orders), outs["outbox"], cks["outbox"], trigger=trigger),
-        start_counts(orders, outs["counts_10s"], cks["counts_10s"], trigger),
-        start_sales(orders, outs["sales_1h"], cks["sales_1h"], trigger),
+        start_copy(high_value, outs["high_value"], cks["high_value"], pace),
+        start_copy(alerts, outs["alerts"], cks["alerts"], pace),
+        start_copy(orders.map(rules.high_value_notifications), outs["outbox"], cks["outbox"], pace),
+        start_counts(orders, outs["counts_10s"], cks["counts_10s"], pace),
+        start_sales(orders, outs["sales_1h"], cks["sales_1h"], pace),
     ]
     outs["orders"], outs["quarantine"] = orders_dir, quarantine_dir
     return queries, outs
 
 
-def landed_entity_stream(spark: SparkSession, entities_dir: str) -> DataFrame:
-    """Entities as they land in a table written by ``ingest_avro``."""
-    table_sinks.ensure_folder(spark, entities_dir)
-    return spark.readStream.schema(LANDED_ENTITY_SCHEMA).parquet(entities_dir).drop("batch_id")
-
-
-def avro_topology(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None):
+def avro_topology(
+    spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"
+) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Land the Avro log once, then run counts, sales and the V1 view from the landed entities.
 
-    The landing decodes each record by its writer schema; the consumers re-key
+    The landing decodes each record by its writer schema; the outputs re-key
     by order id and convert to order events without decoding again.
     """
-    ingest, entities_dir, quarantine_dir = ingest_avro(spark, log_path, registry, run_dir, trigger)
-    if trigger is None:
+    ingest, entities_dir, quarantine_dir = ingest_avro(spark, log_path, registry, run_dir, pace, storage)
+    if pace.stops:
         ingest.awaitTermination()
-    entities = landed_entity_stream(spark, entities_dir)
-    events = avro_orders.avro_path_orders(entities).withColumn("topic", F.lit("orders-avro"))
+    entities = landed_entity_stream(spark, entities_dir, pace)
+    events = entities.map(lambda e: avro_orders.avro_path_orders(e).withColumn("topic", F.lit("orders-avro")))
     outs = {name: os.path.join(run_dir, name) for name in ["counts_10s", "sales_1h", "view_v1"]}
     cks = {name: os.path.join(run_dir, "_checkpoints", name) for name in outs}
     queries = [
         ingest,
-        start_counts(events, outs["counts_10s"], cks["counts_10s"], trigger),
-        start_sales(events, outs["sales_1h"], cks["sales_1h"], trigger),
-        start_append_once(avro_orders.entity_view_v1(entities), outs["view_v1"], cks["view_v1"], trigger=trigger),
+        start_counts(events, outs["counts_10s"], cks["counts_10s"], pace),
+        start_sales(events, outs["sales_1h"], cks["sales_1h"], pace),
+        start_copy(entities.map(avro_orders.entity_view_v1), outs["view_v1"], cks["view_v1"], pace),
     ]
     outs["entities"], outs["quarantine"] = entities_dir, quarantine_dir
     return queries, outs
-
-
-def ingest_json(
-    spark: SparkSession, log_path: str, run_dir: str, trigger: dict | None = None, now=None, max_files_per_trigger: int | None = None
-):
-    """Land the order log: valid orders to ``orders``, rejects to ``quarantine``.
-
-    Both tables are written from the same micro-batch, each once per
-    position, so every position lands in exactly one of them across restarts.
-    """
-    raw = read_log_stream(spark, log_path, max_files_per_trigger)
-    orders_dir, quarantine_dir = os.path.join(run_dir, "orders"), os.path.join(run_dir, "quarantine")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cached = json_orders.classify_json_orders(batch, now).persist()
-        valid = cached.filter(F.col("reject_reason").isNull()).select(ORDER_EVENT_COLUMNS)
-        bad = cached.filter(F.col("reject_reason").isNotNull()).select(
-            "partition", "offset", "key", "record_ts", "value", "reject_reason"
-        )
-        sinks.append_once(valid, batch_id, orders_dir, POSITION_KEY)
-        sinks.append_once(bad, batch_id, quarantine_dir, POSITION_KEY)
-        cached.unpersist()
-
-    query = _run(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
-    return query, orders_dir, quarantine_dir
-
-
-def ingest_avro(
-    spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
-):
-    """Land the Avro log: entities to ``entities``, rejects to ``quarantine``."""
-    raw = read_log_stream(spark, log_path, max_files_per_trigger)
-    entities_dir, quarantine_dir = os.path.join(run_dir, "entities"), os.path.join(run_dir, "quarantine")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cached = avro_orders.classify_avro_orders(batch, registry).persist()
-        valid = cached.filter(F.col("reject_reason").isNull()).select(ENTITY_COLUMNS)
-        bad = cached.filter(F.col("reject_reason").isNotNull()).select(
-            "partition", "offset", "key", "record_ts", "value", "reject_reason"
-        )
-        sinks.append_once(valid, batch_id, entities_dir, POSITION_KEY)
-        sinks.append_once(bad, batch_id, quarantine_dir, POSITION_KEY)
-        cached.unpersist()
-
-    query = _run(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, "append", trigger)
-    return query, entities_dir, quarantine_dir
-

@@ -1,131 +1,192 @@
-"""Idempotent micro-batch sinks for Structured Streaming.
-
-Every micro-batch writes one folder ``batch_id=<n>`` with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding to
-it. Two kinds of tables:
-
-* append-once tables (order, quarantine, high-value, alert, outbox tables):
-  a row is written only if its log position is not already in an earlier
-  batch, so repeated landings and replays never duplicate a row;
-* window tables: each batch holds what its own records add to their windows,
-  and readers add up the batches. Beside them lies the stream time that every
-  log partition had reached after each batch.
+"""Tables that streams write batch by batch.
+
+Every batch is a folder ``batch_id=<n>``, complete once it stands in the
+table's commit list (see ``sources.commits``). A batch that runs again after a
+failure replaces what it left unfinished, or does nothing if it was committed.
+
+* Tables of log positions hold each position once. Their commits say how far
+  every log partition has come, so that earlier batches are only read when
+  positions come again.
+* Window tables hold what each batch adds to its windows. From time to time the
+  batches are merged into one folder per day, and readers take the merged
+  days and the few batches since.
 """
 
 from __future__ import annotations
 
-import os
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.sinks import holds_files
+from orderlens.sources import commits
+
+#: Batches of a window table between two merges.
+MERGE_EVERY = 16
+_DAY = 24 * 3600 * 1_000_000
 
 
 def _batch_folder(table_dir: str, batch_id: int) -> str:
-    return os.path.join(table_dir, f"batch_id={batch_id}")
+    return f"{table_dir}/batch_id={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    if not holds_files(spark, table_dir):
-        return None
-    return spark.read.parquet(table_dir).filter(F.col("batch_id") < batch_id)
+def is_written(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    return commits.committed(spark, table_dir, batch_id) is not None
 
 
-def append_once(batch: DataFrame, batch_id: int, table_dir: str, key: list[str]) -> None:
-    """Write the batch's rows whose ``key`` no earlier batch holds.
+def write_once(rows: DataFrame, batch_id: int, table_dir: str, **facts: Any) -> None:
+    """Write and commit a batch, unless it was committed before."""
+    if not is_written(rows.sparkSession, table_dir, batch_id):
+        rows.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
+        commits.commit(rows.sparkSession, table_dir, batch_id, **facts)
 
-    Earlier batches are read only within the offset range this batch covers
-    in each log partition, which the Parquet scan prunes by statistics.
-    """
-    spark = batch.sparkSession
-    # Rows sharing a key are exact copies (the same log position landed twice), so a
-    # hash distinct over whole rows removes them without a sort.
-    cached = batch.distinct().persist()
-    rows = cached
-    earlier = _earlier_batches(spark, table_dir, batch_id)
-    if earlier is not None and "offset" in key and "partition" in key:
-        bounds = rows.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        if bounds:
-            cond = None
-            for b in bounds:
-                c = (F.col("partition") == b["partition"]) & F.col("offset").between(b["lo"], b["hi"])
-                cond = c if cond is None else (cond | c)
-            rows = rows.join(earlier.filter(cond).select(key).distinct(), key, "left_anti")
-    elif earlier is not None:
-        rows = rows.join(earlier.select(key).distinct(), key, "left_anti")
-    rows.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
-    cached.unpersist()
-
-
-def write_increments(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write what this batch adds to its windows."""
-    batch.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
-
-
-def _times_folder(table_dir: str) -> str:
-    # A leading underscore keeps it out of the table's own partition discovery.
-    return os.path.join(table_dir, "_stream_times")
-
-
-def stream_times(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Stream time of each log partition before a batch, or None before the first one."""
-    earlier = _earlier_batches(spark, _times_folder(table_dir), batch_id)
-    if earlier is None:
-        return None
-    return earlier.groupBy("partition").agg(F.max("time_10s").alias("time_10s"), F.max("time_1h").alias("time_1h"))
 
+# Tables of log positions ----------------------------------------------------------
 
-def write_stream_times(orders: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Record how far the batch's orders moved each log partition's stream time."""
-    times = orders.groupBy("partition").agg(
-        F.max(F.when(F.col("key").isNotNull(), F.col("record_ts"))).alias("time_10s"), F.max("record_ts").alias("time_1h")
-    )
-    times.write.mode("overwrite").parquet(_batch_folder(_times_folder(table_dir), batch_id))
+
+def _earlier_positions(spark: SparkSession, table_dir: str, batch_id: int, repeated: Column) -> DataFrame:
+    held = spark.read.parquet(table_dir).filter((F.col("batch_id") < batch_id) & repeated)
+    return held.select("partition", "offset").distinct()
+
+
+def split_once(batch: DataFrame, batch_id: int, tables: dict[str, tuple[Column, list]]) -> None:
+    """Write each log position of a batch once to the first table whose condition it meets.
+
+    ``tables`` maps a folder to its condition and its columns. ``batch`` has
+    ``partition`` and ``offset``; rows that share a position are copies. The
+    last folder's commit stands for all of them.
+    """
+    spark, folders = batch.sparkSession, list(tables)
+    if is_written(spark, folders[-1], batch_id):
+        return
+    rows = batch.distinct().persist()
+    before = (commits.committed(spark, folders[-1], batch_id - 1) or {}).get("ends", {})
+    spans = rows.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    new, repeated = rows, F.lit(False)
+    for span in spans:
+        if span["low"] <= before.get(str(span["partition"]), -1):
+            repeated |= (F.col("partition") == span["partition"]) & F.col("offset").between(span["low"], span["high"])
+    if any(span["low"] <= before.get(str(span["partition"]), -1) for span in spans):
+        for folder in folders:
+            new = new.join(_earlier_positions(spark, folder, batch_id, repeated), ["partition", "offset"], "left_anti")
+    ends = before | {str(s["partition"]): max(s["high"], before.get(str(s["partition"]), -1)) for s in spans}
+    for folder, (condition, columns) in tables.items():
+        write_once(new.filter(condition).select(columns), batch_id, folder, ends=ends)
+    rows.unpersist()
+
+
+def append_once(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write the log positions of a batch that no earlier batch holds."""
+    split_once(batch, batch_id, {table_dir: (F.lit(True), batch.columns)})
 
 
 def read_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """An append-once table without its batch column."""
+    """A table without its batch column."""
     return spark.read.parquet(table_dir).select(columns)
 
 
-def _snapshot_root(table_dir: str) -> str:
-    # A leading underscore keeps snapshots out of the table's own partition discovery.
-    return os.path.join(table_dir, "_snapshots")
+# Window tables --------------------------------------------------------------------
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
-    root = _snapshot_root(table_dir)
-    if not holds_files(spark, root):
-        return None, None
-    snaps = spark.read.parquet(root)
-    upto = snaps.agg(F.max("upto").alias("u")).collect()[0]["u"]
-    if upto is None:
-        return None, None
-    return int(upto), snaps.filter(F.col("upto") == upto).drop("upto")
+class Windows(NamedTuple):
+    """A kind of window table: what names a window, its sums with their types, and the clock that closes it."""
 
+    key: list[str]
+    sums: dict[str, str]
+    clock: str
 
-def read_sums(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> DataFrame:
-    """Current value of every window: the sum of all batches (column name to type in ``sums``).
+    def total(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in self.sums.items()])
 
-    Starts from the newest snapshot (see ``snapshot``) and reads only the
-    batches written after it.
-    """
-    upto, snap = _latest_snapshot(spark, table_dir)
-    batches = spark.read.parquet(table_dir)
-    if snap is not None:
-        batches = batches.filter(F.col("batch_id") > upto).select(*key, *sums).unionByName(snap.select(*key, *sums))
-    return batches.groupBy(key).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()])
 
+def stream_times(spark: SparkSession, table_dir: str, batch_id: int) -> dict[str, dict[str, int | None]]:
+    """Stream time (epoch microseconds) that each log partition had reached before a batch, per clock."""
+    return (commits.committed(spark, table_dir, batch_id - 1) or {}).get("times", {})
 
-def snapshot(spark: SparkSession, table_dir: str, key: list[str], sums: dict[str, str]) -> int | None:
-    """Write all current windows as a snapshot; later reads skip the batches it covers.
 
-    Batch folders are left in place.
-    """
-    newest = spark.read.parquet(table_dir).agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    if newest is None:
+def times_after(orders: DataFrame, before: dict[str, dict[str, int | None]]) -> dict[str, dict[str, int | None]]:
+    """Stream times after a batch of orders. For the counts only orders with a key move time on."""
+    at = F.unix_micros("record_ts")
+    reached = orders.groupBy("partition").agg(
+        F.max(F.when(F.col("key").isNotNull(), at)).alias("time_10s"), F.max(at).alias("time_1h")
+    )
+    after = dict(before)
+    for row in reached.collect():
+        old = before.get(str(row["partition"]), {})
+        known = {clock: [t for t in (old.get(clock), row[clock]) if t is not None] for clock in ("time_10s", "time_1h")}
+        after[str(row["partition"])] = {clock: max(times, default=None) for clock, times in known.items()}
+    return after
+
+
+def times_frame(spark: SparkSession, times: dict[str, dict[str, int | None]]) -> DataFrame | None:
+    """``partition, time_10s, time_1h`` as a small table, or None without any."""
+    rows = [(int(partition), t["time_10s"], t["time_1h"]) for partition, t in times.items()]
+    if not rows:
         return None
-    target = os.path.join(_snapshot_root(table_dir), f"upto={int(newest)}")
-    read_sums(spark, table_dir, key, sums).write.mode("overwrite").parquet(target)
-    return int(newest)
+    table = spark.createDataFrame(rows, "partition int, time_10s long, time_1h long")
+    return table.select("partition", *[F.timestamp_micros(c).alias(c) for c in ("time_10s", "time_1h")])
+
+
+def _merged(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
+    """The last merged batch, and the folder of each merged day (days since the epoch)."""
+    state = commits.newest(spark, f"{table_dir}/_merged")
+    return (state["part"], state["days"]) if state else (-1, {})
+
+
+def _since(spark: SparkSession, table_dir: str, merged: int) -> list[int]:
+    """Committed batches after the last merged one. Batches are numbered without gaps."""
+    batches = []
+    while is_written(spark, table_dir, merged + len(batches) + 1):
+        batches.append(merged + len(batches) + 1)
+    return batches
+
+
+def _window_day() -> Column:
+    return F.floor(F.unix_micros("window_start") / _DAY).cast("int")
+
+
+def merge_windows(spark: SparkSession, table_dir: str, windows: Windows) -> int:
+    """Add all batches since the last merge to the days they touch; returns the last merged batch.
+
+    Other days keep their folders. Merged batches stay in place, but readers no longer open them.
+    """
+    merged, days = _merged(spark, table_dir)
+    batches = _since(spark, table_dir, merged)
+    if not batches:
+        return merged
+    columns = [*windows.key, *windows.sums]
+    added = spark.read.parquet(*[_batch_folder(table_dir, b) for b in batches]).select(columns)
+    touched = [str(r["day"]) for r in added.select(_window_day().alias("day")).distinct().collect()]
+    held = [days[day] for day in touched if day in days]
+    rows = added.unionByName(spark.read.parquet(*held).select(columns)) if held else added
+    target = f"{table_dir}/_merged/upto={batches[-1]}"
+    windows.total(rows).withColumn("day", _window_day()).write.mode("overwrite").partitionBy("day").parquet(target)
+    days = days | {day: f"{target}/day={day}" for day in touched}
+    commits.commit(spark, f"{table_dir}/_merged", batches[-1], days=days)
+    return batches[-1]
+
+
+def read_windows(spark: SparkSession, table_dir: str, windows: Windows, first_day: int | None = None) -> DataFrame:
+    """The current value of every window, from the merged days (``first_day`` on) and the batches since."""
+    merged, days = _merged(spark, table_dir)
+    paths = [path for day, path in days.items() if first_day is None or int(day) >= first_day]
+    paths += [_batch_folder(table_dir, b) for b in _since(spark, table_dir, merged)]
+    if not paths:
+        return windows.total(spark.read.parquet(table_dir)).limit(0)
+    return windows.total(spark.read.parquet(*paths).select(*windows.key, *windows.sums))
+
+
+def read_live_windows(spark: SparkSession, table_dir: str, windows: Windows, retention_hours: int = 24) -> DataFrame:
+    """Windows that started less than ``retention_hours`` of stream time ago.
+
+    Every log partition has its own stream time. A window is served until the
+    slowest of them has passed it, as its orders may still arrive there.
+    """
+    merged, _ = _merged(spark, table_dir)
+    last = [merged, *_since(spark, table_dir, merged)][-1]
+    reached = [t[windows.clock] for t in stream_times(spark, table_dir, last + 1).values() if t[windows.clock] is not None]
+    if not reached:
+        return read_windows(spark, table_dir, windows)
+    oldest = min(reached) - retention_hours * 3_600_000_000
+    current = read_windows(spark, table_dir, windows, first_day=oldest // _DAY)
+    return current.filter(F.col("window_start") > F.timestamp_micros(F.lit(oldest)))

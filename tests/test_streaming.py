@@ -80,16 +80,35 @@ def test_log_schema_is_fixed(spark, data_root):
     assert df.schema == LOG_SCHEMA
 
 
-def test_snapshot_then_new_batches(spark, scratch):
+def _windows(spark, rows):
+    """Counts made up for the test: key, start in hours since the epoch, count."""
+    frame = spark.createDataFrame(rows, "key string, hour long, order_count long")
+    start = F.timestamp_seconds(F.col("hour") * 3600)
+    return frame.select("key", start.alias("window_start"), (start + F.expr("interval 10 seconds")).alias("window_end"), "order_count")
+
+
+def test_merged_days_then_new_batches(spark, scratch):
     table = os.path.join(scratch, "windows")
-    rows = lambda data: spark.createDataFrame(data, "key string, window_start int, window_end int, order_count long")
-    key = ["key", "window_start", "window_end"]
-    sinks.write_increments(rows([("a", 0, 10, 1), ("b", 0, 10, 2)]), 0, table)
-    sinks.write_increments(rows([("a", 0, 10, 3)]), 1, table)
-    assert sinks.snapshot(spark, table, key, jobs.COUNT_SUMS) == 1
-    sinks.write_increments(rows([("b", 0, 10, 5), ("c", 10, 20, 1)]), 2, table)
-    got = {(r["key"], r["window_start"]): r["order_count"] for r in sinks.read_sums(spark, table, key, jobs.COUNT_SUMS).collect()}
-    assert got == {("a", 0): 4, ("b", 0): 7, ("c", 10): 1}
+    read = lambda: {
+        (r["key"], r["hour"]): r["order_count"]
+        for r in jobs.read_counts(spark, table).withColumn("hour", F.unix_seconds("window_start") / 3600).collect()
+    }
+    sinks.write_once(_windows(spark, [("a", 0, 1), ("b", 30, 2)]), 0, table)
+    sinks.write_once(_windows(spark, [("a", 0, 3)]), 1, table)
+    assert sinks.merge_windows(spark, table, jobs.COUNTS) == 1
+    assert read() == {("a", 0): 4, ("b", 30): 2}
+    sinks.write_once(_windows(spark, [("b", 30, 5), ("c", 31, 1)]), 2, table)
+    sinks.write_once(_windows(spark, [("b", 30, 100)]), 2, table)
+    expected = {("a", 0): 4, ("b", 30): 7, ("c", 31): 1}
+    assert read() == expected
+    assert sinks.merge_windows(spark, table, jobs.COUNTS) == sinks.merge_windows(spark, table, jobs.COUNTS) == 2
+    assert read() == expected
+    # Merged batches are no longer opened: a damaged one does no harm, nor does the old version of a day.
+    for folder in ("batch_id=0", "batch_id=2", "_merged/upto=1/day=1"):
+        for name in os.listdir(os.path.join(table, folder)):
+            if name.endswith(".parquet"):
+                open(os.path.join(table, folder, name), "wb").close()
+    assert read() == expected
 
 
 def test_a_partition_that_runs_ahead_does_not_make_others_late(spark, scratch):
