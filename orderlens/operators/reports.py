@@ -81,6 +81,31 @@ def order_count_comparison(orders: DataFrame, as_of) -> DataFrame:
     return counts.select(_comparison_columns(at, F.col("current"), F.col("previous")))
 
 
+_HOUR = 3600 * 1_000_000
+_MOST_RANGES = 100
+
+
+def asked_times(calls: DataFrame, source: str, time: Column) -> Column:
+    """A filter on record times that keeps all that the calls to one log can count.
+
+    The hours that calls touch are merged into at most 100 ranges, closing the
+    smallest gaps first, so that the filter stays small enough for the Parquet scan.
+    """
+    at = F.unix_micros("called_at")
+    first, last = ((x / _HOUR).cast("bigint") for x in (at - F.lit(2 * _PERIOD + WINDOW_10S), at))
+    hours = calls.filter(F.col("source") == source).select(F.explode(F.sequence(first - 1, last + 1)).alias("hour"))
+    asked = sorted(r["hour"] for r in hours.distinct().collect())
+    if not asked:
+        return F.lit(False)
+    gaps = sorted(range(1, len(asked)), key=lambda k: asked[k - 1] - asked[k])[: _MOST_RANGES - 1]
+    starts = [0, *sorted(k for k in gaps if asked[k] - asked[k - 1] > 1), len(asked)]
+    wanted = F.lit(False)
+    for a, b in zip(starts[:-1], starts[1:], strict=True):
+        low, stop = (F.timestamp_micros(F.lit(hour * _HOUR)) for hour in (asked[a], asked[b - 1] + 1))
+        wanted |= (time >= low) & (time < stop)
+    return wanted
+
+
 # Bucket sizes (microseconds) used to decompose a report's time ranges.
 _LEVELS = [10_000_000, 1_000_000, 100_000, 10_000, 1_000]
 _EXACT = 0

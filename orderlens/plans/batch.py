@@ -482,10 +482,16 @@ def avro_order_count_comparison(spark: SparkSession, data_dir: str, as_of=None)
 
 
 def order_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period comparison for every logged report call, per the log it names."""
-    json_counts = reports.bucket_counts(_orders(spark, data_dir, "key", "record_ts"), F.lit(ORDER_TOPIC))
-    avro_counts = reports.bucket_counts(_avro_facts(spark, data_dir), F.lit(AVRO_ORDER_TOPIC))
+    """The period comparison for every logged report call, per the log it names.
+
+    Of each log only the times that its calls ask for are read.
+    """
     calls = tables.stats_calls(spark, data_dir)
+    log = tables.order_log(spark, data_dir).filter(reports.asked_times(calls, ORDER_TOPIC, F.col("timestamp")))
+    avro_log = tables.avro_order_log(spark, data_dir).filter(reports.asked_times(calls, AVRO_ORDER_TOPIC, F.col("timestamp")))
+    json_counts = reports.bucket_counts(json_orders.json_orders(log, columns=["key", "record_ts"]), F.lit(ORDER_TOPIC))
+    avro_orders_read = avro_orders.avro_order_facts(avro_log, tables.schema_registry(spark, data_dir))
+    avro_counts = reports.bucket_counts(avro_orders_read, F.lit(AVRO_ORDER_TOPIC))
     return reports.order_count_report(calls, json_counts.unionByName(avro_counts))
 
 
@@ -529,6 +535,17 @@ def _create_once(create, requests: DataFrame, path: str) -> DataFrame:
     return sinks.write_table(create(requests), path, mode="append")
 
 
+def created_order_records(created: DataFrame) -> DataFrame:
+    """Created orders as JSON records of the order log."""
+    return created.select("request_id", F.col("order_id").alias("key"), order_json_value(created).alias("value"))
+
+
+def created_entity_records(created: DataFrame, registry: DataFrame) -> DataFrame:
+    """Created entities as Avro records, framed with the latest schema."""
+    value = avro_orders.entity_record_value(*avro_orders.writer_schema(registry, ORDER_SUBJECT))
+    return created.select("request_id", F.col("order_id").alias("key"), value.alias("value"))
+
+
 def json_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Create orders, persist them, then publish each once as JSON to the order log."""
     requests = tables.order_requests(spark, data_dir)
@@ -538,21 +555,7 @@ def json_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
         os.path.join(run, "rejected"),
     )
     created = _create_once(intake.create_orders, requests, os.path.join(run, "orders"))
-    records = created.select(
-        "request_id",
-        F.col("order_id").alias("key"),
-        F.to_json(
-            F.struct(
-                F.col("order_id").alias("orderId"),
-                F.col("customer_id").alias("customerId"),
-                "quantity",
-                "price",
-                F.col("event_type").alias("eventType"),
-                "status",
-                wire_time_text(F.col("order_ts")).alias("timestamp"),
-            )
-        ).alias("value"),
-    )
+    records = created_order_records(created)
     type_header = sinks.headers_column(F.lit(ORDER_EVENT_TYPE_ID))
     request = F.col("request_id").cast("string")
     sinks.append_new_to_log(records, os.path.join(run, "order_log"), ORDER_TOPIC, request, type_header)
@@ -569,9 +572,7 @@ def avro_order_intake(spark: SparkSession, data_dir: str, run_dir: str | None =
         os.path.join(run, "rejected"),
     )
     created = _create_once(intake.create_order_entities, requests, os.path.join(run, "entities"))
-    schema_id, schema_json = avro_orders.writer_schema(registry, ORDER_SUBJECT)
-    value = avro_orders.entity_record_value(schema_id, schema_json)
-    records = created.select("request_id", F.col("order_id").alias("key"), value.alias("value"))
+    records = created_entity_records(created, registry)
     request = F.col("request_id").cast("string")
     sinks.append_new_to_log(records, os.path.join(run, "avro_order_log"), AVRO_ORDER_TOPIC, request)
     return created

@@ -21,9 +21,11 @@ from orderlens.plans import tables
 from orderlens.schemas import ALERT_COLUMNS, ENTITY_COLUMNS, FRAUD_ALERT_TOPIC, HIGH_VALUE_TOPIC, ORDER_EVENT_COLUMNS
 from orderlens.sources import avro_orders, change_events, sinks as table_sinks
 from orderlens.sources.logs import header_value, log_scan, read_log, read_log_stream
-from orderlens.streaming import jobs, publish, sinks
+from orderlens.streaming import jobs, publish, service, sinks
 from orderlens.streaming.feeds import Feed, Pace
 
+#: Parts of the orders table that a batch of changes can rewrite alone.
+ORDER_BUCKETS = 256
 _OUTBOX_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price", "channel"]
 _V1_COLUMNS = ["partition", "offset", "order_id", "customer_id", "quantity", "price", "order_ts", "status", "version"]
 
@@ -101,24 +103,29 @@ def stream_feed_publish(
 def order_table_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep a copy of the shop's orders table current from its change feed, deletes included.
 
-    Each batch leaves the last change of every row it touches, so late changes
-    never undo newer ones; the table is rebuilt from these. Unreadable events
-    go to ``quarantine``.
+    The table lies in buckets of ids, and a batch rewrites only those that it
+    touches. A deleted row leaves its last change there, so that late changes
+    never undo newer ones. Unreadable events go to ``quarantine``.
     """
     run = _run_dir(spark, "order_table", run_dir)
-    changes_dir, quarantine_dir = os.path.join(run, "changes"), os.path.join(run, "quarantine")
+    table, quarantine_dir = os.path.join(run, "orders"), os.path.join(run, "quarantine")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ORDER_BUCKETS)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = change_events.classify_changes(batch).persist()
-        readable = events.filter(F.col("reject_reason").isNull())
-        sinks.write_once(change_events.newest_changes(readable), batch_id, changes_dir)
+        newest = change_events.newest_changes(events.filter(F.col("reject_reason").isNull()))
+        combine = lambda changes: change_events.newest_changes(changes).repartition(bucket)
+        sinks.merge_parts(newest, batch_id, table, bucket, combine)
         bad = events.filter(F.col("reject_reason").isNotNull()).select("partition", "offset", "record_ts", "value", "reject_reason")
         sinks.append_once(bad, batch_id, quarantine_dir)
         events.unpersist()
 
     raw = read_log_stream(spark, tables.table_path(data_dir, "change_feed"), pace.limits())
     jobs.start(raw, os.path.join(run, "_checkpoint"), write, pace).awaitTermination()
-    return table_sinks.write_table(change_events.current_rows(spark.read.parquet(changes_dir)), os.path.join(run, "orders"))
+    changes = sinks.read_parts(spark, table)
+    if changes is None:
+        changes = change_events.classify_changes(tables.change_feed(spark, data_dir).limit(0))
+    return change_events.live_rows(changes)
 
 
 def _landed_entities(spark: SparkSession, data_dir: str, run: str, pace: Pace) -> Feed:
@@ -247,3 +254,12 @@ def live_window_table(
     orders = _landed_orders(spark, data_dir, run, pace)
     (_sales_job if name == "sales_1h" else _counts_job)(spark, run, orders, pace)
     return sinks.read_live_windows(spark, os.path.join(run, name), _WINDOW_TABLES[name])
+
+
+def order_service(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, pace: Pace = Pace(), storage: str = "parquet"
+) -> DataFrame:
+    """Run the whole order service over all requests: what became of each one, its alert and its high-value mark."""
+    run = _run_dir(spark, "order_service", run_dir)
+    requests, registry = tables.table_path(data_dir, "order_requests"), tables.schema_registry(spark, data_dir)
+    return service.start_order_service(spark, requests, registry, run, pace, storage).outcomes()

@@ -15,6 +15,8 @@ from orderlens.functions import json_fields as J
 from orderlens.functions.numbers import NUMBER_TEXT, exact_decimal
 
 ROW_COLUMNS = ["id", "lsn", "customer_id", "quantity", "price", "status", "created_at", "updated_at"]
+#: Log numbers per block when looking for the next change of a row.
+HISTORY_BLOCK = 1 << 20
 _IMAGE_FIELDS = ["id", "customer_id", "quantity", "price", "status", "created_at", "updated_at"]
 # Epoch microseconds of the first and last instant of the years 1 to 9999.
 _FIRST_INSTANT, _LAST_INSTANT = -62_135_596_800_000_000, 253_402_300_799_999_999
@@ -110,13 +112,28 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return _last_by(changes, ["id"])
 
 
-def current_rows(changes: DataFrame) -> DataFrame:
-    """The rows that the table holds after all changes."""
-    return newest_changes(changes).filter(F.col("op") != "d").select(ROW_COLUMNS)
+def live_rows(newest: DataFrame) -> DataFrame:
+    """Of the last change of every row, those that leave a row in the table."""
+    return newest.filter(F.col("op") != "d").select(ROW_COLUMNS)
 
 
-def row_history(changes: DataFrame) -> DataFrame:
-    """Every version of every row with the time span in which it held; ``valid_to`` is null for current rows."""
-    following = F.lead("changed_at").over(Window.partitionBy("id").orderBy("lsn"))
-    versions = _last_by(changes, ["id", "lsn"]).withColumn("valid_to", following)
-    return versions.filter(F.col("op") != "d").select(*ROW_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
+def current_rows(changes: DataFrame) -> DataFrame:
+    """The rows that the table holds after all changes."""
+    return live_rows(newest_changes(changes))
+
+
+def row_history(changes: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
+    """Every version of every row with the time span in which it held; ``valid_to`` is null for current rows.
+
+    The change after each one is found within blocks of ``block`` log numbers,
+    and for the last change of a block from the first one of the row's next
+    block, so that no task holds all changes of a row that changes often.
+    """
+    within = Window.partitionBy("id", "_block").orderBy("lsn")
+    versions = _last_by(changes, ["id", "lsn"]).withColumn("_block", F.floor(F.col("lsn") / block))
+    versions = versions.select("*", F.lead("changed_at").over(within).alias("_next"), F.row_number().over(within).alias("_rank"))
+    after = F.lead("changed_at").over(Window.partitionBy("id").orderBy("_block")).alias("_after")
+    borders = versions.filter(F.col("_rank") == 1).select("id", "_block", after)
+    kept = versions.filter(F.col("op") != "d").join(borders, ["id", "_block"])
+    span = [F.col("changed_at").alias("valid_from"), F.coalesce("_next", "_after").alias("valid_to")]
+    return kept.select(*ROW_COLUMNS, *span)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.schemas import LOG_SCHEMA
 
@@ -22,8 +23,8 @@ def storage_options(options: dict[str, str] | None) -> dict[str, str]:
     return {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", **(options or {})}
 
 
-def read_log(spark: SparkSession, path: str, storage: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Read a log table with its fixed record schema (never inferred)."""
+def read_log(spark: SparkSession, path: str | list[str], storage: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Read a log table, or some of its folders, with its fixed record schema (never inferred)."""
     reader = spark.read.format(storage).options(**storage_options(options)).option("recursiveFileLookup", "true")
     return reader.schema(LOG_SCHEMA).load(path)
 
@@ -41,7 +42,14 @@ def read_log_stream(
     filter, since file streams watch folders. ``limits`` are options of the file
     stream that bound what one micro-batch reads, such as ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.format(storage).schema(LOG_SCHEMA).options(**storage_options(options), **(limits or {}))
+    return file_stream(spark, path, LOG_SCHEMA, {**storage_options(options), **(limits or {})}, storage)
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str], storage: str = "parquet"
+) -> DataFrame:
+    """A stream of the files of a folder, or of one single file."""
+    reader = spark.readStream.format(storage).schema(schema).options(**options)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlens.schemas import LOG_SCHEMA
 from orderlens.sources.commits import commits_folder
+from orderlens.sources.logs import read_log
 from orderlens.sources.sinks import ensure_folder
 
 
@@ -45,19 +47,32 @@ class Feed(NamedTuple):
         return Feed(self.stream, lambda batch: change(self.rows(batch)))
 
 
+def _follow(spark: SparkSession, table_dir: str, read: Callable[[SparkSession, list[int]], DataFrame], pace: Pace) -> Feed:
+    folder = commits_folder(table_dir)
+    ensure_folder(spark, folder)
+    stream = spark.readStream.option("maxFilesPerTrigger", str(pace.files)).text(folder)
+    return Feed(stream, lambda batch: read(batch.sparkSession, [json.loads(r["value"])["part"] for r in batch.collect()]))
+
+
 def follow(spark: SparkSession, table_dir: str, schema: T.StructType, pace: Pace) -> Feed:
     """The committed batches of a table that ``streaming.sinks`` writes, each once and in order.
 
     The stream reads the commit list. A batch written twice before its commit
     is one line of it. ``pace.files`` counts table batches.
     """
-    folder = commits_folder(table_dir)
-    ensure_folder(spark, folder)
-    stream = spark.readStream.option("maxFilesPerTrigger", str(pace.files)).text(folder)
 
-    def rows(batch: DataFrame) -> DataFrame:
-        parts = [f"{table_dir}/batch_id={json.loads(r['value'])['part']}" for r in batch.collect()]
-        reader = batch.sparkSession.read.schema(schema)
-        return reader.parquet(*parts) if parts else batch.sparkSession.createDataFrame([], schema)
+    def read(spark: SparkSession, parts: list[int]) -> DataFrame:
+        folders = [f"{table_dir}/batch_id={n}" for n in parts]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    return _follow(spark, table_dir, read, pace)
+
+
+def follow_log(spark: SparkSession, log_dir: str, pace: Pace, storage: str = "parquet") -> Feed:
+    """The appends to a log that ``append_to_log`` writes, each once and in order; the log may still be empty."""
+
+    def read(spark: SparkSession, parts: list[int]) -> DataFrame:
+        folders = [f"{log_dir}/append={n}" for n in parts]
+        return read_log(spark, folders, storage) if folders else spark.createDataFrame([], LOG_SCHEMA)
 
-    return Feed(stream, rows)
+    return _follow(spark, log_dir, read, pace)

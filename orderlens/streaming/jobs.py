@@ -92,7 +92,7 @@ def read_sales(spark: SparkSession, table_dir: str) -> DataFrame:
 # Landing --------------------------------------------------------------------------
 
 
-def _start_landing(raw: DataFrame, run_dir: str, pace: Pace, classify, table: str, columns: list[str]):
+def _start_landing(raw: Feed | DataFrame, run_dir: str, pace: Pace, classify, table: str, columns: list[str]):
     good_dir, bad_dir = os.path.join(run_dir, table), os.path.join(run_dir, "quarantine")
     valid = F.col("reject_reason").isNull()
 
@@ -102,19 +102,19 @@ def _start_landing(raw: DataFrame, run_dir: str, pace: Pace, classify, table: st
     return start(raw, os.path.join(run_dir, "_checkpoints", "ingest"), write, pace), good_dir, bad_dir
 
 
-def ingest_json(spark: SparkSession, log_path: str, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"):
+def ingest_json(spark: SparkSession, log: str | Feed, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"):
     """Land the order log: valid orders to ``orders``, rejects to ``quarantine``.
 
     Every position lands in exactly one of the tables, once, across restarts.
-    Returns the query and the two folders.
+    ``log`` is a log's path, or a feed of its records. Returns the query and the two folders.
     """
-    raw = read_log_stream(spark, log_path, pace.limits(), storage)
+    raw = log if isinstance(log, Feed) else read_log_stream(spark, log, pace.limits(), storage)
     return _start_landing(raw, run_dir, pace, lambda b: json_orders.classify_json_orders(b, now), "orders", ORDER_EVENT_COLUMNS)
 
 
-def ingest_avro(spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"):
-    """Land the Avro log: entities to ``entities``, rejects to ``quarantine``."""
-    raw = read_log_stream(spark, log_path, pace.limits(), storage)
+def ingest_avro(spark: SparkSession, log: str | Feed, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"):
+    """Land the Avro log: entities to ``entities``, rejects to ``quarantine``; see ``ingest_json``."""
+    raw = log if isinstance(log, Feed) else read_log_stream(spark, log, pace.limits(), storage)
     return _start_landing(raw, run_dir, pace, lambda b: avro_orders.classify_avro_orders(b, registry), "entities", ENTITY_COLUMNS)
 
 
@@ -133,7 +133,7 @@ def landed_entity_stream(spark: SparkSession, entities_dir: str, pace: Pace = Pa
 
 
 def json_topology(
-    spark: SparkSession, log_path: str, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"
+    spark: SparkSession, log: str | Feed, run_dir: str, pace: Pace = Pace(), now=None, storage: str = "parquet"
 ) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Land the order log once, then run the five outputs from the landed orders.
 
@@ -141,7 +141,7 @@ def json_topology(
     outputs start; otherwise all run together, and the outputs pick up each
     landed batch. Returns the started queries and the folder of each table.
     """
-    ingest, orders_dir, quarantine_dir = ingest_json(spark, log_path, run_dir, pace, now, storage)
+    ingest, orders_dir, quarantine_dir = ingest_json(spark, log, run_dir, pace, now, storage)
     if pace.stops:
         ingest.awaitTermination()
     orders = landed_order_stream(spark, orders_dir, pace)
@@ -162,14 +162,14 @@ def json_topology(
 
 
 def avro_topology(
-    spark: SparkSession, log_path: str, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"
+    spark: SparkSession, log: str | Feed, registry: DataFrame, run_dir: str, pace: Pace = Pace(), storage: str = "parquet"
 ) -> tuple[list[StreamingQuery], dict[str, str]]:
     """Land the Avro log once, then run counts, sales and the V1 view from the landed entities.
 
     The landing decodes each record by its writer schema; the outputs re-key
     by order id and convert to order events without decoding again.
     """
-    ingest, entities_dir, quarantine_dir = ingest_avro(spark, log_path, registry, run_dir, pace, storage)
+    ingest, entities_dir, quarantine_dir = ingest_avro(spark, log, registry, run_dir, pace, storage)
     if pace.stops:
         ingest.awaitTermination()
     entities = landed_entity_stream(spark, entities_dir, pace)

@@ -14,6 +14,7 @@ failure replaces what it left unfinished, or does nothing if it was committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,10 @@ def write_once(rows: DataFrame, batch_id: int, table_dir: str, **facts: Any) ->
         commits.commit(rows.sparkSession, table_dir, batch_id, **facts)
 
 
+def read_batch(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(_batch_folder(table_dir, batch_id))
+
+
 # Tables of log positions ----------------------------------------------------------
 
 
@@ -85,6 +90,36 @@ def read_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataF
     return spark.read.parquet(table_dir).select(columns)
 
 
+# Tables in parts ------------------------------------------------------------------
+
+
+def merge_parts(
+    rows: DataFrame, number: int, table_dir: str, part: Column, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge ``rows`` into the parts of a table that they touch; the other parts keep their files.
+
+    ``part`` gives a row's part, a whole number, and ``combine`` makes the new
+    rows of a part from the old and the added ones. The commit names the folder
+    of every part. Merge ``number`` is done once.
+    """
+    spark = rows.sparkSession
+    if is_written(spark, table_dir, number):
+        return
+    parts = (commits.newest(spark, table_dir) or {}).get("parts", {})
+    touched = [str(r["part"]) for r in rows.select(part.alias("part")).distinct().collect()]
+    held = [parts[p] for p in touched if p in parts]
+    merged = rows.unionByName(spark.read.parquet(*held)) if held else rows
+    target = f"{table_dir}/upto={number}"
+    combine(merged).withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(target)
+    commits.commit(spark, table_dir, number, parts=parts | {p: f"{target}/part={p}" for p in touched})
+
+
+def read_parts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """All rows of a table written by ``merge_parts``, or None if it has none."""
+    parts = (commits.newest(spark, table_dir) or {}).get("parts", {})
+    return spark.read.parquet(*parts.values()) if parts else None
+
+
 # Window tables --------------------------------------------------------------------
 
 
@@ -130,7 +165,7 @@ def times_frame(spark: SparkSession, times: dict[str, dict[str, int | None]]) ->
 def _merged(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
     """The last merged batch, and the folder of each merged day (days since the epoch)."""
     state = commits.newest(spark, f"{table_dir}/_merged")
-    return (state["part"], state["days"]) if state else (-1, {})
+    return (state["part"], state["parts"]) if state else (-1, {})
 
 
 def _since(spark: SparkSession, table_dir: str, merged: int) -> list[int]:
@@ -154,15 +189,8 @@ def merge_windows(spark: SparkSession, table_dir: str, windows: Windows) -> int:
     batches = _since(spark, table_dir, merged)
     if not batches:
         return merged
-    columns = [*windows.key, *windows.sums]
-    added = spark.read.parquet(*[_batch_folder(table_dir, b) for b in batches]).select(columns)
-    touched = [str(r["day"]) for r in added.select(_window_day().alias("day")).distinct().collect()]
-    held = [days[day] for day in touched if day in days]
-    rows = added.unionByName(spark.read.parquet(*held).select(columns)) if held else added
-    target = f"{table_dir}/_merged/upto={batches[-1]}"
-    windows.total(rows).withColumn("day", _window_day()).write.mode("overwrite").partitionBy("day").parquet(target)
-    days = days | {day: f"{target}/day={day}" for day in touched}
-    commits.commit(spark, f"{table_dir}/_merged", batches[-1], days=days)
+    added = spark.read.parquet(*[_batch_folder(table_dir, b) for b in batches]).select(*windows.key, *windows.sums)
+    merge_parts(added, batches[-1], f"{table_dir}/_merged", _window_day(), windows.total)
     return batches[-1]
 
 

@@ -59,6 +59,26 @@ def test_changes_by_lsn_and_quarantine(spark):
     assert naive(history[2, 12]["valid_to"]) == second(4) and history[2, 12]["price"] is None
 
 
+def test_history_does_not_depend_on_blocks(spark, data_root):
+    changes = change_events.classify_changes(tables.change_feed(spark, os.path.join(data_root, "odd"))).filter("reject_reason is null")
+    whole = sorted(change_events.row_history(changes).collect(), key=str)
+    assert whole == sorted(change_events.row_history(changes, block=7).collect(), key=str) and whole
+
+
+def test_few_changes_rewrite_few_buckets(spark, scratch):
+    """Change feed made up for the test: 400 rows, then a change, a delete and a late change of the deleted row."""
+    row = {"customer_id": "c", "quantity": 1, "price": "1", "status": "PENDING", "created_at": 1, "updated_at": 1}
+    feed, run = os.path.join(scratch, "change_feed.parquet"), os.path.join(scratch, "run")
+    _log(spark, [_change("c", i, i, {**row, "id": i}) for i in range(400)]).coalesce(1).write.parquet(feed)
+    assert streams.order_table_sync(spark, scratch, run).count() == 400
+    later = [_change("u", 900, 1, {**row, "id": 3, "status": "SHIPPED"}), _change("d", 902, 1, {"id": 5}), _change("u", 901, 1, {**row, "id": 5})]
+    _log(spark, later).withColumn("offset", F.col("offset") + 1000).coalesce(1).write.mode("append").parquet(feed)
+    table = streams.order_table_sync(spark, scratch, run)
+    assert table.count() == 399 and [r["status"] for r in table.filter("id = 3").collect()] == ["SHIPPED"]
+    written = lambda n: [d for d in os.listdir(os.path.join(run, "orders", f"upto={n}")) if d.startswith("part=")]
+    assert len(written(0)) > 100 and len(written(1)) == 2
+
+
 def test_order_table_equals_history_and_survives_a_rerun(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     table = streams.order_table_sync(spark, folder, scratch)
