@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import row_key, save
+from orderlens.llm.frames import fresh_name, row_key, save
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -109,5 +109,6 @@ def _leaks(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> D
 
 def drop_leaks(docs: DataFrame, items: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that hold no test item, with all their columns. See ``find_leaks``."""
-    leaks = save(_leaks(docs, items, width, threshold).select(F.col("row_key").alias("_leak")).distinct(), "leaks")
-    return docs.join(leaks, row_key() == F.col("_leak"), "left_anti")
+    name = fresh_name(docs, "leak")
+    leaks = save(_leaks(docs, items, width, threshold).select(F.col("row_key").alias(name)).distinct(), "leaks")
+    return docs.join(leaks, row_key() == F.col(name), "left_anti")

@@ -8,13 +8,15 @@ character trigrams score the word, and the best path through the scores
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import save
@@ -33,15 +35,28 @@ SCRIPTS = {
     "kana": ((0x3040, 0x30FF),),
     "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF)),
 }
-#: The most trigrams that the model keeps, most frequent first.
-MAX_TRIGRAMS = 50_000
+#: The most trigrams that the model keeps of each language, most frequent first.
+MAX_TRIGRAMS = 20_000
 #: Distinct words that a training task counts before it passes their trigrams on.
 HELD_WORDS = 500_000
 #: A script belongs to a language if at least this share of the language's words are written in it.
 SCRIPT_SHARE = 0.01
 SWITCH_PENALTY = 8.0
 UNDETERMINED = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _characters(wanted: Callable[[str], bool]) -> str:
+    """All characters that are ``wanted``, as ranges of a regular expression."""
+    points = np.array([p for p in range(sys.maxunicode + 1) if wanted(chr(p))])
+    starts = np.flatnonzero(np.diff(points, prepend=-2) > 1)
+    ends = np.append(starts[1:], len(points)) - 1
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(points[starts].tolist(), points[ends].tolist(), strict=True))
+
+
+_LETTERS = _characters(str.isalpha)
+_MARKS = _characters(lambda c: unicodedata.category(c).startswith("M"))
+#: Letters with their vowel signs and accents; number signs such as a half are none.
+_WORD = re.compile(f"[{_LETTERS}][{_LETTERS}{_MARKS}]*")
 
 
 def script_of(word: str) -> str:
@@ -109,7 +124,11 @@ def fit_languages(labelled: DataFrame, max_trigrams: int = MAX_TRIGRAMS) -> Lang
     by_gram = save(summed.groupBy("gram").agg(F.sum("n").alias("total"), by_lang), "trigram_counts")  # read twice below
     is_script = F.col("gram").startswith("script:")
     scripts = by_gram.where(is_script).collect()
-    best = by_gram.where(~is_script).orderBy(F.desc("total"), "gram").limit(max_trigrams).collect()
+    grams = by_gram.where(~is_script)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    ranked = grams.select("gram", F.explode("by").alias("lang", "n")).withColumn("place", place)
+    frequent = ranked.where(F.col("place") <= max_trigrams).select("gram").distinct()
+    best = grams.join(frequent, "gram", "left_semi").collect()
     counts = np.array([[r["by"].get(x, 0) for x in languages] for r in best] or np.zeros((0, len(languages))), dtype=float)
     counts = np.concatenate([counts, np.zeros((1, len(languages)))]) + 0.5
     words = {x: sum(r["by"].get(x, 0) for r in scripts) or 1 for x in languages}
@@ -160,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     ``und`` with score 0 and no spans. Ties go to the language first in the
     alphabet. Rows are judged each, whatever their id; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_TRIGRAMS rows
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_TRIGRAMS rows per language
 
     def judge(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
@@ -184,8 +203,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 result.insert(0, "doc_id", frame["doc_id"].iloc[start:end].to_numpy())
                 yield result
 
-    schema = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(judge, schema)
+    schema = "doc_id string, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
+    # Ids travel as text, as pandas would round large numbers beside a null.
+    judged = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(judge, schema)
+    return judged.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _summary(text: str, path: np.ndarray, letters: np.ndarray, languages: list[str]) -> tuple[str, float, list]:
@@ -206,8 +227,8 @@ def _summary(text: str, path: np.ndarray, letters: np.ndarray, languages: list[s
 
 
 def _trailing(text: str) -> int:
-    """Characters after the last letter."""
-    n = 0
-    while not _WORD.match(text[len(text) - n - 1]):
-        n += 1
-    return n
+    """Characters after the last word."""
+    end, start = len(text), len(text) - 1
+    while not (found := _WORD.match(text, start)):
+        start -= 1
+    return end - found.end()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.frames import row_key, save, sorted_groups
+from orderlens.llm.frames import fresh_name, row_key, save, sorted_groups
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -197,15 +197,16 @@ def _without(text: Column, positions: Column) -> Column:
     return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
 
-def _with_positions(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
-    """``docs`` with ``_positions``, the lines to drop (null for none)."""
+def _with_positions(docs: DataFrame, min_chars: int, min_documents: int) -> tuple[DataFrame, str, str]:
+    """``docs`` with the lines to drop (null for none), and the names of the two columns that it adds: row and lines."""
+    row, positions = fresh_name(docs, "dropped_row"), fresh_name(docs, "dropped_positions")
     lines = repeated_lines(docs, min_chars, min_documents)
-    lists = lines.groupBy(F.col("row_key").alias("_row")).agg(F.collect_set("position").alias("_positions"))
-    return docs.join(lists, row_key() == F.col("_row"), "left")
+    lists = lines.groupBy(F.col("row_key").alias(row)).agg(F.collect_set("position").alias(positions))
+    return docs.join(lists, row_key() == F.col(row), "left"), row, positions
 
 
-def _cleaned() -> Column:
-    text, positions = F.col("text"), F.col("_positions")
+def _cleaned(positions: Column) -> Column:
+    text = F.col("text")
     return F.when(positions.isNull(), text).otherwise(_without(text, positions))
 
 
@@ -219,22 +220,23 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     others. Null texts stay null, and a text can become empty. Adds
     ``n_lines`` (before) and ``n_dropped``, in place of columns of these names.
     """
-    joined = _with_positions(docs, min_chars, min_documents)
-    text, positions = F.col("text"), F.col("_positions")
+    joined, *added = _with_positions(docs, min_chars, min_documents)
+    text, positions = F.col("text"), F.col(added[1])
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     new = {
         "n_lines": F.coalesce(n_lines, F.lit(1)).cast("long"),
         "n_dropped": F.when(positions.isNull(), 0).otherwise(F.size(positions)).cast("long"),
-        "text": _cleaned(),
+        "text": _cleaned(positions),
     }
-    return joined.withColumns(new).drop("_row", "_positions")
+    return joined.withColumns(new).drop(*added)
 
 
 def clean_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Like ``drop_repeated_lines``, but with the columns of ``docs`` only; ``n_chars`` follows the text."""
-    joined = _with_positions(docs, min_chars, min_documents).withColumn("text", _cleaned())
-    n_chars = F.when(F.col("_positions").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return joined.withColumn("n_chars", n_chars).drop("_row", "_positions")
+    joined, *added = _with_positions(docs, min_chars, min_documents)
+    positions = F.col(added[1])
+    n_chars = F.when(positions.isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return joined.withColumn("text", _cleaned(positions)).withColumn("n_chars", n_chars).drop(*added)
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def _spans(kind: Kind, matches: Column, positions: Column, pieces: Column) -> Co
             z["start"].alias("start"),
             (z["start"] + F.length(z["match"])).alias("end"),
             F.when(
-                F.lower(F.right(z["before"], F.lit(CONTEXT_CHARS))).rlike("|".join(kind.context)),
+                F.lower(F.right(z["before"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{'|'.join(kind.context)})\b"),
                 F.lit(min(1.0, kind.base + CONTEXT_BONUS)),
             )
             .otherwise(F.lit(kind.base))

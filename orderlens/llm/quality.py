@@ -151,11 +151,13 @@ def _sums_of_unlabelled(unlabelled: DataFrame, teachers: np.ndarray, weights: np
         for batch in batches:
             features = batch.column(0).flatten().to_numpy(zero_copy_only=False)
             total += _sums(_exchanged(features, teachers), weights)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "part"])
 
+    # Spark adds up the tasks' sums, so that the driver gets one matrix, however many tasks there are.
+    parts = unlabelled.select("features").mapInArrow(add_up, "place long, part double")
     total = np.zeros((len(weights) + 1, len(weights) + 1))
-    for row in unlabelled.select("features").mapInArrow(add_up, "sums binary").toLocalIterator():
-        total += np.frombuffer(row["sums"]).reshape(total.shape)
+    for row in parts.groupBy("place").agg(F.sum("part").alias("sum")).collect():
+        total.flat[row["place"]] = row["sum"]
     return total
 
 

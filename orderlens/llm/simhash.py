@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
-from orderlens.llm.frames import row_key, save, sorted_groups
+from orderlens.llm.frames import fresh_name, row_key, save, sorted_groups
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -160,5 +160,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits:
     Rows without id stay, as do equal rows that repeat the first document.
     """
     groups = near_duplicate_groups(docs, width, max_bits)
-    dropped = groups.where("doc_id <> component_id").select(F.col("row_key").alias("_dropped")).distinct()
-    return docs.join(save(dropped, "near_duplicates"), row_key() == F.col("_dropped"), "left_anti")
+    name = fresh_name(docs, "dropped")
+    dropped = groups.where("doc_id <> component_id").select(F.col("row_key").alias(name)).distinct()
+    return docs.join(save(dropped, "near_duplicates"), row_key() == F.col(name), "left_anti")

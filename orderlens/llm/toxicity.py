@@ -238,8 +238,10 @@ def toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FR
                     }
                 )
 
-    schema = "doc_id long, score double, predicted int, toxic_starts array<int>, toxic_ends array<int>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(score, schema)
+    schema = "doc_id string, score double, predicted int, toxic_starts array<int>, toxic_ends array<int>"
+    # Ids travel as text, as pandas would round large numbers beside a null.
+    scored = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(score, schema)
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _spans(texts: list[str], marginals: np.ndarray, lengths: np.ndarray) -> list[list[tuple[int, int]]]:
