@@ -57,6 +57,14 @@ _LETTERS = _characters(str.isalpha)
 _MARKS = _characters(lambda c: unicodedata.category(c).startswith("M"))
 #: Letters with their vowel signs and accents; number signs such as a half are none.
 _WORD = re.compile(f"[{_LETTERS}][{_LETTERS}{_MARKS}]*")
+# Much faster, and the same where a text has no marks or number signs; these are a few signs and some above U+0300.
+_PLAIN_WORD = re.compile(r"[^\W\d_]+")
+_MAY_DIFFER = re.compile("[²³¹¼-¾\u0300-\u200f\u2060-\U0010ffff]")
+
+
+def word_pattern(text: str) -> re.Pattern[str]:
+    """The pattern that finds the words of a text."""
+    return _WORD if _MAY_DIFFER.search(text) else _PLAIN_WORD
 
 
 def script_of(word: str) -> str:
@@ -111,7 +119,7 @@ def fit_languages(labelled: DataFrame, max_trigrams: int = MAX_TRIGRAMS) -> Lang
         words: dict[str, Counter[str]] = {}
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"], strict=True):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text or ""))
+                words.setdefault(lang, Counter()).update(word_pattern(text or "").findall(text or ""))
             if sum(map(len, words.values())) > HELD_WORDS:
                 yield _gram_counts(words)
                 words = {}
@@ -188,7 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
             texts = [t or "" for t in frame["text"]]
             for start, end in batches_of_words([len(t) // 5 + 1 for t in texts]):
                 part = texts[start:end]
-                words = [_WORD.findall(t) for t in part]
+                words = [word_pattern(t).findall(t) for t in part]
                 lengths = np.array([len(w) for w in words])
                 flat = [w for text in words for w in text]
                 path = np.zeros(0, dtype=int)
@@ -216,9 +224,9 @@ def _summary(text: str, path: np.ndarray, letters: np.ndarray, languages: list[s
     best = int(shares.argmax())
     edges = np.flatnonzero(path[1:] != path[:-1]) + 1
     if not len(edges):  # most texts: one language from the first letter to the last
-        places = [(_WORD.search(text).start(), len(text) - _trailing(text))]
+        places = [(word_pattern(text).search(text).start(), len(text) - _trailing(text))]
         return languages[best], float(shares[best]), [{"lang": languages[best], "start": places[0][0], "end": places[0][1]}]
-    places = [m.span() for m in _WORD.finditer(text)]
+    places = [m.span() for m in word_pattern(text).finditer(text)]
     firsts, lasts = [0, *edges.tolist()], [*(edges - 1).tolist(), len(path) - 1]
     spans = [
         {"lang": languages[path[a]], "start": places[a][0], "end": places[b][1]} for a, b in zip(firsts, lasts, strict=True)

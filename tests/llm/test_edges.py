@@ -50,3 +50,11 @@ def test_context_counts_whole_words(docs_of):
     docs = docs_of([(1, "shipping 10.20.30.40"), (2, "the ip 10.20.30.40")])
     scores = {r["doc_id"]: r["findings"][0]["score"] for r in personal_data.find_personal_data(docs).collect()}
     assert scores[1] < scores[2]
+
+
+def test_fast_and_exact_word_patterns_agree():
+    signs = "".join(map(chr, range(0x3100)))
+    for text in (signs[:0x300], signs, "Straße ª º ʰ", "x² y", "“quoted” – text…"):
+        assert language_id.word_pattern(text).findall(text) == language_id._WORD.findall(text)
+    every = [chr(p) for p in (*range(0x300), *range(0x2010, 0x2060))]
+    assert all(language_id.word_pattern(c).findall(c) == language_id._WORD.findall(c) for c in every)
