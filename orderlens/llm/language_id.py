@@ -223,10 +223,11 @@ def _summary(text: str, path: np.ndarray, letters: np.ndarray, languages: list[s
     shares = np.bincount(path, weights=letters, minlength=len(languages)) / letters.sum()
     best = int(shares.argmax())
     edges = np.flatnonzero(path[1:] != path[:-1]) + 1
+    pattern = word_pattern(text)
     if not len(edges):  # most texts: one language from the first letter to the last
-        places = [(word_pattern(text).search(text).start(), len(text) - _trailing(text))]
+        places = [(pattern.search(text).start(), len(text) - _trailing(text, pattern))]
         return languages[best], float(shares[best]), [{"lang": languages[best], "start": places[0][0], "end": places[0][1]}]
-    places = [m.span() for m in word_pattern(text).finditer(text)]
+    places = [m.span() for m in pattern.finditer(text)]
     firsts, lasts = [0, *edges.tolist()], [*(edges - 1).tolist(), len(path) - 1]
     spans = [
         {"lang": languages[path[a]], "start": places[a][0], "end": places[b][1]} for a, b in zip(firsts, lasts, strict=True)
@@ -234,9 +235,9 @@ def _summary(text: str, path: np.ndarray, letters: np.ndarray, languages: list[s
     return languages[best], float(shares[best]), spans
 
 
-def _trailing(text: str) -> int:
+def _trailing(text: str, pattern: re.Pattern[str]) -> int:
     """Characters after the last word."""
     end, start = len(text), len(text) - 1
-    while not (found := _WORD.match(text, start)):
+    while not (found := pattern.match(text, start)):
         start -= 1
     return end - found.end()
