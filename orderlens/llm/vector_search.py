@@ -1,10 +1,10 @@
 """Exact search for the vectors with the largest inner products.
 
-Vectors are grouped into buckets of similar length, longest first. A query
-knows a lower bound of its k-th best score from the bucket of the longest
-vectors. Divided by the lengths of query and bucket, the bound is the cosine
-that a vector of a bucket must reach. No vector reaches one above 1, so the
-query skips the bucket and all after it. Within a bucket a high threshold prunes by
+Vectors are grouped into bands of similar length, and large bands into parts.
+Every query is first compared with the longest vectors of all: its k-th best
+score there is one that other vectors must reach. Divided by the lengths of
+query and band, it is the cosine that a vector of the band needs. No vector
+reaches one above 1, so the query skips such bands. Within a band a high threshold prunes by
 coordinates (a close vector must be close in the query's largest ones), a low
 one by length alone. What is left is verified by exact products.
 """
@@ -15,18 +15,26 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.frames import save
 
 TOP = 20
-BUCKET_ROWS = 4096
-QUERY_ROWS = 1024
+#: Bands per doubling of the length.
+BANDS = 8
+#: Vectors of a band that one task compares with up to about ``SHARE_ROWS`` queries.
+PART_ROWS = 8192
+SHARE_ROWS = 65_536
+#: The longest vectors, which give every query its first bound.
+OPENING_ROWS = 4096
+#: Queries whose products are held in memory at once.
+STEP_ROWS = 256
 #: From this cosine threshold on, coordinates are compared before whole vectors.
 COORDINATE_FROM = 0.8
 COORDINATES = 4
 _EXACT = 2.0**53
+_VECTOR = "row long, vec_id long, vector array<long>, length double"
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -43,14 +51,13 @@ def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
     return scaled.withColumn("length", F.sqrt(squares))
 
 
-def _packed(rows: DataFrame, block: Column) -> DataFrame:
-    """One row per block: its number and its vectors, longest first."""
-    vectors = F.sort_array(F.collect_list(F.struct("length", "vec_id", "vector")), asc=False)
-    return rows.groupBy(block.alias("block")).agg(vectors.alias("rows"))
-
-
 def _products(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Exact integer products: by floating point where all sums stay exact, else by integers."""
+    """Exact integer products: by floating point where all sums stay exact, else by integers.
+
+    Components that the shorter vectors lack count as zero.
+    """
+    width = min(queries.shape[1], vectors.shape[1])
+    queries, vectors = queries[:, :width], vectors[:, :width]
     if longest < _EXACT:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
     return queries @ vectors.T
@@ -71,7 +78,7 @@ def _may_reach(query: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, leng
     if not len(places) or length == 0 or bound < COORDINATE_FROM * length * lengths[places[0]]:
         return places
     # Largest coordinates of the query: what they give, and the most that all others can add.
-    chosen = np.argsort(-np.abs(query))[:COORDINATES]
+    chosen = np.argsort(-np.abs(query[: vectors.shape[1]]))[:COORDINATES]
     part = vectors[np.ix_(places, chosen)].astype(np.float64)
     rest_query = np.sqrt(max(0.0, length**2 - float((query[chosen].astype(np.float64) ** 2).sum())))
     rest = np.sqrt(np.maximum(0.0, lengths[places] ** 2 - (part**2).sum(axis=1)))
@@ -79,126 +86,113 @@ def _may_reach(query: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, leng
     return places[reach >= bound * (1 - 1e-9) - 1e-6]
 
 
-def _arrays(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (
-        np.array([r["vec_id"] for r in rows], dtype=np.int64),
-        np.array([r["vector"] for r in rows], dtype=np.int64),
-        np.array([r["length"] for r in rows], dtype=np.float64),
-    )
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers, ids, vectors (short ones filled up with zeros) and lengths."""
+    sizes = rows["vector"].map(len).to_numpy()
+    vectors = np.zeros((len(rows), sizes.max(initial=0)), dtype=np.int64)
+    vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = np.concatenate([*rows["vector"], np.zeros(0, dtype=np.int64)])
+    return rows["row"].to_numpy(), rows["vec_id"].to_numpy(), vectors, rows["length"].to_numpy()
+
+
+def _steps(queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (queries.iloc[i : i + STEP_ROWS] for i in range(0, len(queries), STEP_ROWS))
+
+
+def _first_bounds(longest: pd.DataFrame, top: int):
+    """Adds to each query the ``top``-th best of its products with the longest vectors, if there are so many."""
+
+    def bound(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, _, vectors, lengths = _arrays(longest)
+        for frame in frames:
+            for queries in _steps(frame):
+                q_rows, _, q_vectors, q_lengths = _arrays(queries)
+                scores = _products(q_vectors, vectors, q_lengths.max() * lengths.max()).astype(np.float64)
+                scores[q_rows[:, None] == rows] = -np.inf
+                reached = np.partition(scores, -top, axis=1)[:, -top] if len(rows) >= top else -np.inf
+                yield queries.assign(bound=reached)
+
+    return bound
+
+
+def _matches(queries: pd.DataFrame, bucket: tuple[np.ndarray, ...], top: int) -> Iterator[pd.DataFrame]:
+    """The best vectors of one bucket for each query that they can matter to."""
+    rows, ids, vectors, lengths = bucket
+    q_rows, q_ids, q_vectors, q_lengths = _arrays(queries)
+    limits = queries["bound"].to_numpy()
+    keep = [_may_reach(q, vectors, lengths, length, limit) for q, length, limit in zip(q_vectors, q_lengths, limits, strict=True)]
+    longest = q_lengths.max() * lengths.max()
+    wide = [i for i, places in enumerate(keep) if len(places) > len(ids) // 4]
+    together = dict(zip(wide, _products(q_vectors[wide], vectors, longest), strict=True))
+    for i, places in enumerate(keep):
+        places = places[rows[places] != q_rows[i]]
+        scores = together[i][places] if i in together else _products(q_vectors[i : i + 1], vectors[places], longest)[0]
+        reached = scores >= limits[i]
+        places, scores = places[reached], scores[reached]
+        best = _best(scores, ids[places], top)
+        if len(best):
+            yield pd.DataFrame({"row": q_rows[i], "query_id": q_ids[i], "vec_id": ids[places][best], "score": scores[best]})
 
 
 def _search(top: int):
+    """Reads buckets one after the other, each followed by its queries."""
+
     def search(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, members, bucket = None, [], None
         for frame in frames:
-            for queries, bounds, bucket in zip(frame["queries"], frame["bounds"], frame["bucket"], strict=True):
-                ids, vectors, lengths = _arrays(bucket)
-                q_ids, q_vectors, q_lengths = _arrays(queries)
-                known = {b["query_id"]: b["bound"] for b in bounds} if bounds is not None else {}
-                found = []
-                limits = np.array([known.get(i, -np.inf) for i in q_ids.tolist()])
-                open_queries = np.flatnonzero(q_lengths * lengths[0] >= limits * (1 - 1e-9) - 1e-6)
-                keep = [
-                    _may_reach(q_vectors[i], vectors, lengths, q_lengths[i], limits[i])
-                    if np.isfinite(limits[i])
-                    else np.arange(len(ids))
-                    for i in open_queries.tolist()
-                ]
-                wide = [k for k, places in enumerate(keep) if len(places) > len(ids) // 4]
-                together = dict(
-                    zip(
-                        wide,
-                        _products(q_vectors[open_queries[wide]], vectors, q_lengths.max() * lengths[0]) if wide else [],
-                        strict=True,
-                    )
-                )
-                for k, (i, places) in enumerate(zip(open_queries.tolist(), keep, strict=True)):
-                    places = places[ids[places] != q_ids[i]]
-                    if k in together:
-                        scores = together[k][places]
-                    else:
-                        scores = _products(q_vectors[i : i + 1], vectors[places], q_lengths[i] * lengths[0])[0]
-                    best = _best(scores, ids[places], top)
-                    best = best[scores[best] >= limits[i]]
-                    found.append(pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[places][best], "score": scores[best]}))
-                if found:
-                    yield pd.concat(found)
+            for key, rows in frame.groupby(["band", "part", "share"], sort=False):
+                if key != current:
+                    current, members, bucket = key, [], None
+                asks = rows["asks"].to_numpy()
+                if not asks.all():
+                    members.append(rows[~asks])
+                if asks.any() and members:
+                    bucket = bucket or _arrays(pd.concat(members))
+                    found = [f for step in _steps(rows[asks]) for f in _matches(step, bucket, top)]
+                    if found:
+                        yield pd.concat(found)
 
     return search
 
 
-_FOUND = "query_id long, vec_id long, score long"
-
-
 def top_products(vectors: DataFrame, is_query: Column, top: int = TOP, scale: int = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``top`` highest products with all other vectors.
 
-    ``vectors`` has ``vec_id`` and ``embedding``, all of the same size;
-    ``is_query`` chooses the queries by ``vec_id``. Components are scaled and
-    rounded down first (see ``whole_vectors``). Ties go to the smaller id. A
-    query has fewer results if there are fewer other vectors. Of rows that
-    repeat an id one is taken, the smallest vector. Other columns are ignored.
+    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the
+    queries by ``vec_id``. Components are scaled and rounded down first (see
+    ``whole_vectors``). Ties go to the smaller id. A query has fewer results if
+    there are fewer other vectors. Rows that repeat an id are vectors, and
+    queries, of their own. Of vectors of different sizes, the components that
+    the shorter one lacks count as zero. Other columns are ignored.
     """
-    rows = whole_vectors(vectors, scale).groupBy("vec_id").agg(F.min(F.struct("vector", "length")).alias("v"))
-    rows = save(rows.select("vec_id", "v.vector", "v.length"), "whole_vectors")
-    count = rows.count()
-    buckets = max(1, -(-count // BUCKET_ROWS))
-    # Borders between buckets of about equal size; an approximate quantile is enough, as any borders give right results.
-    shares = [i / buckets for i in range(buckets - 1, 0, -1)]
-    borders = rows.agg(F.percentile_approx("length", F.array(*[F.lit(s) for s in shares]), 10_000)).collect()[0][0] if shares else []
-    border_list = F.array(*[F.lit(b) for b in borders or []]).cast("array<double>")
-    number = F.size(F.filter(border_list, lambda b: F.col("length") < b))
-    # Equal lengths share a number; a part number keeps their blocks at the usual size.
-    sized = rows.withColumn("bucket", number)
-    fill = sized.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("parts"))
-    dealt = sized.join(fill, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    packed = save(
-        _packed(dealt, F.struct("bucket", "part")).select(
-            "block.bucket", "block.part", F.col("rows").alias("candidates"), F.element_at("rows", 1)["length"].alias("longest")
-        ),
-        "vector_buckets",
-    )
-    queries = rows.where(is_query)
-    query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    asked = save(_packed(queries, F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))), "query_blocks")
-
-    def compare(blocks: DataFrame, targets: DataFrame) -> DataFrame:
-        """Every query block with every bucket it still has to see."""
-        pairs = blocks.join(targets, ["bucket", "part"]).select(
-            F.col("rows").alias("queries"), "bounds", F.col("candidates").alias("bucket")
-        )
-        return pairs.repartition(F.xxhash64(F.monotonically_increasing_id())).mapInPandas(_search(top), _FOUND)
-
-    # The longest vectors first: their scores bound what others must reach.
-    first = packed.orderBy("bucket", "part").limit(1).select("bucket", "part").collect()
-    if not first:
+    # Lengths of one band differ by less than a tenth, and numbers have few doublings, so there are few bands.
+    band = F.when(F.col("length") > 0, F.floor(F.log2("length") * BANDS)).otherwise(-1).cast("int")
+    numbered = whole_vectors(vectors, scale).select(F.monotonically_increasing_id().alias("row"), "*", band.alias("band"))
+    rows = save(numbered, "whole_vectors")
+    bands = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"), F.max("length").alias("longest")).collect()
+    if not bands:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    start = (F.col("bucket") == first[0]["bucket"]) & (F.col("part") == first[0]["part"])
-    no_bounds = F.lit(None).cast("array<struct<query_id:long,bound:double>>").alias("bounds")
-    opening = asked.select(
-        "rows", no_bounds, F.lit(first[0]["bucket"]).alias("bucket"), F.lit(first[0]["part"]).alias("part")
-    )
-    found = save(compare(opening, packed.where(start)), "first_products")
-    kth = F.when(F.count(F.lit(1)) >= top, F.min("score").cast("double")).otherwise(F.lit(float("-inf")))
-    bound = found.groupBy("query_id").agg(kth.alias("bound"))
-    reach = queries.join(bound, F.col("vec_id") == F.col("query_id"), "left").select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("block"),
-        "length",
-        F.struct(F.col("vec_id").alias("query_id"), F.coalesce("bound", F.lit(float("-inf"))).alias("bound")).alias("b"),
+    first = rows.select("row", "length").orderBy(F.desc("length"), "row").limit(OPENING_ROWS).select("row")
+    longest = rows.drop("band").join(F.broadcast(first), "row").toPandas()  # at most ``OPENING_ROWS`` vectors
+    asking = rows.where(is_query).drop("band").mapInPandas(_first_bounds(longest, top), f"{_VECTOR}, bound double")
+    queries = save(asking, "vector_queries")
+    shares = max(1, -(-queries.count() // SHARE_ROWS))
+
+    table = F.array(*[F.struct(F.lit(b["band"]).alias("band"), F.lit(b["parts"]).alias("parts"), F.lit(b["longest"]).alias("longest")) for b in bands])
+    within_reach = F.filter(table, lambda b: b["longest"] * F.col("length") >= F.col("bound") * (1 - 1e-9) - 1e-6)
+    asked = (
+        queries.withColumn("b", F.explode(within_reach))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("b.parts") - 1)))
+        .select("b.band", "part", F.pmod(F.xxhash64("row"), F.lit(shares)).cast("int").alias("share"), F.lit(True).alias("asks"), *queries.columns)
     )
-    # A block needs the buckets whose longest vector could satisfy its most easily satisfied query.
-    needed = reach.groupBy("block").agg(
-        F.collect_list("b").alias("bounds"),
-        F.min(F.when(F.col("b.bound") <= 0, 0.0).otherwise(F.col("b.bound") / F.col("length"))).alias("least"),
+    parts = F.element_at(F.create_map(*[F.lit(x) for b in bands for x in (b["band"], b["parts"])]), F.col("band"))
+    held = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).select(
+        "band", F.pmod(F.xxhash64("row"), parts).cast("int").alias("part"), "share", F.lit(False).alias("asks"), "row", "vec_id", "vector", "length",
+        F.lit(None).cast("double").alias("bound"),
     )
-    lengths = [(r["bucket"], r["part"], r["longest"]) for r in packed.where(~start).select("bucket", "part", "longest").collect()]
-    if lengths:
-        table = F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(p).alias("part"), F.lit(x).alias("longest")) for b, p, x in lengths])
-        rest = (
-            asked.join(needed, "block")
-            .withColumn("target", F.explode(F.filter(table, lambda t: t["longest"] >= F.col("least") * (1 - 1e-9) - 1e-6)))
-            .select("rows", "bounds", "target.bucket", "target.part")
-        )
-        found = found.unionByName(compare(rest, packed))
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), F.lit(1), F.lit(top))
-    ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "b"))
-    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score"))
+    cell = ["band", "part", "share"]
+    cells = sum(b["parts"] for b in bands) * shares
+    met = held.unionByName(asked).repartition(min(2 * cells, 100_000), *cell).sortWithinPartitions(*cell, "asks")
+    found = met.mapInPandas(_search(top), "row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("query_id", "rank", "vec_id", "score")

@@ -23,8 +23,8 @@ def vectors_of(spark, rows):
 
 
 def test_matches_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BUCKET_ROWS", 60)
-    monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
+    for name, size in (("PART_ROWS", 60), ("SHARE_ROWS", 7), ("OPENING_ROWS", 50), ("STEP_ROWS", 3)):
+        monkeypatch.setattr(vector_search, name, size)
     rng = random.Random(9)
     rows = []
     for i in range(600):
@@ -43,3 +43,15 @@ def test_few_rows_large_numbers_and_empty(spark):
     assert {tuple(r) for r in found.collect()} == plain_result(rows, 20)
     assert top_products(vectors_of(spark, rows[:1]), F.col("vec_id") % 20 == 0).collect() == []
     assert top_products(vectors_of(spark, []), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_repeated_ids_and_other_sizes(spark):
+    """Each row counts by itself; components that a vector lacks count as zero."""
+    rows = [(0, [1.0, 0.0]), (0, [2.0, 1.0]), (1, [1.0]), (1, [3.0]), (2, [0.0, 1.0, 9.0]), (3, [])]
+    expected = []
+    for i, (q, a) in enumerate(rows):
+        if q == 0:
+            scores = [(-sum(int(64 * x) * int(64 * y) for x, y in zip(a, b, strict=False)), v) for j, (v, b) in enumerate(rows) if j != i]
+            expected += [(q, k + 1, v, -s) for k, (s, v) in enumerate(sorted(scores)[:4])]
+    found = top_products(vectors_of(spark, rows), F.col("vec_id") == 0, top=4)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
