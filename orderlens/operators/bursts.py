@@ -9,6 +9,12 @@ from orderlens.functions.times import floor_micros
 from orderlens.schemas import SALES_TOTAL
 
 
+def first_deliveries(orders: DataFrame) -> DataFrame:
+    """One row per customer and order id: the earliest delivery, as ``at`` (epoch microseconds), position and price."""
+    first = F.min(F.struct(F.unix_micros("record_ts").alias("at"), "partition", "offset", "price")).alias("first")
+    return orders.groupBy("customer_id", "order_id").agg(first).select("customer_id", "order_id", "first.*")
+
+
 def repeat_payment_alerts(orders: DataFrame, gap_seconds: float = 10, min_orders: int = 3) -> DataFrame:
     """Bursts of at least ``min_orders`` orders, each at most ``gap_seconds`` after the one before.
 
@@ -18,9 +24,7 @@ def repeat_payment_alerts(orders: DataFrame, gap_seconds: float = 10, min_orders
     of all orders takes as many rows as there are cells, not orders.
     """
     gap = round(gap_seconds * 1_000_000)
-    first = F.min(F.struct(F.unix_micros("record_ts").alias("at"), "partition", "offset", "price")).alias("first")
-    placed = orders.groupBy("customer_id", "order_id").agg(first).select("customer_id", "first.at", "first.price")
-    cells = placed.groupBy("customer_id", floor_micros(F.col("at"), max(gap, 1)).alias("cell")).agg(
+    cells = first_deliveries(orders).groupBy("customer_id", floor_micros(F.col("at"), max(gap, 1)).alias("cell")).agg(
         F.min("at").alias("start"),
         F.max("at").alias("end"),
         F.count(F.lit(1)).alias("orders"),

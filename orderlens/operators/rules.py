@@ -8,6 +8,9 @@ records are never dropped by them.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,23 @@ from orderlens.schemas import (
 from orderlens.sources.json_orders import JSON_ORDERS_SQL
 
 
+class FraudLimits(NamedTuple):
+    """Price and total that an order must reach, and quantity that it must exceed, to be suspicious."""
+
+    high_price: str = FRAUD_HIGH_PRICE
+    critical_price: str = FRAUD_CRITICAL_PRICE
+    quantity: int = FRAUD_QUANTITY
+    total: str = FRAUD_TOTAL
+
+    def times(self, factor: str) -> FraudLimits:
+        """All limits multiplied by ``factor``; the quantity is rounded down."""
+        scaled = [str(Decimal(x) * Decimal(factor)) for x in (self.high_price, self.critical_price, self.total)]
+        return FraudLimits(scaled[0], scaled[1], int(self.quantity * Decimal(factor)), scaled[2])
+
+
+LIVE_LIMITS = FraudLimits()
+
+
 def _dec(text: str) -> Column:
     return F.lit(text).cast("decimal(24,6)")
 
@@ -43,11 +63,11 @@ def order_total(price: Column, quantity: Column) -> Column:
     return price * quantity.cast("decimal(10,0)")
 
 
-def is_fraud_candidate(price: Column, quantity: Column) -> Column:
+def is_fraud_candidate(price: Column, quantity: Column, limits: FraudLimits = LIVE_LIMITS) -> Column:
     return (
-        (price >= _dec(FRAUD_HIGH_PRICE))
-        | (quantity > F.lit(FRAUD_QUANTITY))
-        | (order_total(price, quantity) >= _dec(FRAUD_TOTAL))
+        (price >= _dec(limits.high_price))
+        | (quantity > F.lit(limits.quantity))
+        | (order_total(price, quantity) >= _dec(limits.total))
     )
 
 
@@ -60,12 +80,12 @@ def alert_reason(price: Column, quantity: Column) -> Column:
     )
 
 
-def alert_severity(price: Column, quantity: Column) -> Column:
+def alert_severity(price: Column, quantity: Column, limits: FraudLimits = LIVE_LIMITS) -> Column:
     return (
-        F.when(price >= _dec(FRAUD_CRITICAL_PRICE), F.lit("CRITICAL"))
-        .when(price >= _dec(FRAUD_HIGH_PRICE), F.lit("HIGH"))
-        .when(quantity > F.lit(FRAUD_QUANTITY), F.lit("MEDIUM"))
-        .when(order_total(price, quantity) >= _dec(FRAUD_TOTAL), F.lit("LOW"))
+        F.when(price >= _dec(limits.critical_price), F.lit("CRITICAL"))
+        .when(price >= _dec(limits.high_price), F.lit("HIGH"))
+        .when(quantity > F.lit(limits.quantity), F.lit("MEDIUM"))
+        .when(order_total(price, quantity) >= _dec(limits.total), F.lit("LOW"))
     )
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import epoch_micros, floor_instant, instant_of_wall_time, truncate_millis, utc_wall_time, wire_time_text
-from orderlens.operators import bursts, intake, reports, rules, windows
+from orderlens.operators import backtest, bursts, fulfilment, intake, reports, rules, spending, windows
 from orderlens.plans import tables
 from orderlens.schemas import (
     AVRO_ORDER_TOPIC,
     AVRO_PRICE,
+    DEFAULT_EVENT_TYPE,
+    DEFAULT_STATUS,
     ENTITY_COLUMNS,
     ENTITY_VERSION,
     FRAUD_ALERT_TOPIC,
@@ -182,6 +184,12 @@ def order_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_events.row_history(changes.filter(F.col("reject_reason").isNull()))
 
 
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status and where they go next."""
+    changes = change_events.classify_changes(tables.change_feed(spark, data_dir)).filter(F.col("reject_reason").isNull())
+    return fulfilment.fulfilment_times(fulfilment.status_stays(change_events.row_changes(changes)))
+
+
 def log_archive(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None, storage: str = "parquet", options: dict[str, str] | None = None
 ) -> DataFrame:
@@ -236,6 +244,17 @@ def repeat_payment_alerts(spark: SparkSession, data_dir: str, gap_seconds: float
     return bursts.repeat_payment_alerts(orders, gap_seconds, min_orders)
 
 
+def unusual_spend_alerts(spark: SparkSession, data_dir: str, factor: float | str = 10, min_orders: int = 5) -> DataFrame:
+    """Orders priced far above what their customer usually pays."""
+    placed = bursts.first_deliveries(_orders(spark, data_dir, "order_id", "customer_id", "record_ts", "price"))
+    return spending.unusual_spend_alerts(sinks.materialize(placed), factor, min_orders)
+
+
+def fraud_rule_backtest(spark: SparkSession, data_dir: str, rule_sets: dict[str, rules.FraudLimits] | None = None) -> DataFrame:
+    """Alerts that all past orders would give under other fraud limits, next to those of the live ones."""
+    return backtest.fraud_rule_backtest(_orders(spark, data_dir, "customer_id", "price", "quantity"), rule_sets)
+
+
 def avro_high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-value test applied to Avro-path orders."""
     return rules.high_value_orders(avro_path_orders(spark, data_dir))
@@ -367,6 +386,35 @@ def order_log_to_avro(spark: SparkSession, data_dir: str, run_dir: str | None =
     return records
 
 
+def table_orders_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Orders created in the shop's database, each appended once to an order log as JSON.
+
+    Unreadable change events go to ``quarantine``, creations without customer, quantity or price to ``incomplete``.
+    """
+    run = run_dir or sinks.run_folder(spark, "table_orders")
+    changes = sinks.write_table(change_events.classify_changes(tables.change_feed(spark, data_dir)), os.path.join(run, "changes"))
+    bad = changes.filter(F.col("reject_reason").isNotNull())
+    sinks.write_table(bad.select("partition", "offset", "record_ts", "value", "reject_reason").distinct(), os.path.join(run, "quarantine"))
+    created = change_events.created_rows(changes.filter(F.col("reject_reason").isNull()))
+    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in ("customer_id", "quantity", "price")])
+    created = created.withColumn("reject_reason", missing)
+    sinks.write_table(created.filter(F.col("reject_reason").isNotNull()), os.path.join(run, "incomplete"))
+    orders = created.filter(F.col("reject_reason").isNull()).select(
+        F.col("id").cast("string").alias("order_id"),
+        "customer_id",
+        "quantity",
+        "price",
+        F.lit(DEFAULT_EVENT_TYPE).alias("event_type"),
+        F.coalesce("status", F.lit(DEFAULT_STATUS)).alias("status"),
+        utc_wall_time(floor_instant(F.coalesce("created_at", "changed_at"), 1_000_000)).alias("order_ts"),
+    )
+    orders = sinks.write_table(orders, os.path.join(run, "orders"))
+    records = orders.select("order_id", F.col("order_id").alias("key"), order_json_value(orders).alias("value"))
+    type_header = sinks.headers_column(F.lit(ORDER_EVENT_TYPE_ID))
+    sinks.append_new_to_log(records, os.path.join(run, "order_log"), ORDER_TOPIC, F.col("order_id"), type_header)
+    return orders
+
+
 # Windows ----------------------------------------------------------------------
 
 

@@ -122,18 +122,36 @@ def current_rows(changes: DataFrame) -> DataFrame:
     return live_rows(newest_changes(changes))
 
 
-def row_history(changes: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
-    """Every version of every row with the time span in which it held; ``valid_to`` is null for current rows.
+def row_changes(changes: DataFrame) -> DataFrame:
+    """Every change of every row once, deletes included."""
+    return _last_by(changes, ["id", "lsn"])
+
 
-    The change after each one is found within blocks of ``block`` log numbers,
-    and for the last change of a block from the first one of the row's next
-    block, so that no task holds all changes of a row that changes often.
+def with_next(changes: DataFrame, value: Column, name: str, block: int = HISTORY_BLOCK, backwards: bool = False) -> DataFrame:
+    """Adds as ``name`` the ``value`` of the row's next change (or the one before), null if there is none.
+
+    It is found within blocks of ``block`` log numbers, and for the last change
+    of a block from the first one of the row's next block, so that no task
+    holds all changes of a row that changes often. ``value`` is never null.
     """
-    within = Window.partitionBy("id", "_block").orderBy("lsn")
-    versions = _last_by(changes, ["id", "lsn"]).withColumn("_block", F.floor(F.col("lsn") / block))
-    versions = versions.select("*", F.lead("changed_at").over(within).alias("_next"), F.row_number().over(within).alias("_rank"))
-    after = F.lead("changed_at").over(Window.partitionBy("id").orderBy("_block")).alias("_after")
-    borders = versions.filter(F.col("_rank") == 1).select("id", "_block", after)
-    kept = versions.filter(F.col("op") != "d").join(borders, ["id", "_block"])
-    span = [F.col("changed_at").alias("valid_from"), F.coalesce("_next", "_after").alias("valid_to")]
-    return kept.select(*ROW_COLUMNS, *span)
+    number = F.bitwise_not("lsn") if backwards else F.col("lsn")
+    placed = changes.withColumn("_number", number).withColumn("_block", F.floor(F.col("_number") / block))
+    within = Window.partitionBy("id", "_block").orderBy("_number")
+    placed = placed.select("*", value.alias("_value"), F.lead(value).over(within).alias("_next"), F.row_number().over(within).alias("_rank"))
+    after = F.lead("_value").over(Window.partitionBy("id").orderBy("_block")).alias("_after")
+    borders = placed.filter(F.col("_rank") == 1).select("id", "_block", after)
+    found = placed.join(borders, ["id", "_block"]).withColumn(name, F.coalesce("_next", "_after"))
+    return found.drop("_number", "_block", "_value", "_next", "_rank", "_after")
+
+
+def row_history(changes: DataFrame, block: int = HISTORY_BLOCK) -> DataFrame:
+    """Every version of every row with the time span in which it held; ``valid_to`` is null for current rows."""
+    versions = with_next(row_changes(changes), F.col("changed_at"), "valid_to", block).filter(F.col("op") != "d")
+    return versions.select(*ROW_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
+
+
+def created_rows(changes: DataFrame) -> DataFrame:
+    """Per id the row as it was created: the creation or first reading with the smallest offset, then partition."""
+    rest = ["record_ts", "changed_at", "customer_id", "quantity", "price", "status", "created_at"]
+    first = F.min_by(F.struct("offset", "partition", *rest), F.struct("offset", "partition")).alias("first")
+    return changes.filter(F.col("op").isin("c", "r")).groupBy("id").agg(first).select("id", "first.*")
