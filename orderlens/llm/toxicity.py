@@ -4,8 +4,10 @@ Documents are labelled as a whole, so the words of the training documents are
 labelled first: a word is toxic if it, or a beginning of it, occurs in toxic
 documents and practically never in clean ones. A two-state conditional random
 field learns from these labelled words which words, and which neighbours, make
-a word toxic. Its forward-backward marginals give every word's chance to be
-toxic; a logistic model turns their strongest values into a document score.
+a word toxic; its own marginals then label the words anew, and it learns again.
+Its forward-backward marginals give every word's chance to be toxic. A logistic
+model turns their strongest value, their sum and the length of the text into a
+document score, as long texts hold some such words by chance.
 """
 
 from __future__ import annotations
@@ -24,14 +26,16 @@ from orderlens.llm.sequences import Steps, WordTable, batches_of_words
 
 #: Word beginnings of these lengths are features next to the whole word.
 BEGINNINGS = (3, 4, 5, 6, 7)
-#: The most words and beginnings that the model keeps, strongest first.
-MAX_FEATURES = 20_000
 #: A feature counts as a mark of toxic documents if its odds would come about by chance once in exp(9) features.
 MIN_SURPRISE = 9.0
+#: Least log odds of a feature; the field decides how much weak ones count.
+MIN_ODDS = 1.5
 #: Words after which a training document is cut, so that many short pieces are learned from at once.
 PIECE_WORDS = 64
-#: Labelled documents in which words are counted, at most.
-TRAINING = 15_000
+#: Toxic and clean documents, each, in which words are counted, at most.
+TRAINING = 7_500
+#: Steps of learning before the field labels the training words anew, and after it.
+LEARNING_STEPS = (80, 25)
 #: Toxic and clean documents, each, that the field and the document score are fitted on.
 SAMPLE = 1_500
 TOXIC_FROM = 0.7
@@ -49,9 +53,9 @@ class ToxicityModel:
     """Learned weights. ``evidence`` is the log odds of each feature."""
 
     evidence: dict[str, float]
-    emission: np.ndarray  # weight of a word's evidence, and a constant
+    emission: np.ndarray  # weights of a word's evidence, of its neighbours' and of having any, and a constant
     transition: np.ndarray  # score of (from state, to state)
-    document: np.ndarray  # weights of a document's strongest and summed marginals, and a constant
+    document: np.ndarray  # weights of a document's strongest and summed marginals, its length, and a constant
 
     def word_evidence(self, words: list[str]) -> np.ndarray:
         get = self.evidence.get
@@ -59,7 +63,7 @@ class ToxicityModel:
 
     def marginals(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each word's chance to be toxic, for concatenated texts of the given word counts."""
-        return _forward_backward(_factors(evidence, self.emission), np.exp(self.transition), Steps(lengths))[0]
+        return _forward_backward(_factors(_inputs(evidence, lengths), self.emission), np.exp(self.transition), Steps(lengths))[0]
 
     def scores(self, marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return _sigmoid(_summaries(marginals, lengths) @ self.document)
@@ -69,9 +73,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _factors(evidence: np.ndarray, emission: np.ndarray) -> np.ndarray:
+def _inputs(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per word: its evidence, the larger one of the words next to it in the same text, whether it has any, and 1."""
+    texts = np.repeat(np.arange(len(lengths)), lengths)
+    same = texts[1:] == texts[:-1]
+    beside = np.zeros(len(evidence))
+    beside[1:] = evidence[:-1] * same
+    beside[:-1] = np.maximum(beside[:-1], evidence[1:] * same)
+    return np.column_stack([evidence, beside, evidence > 0, np.ones(len(evidence))])
+
+
+def _factors(inputs: np.ndarray, emission: np.ndarray) -> np.ndarray:
     """How much each word favours the toxic state over the clean one."""
-    return np.exp(np.clip(evidence * emission[0] + emission[1], -30, 30))
+    return np.exp(np.clip(inputs @ emission, -30, 30))
 
 
 def _forward_backward(
@@ -102,9 +116,10 @@ def _forward_backward(
 
 
 def _summaries(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per text: its largest marginal, the logarithm of their sum, and 1."""
-    out = np.zeros((len(lengths), 3))
-    out[:, 2] = 1
+    """Per text: its largest marginal, the logarithms of their sum and of the number of words, and 1."""
+    out = np.ones((len(lengths), 4))
+    out[:, :2] = 0
+    out[:, 2] = np.log1p(lengths)
     full = np.flatnonzero(lengths)
     if len(full):
         starts = np.concatenate([[0], np.cumsum(lengths[full])[:-1]])
@@ -113,7 +128,7 @@ def _summaries(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def feature_evidence(labelled: DataFrame, max_features: int = MAX_FEATURES) -> dict[str, float]:
+def feature_evidence(labelled: DataFrame) -> dict[str, float]:
     """Log odds of words and beginnings that mark toxic documents, counted over all labelled documents."""
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,29 +151,29 @@ def feature_evidence(labelled: DataFrame, max_features: int = MAX_FEATURES) -> d
     )
     strong = (
         counts.where("in_toxic > 0")
-        .select("feature", "in_toxic", odds.alias("odds"), surprise.alias("surprise"))
-        .where((F.col("odds") > 2.5) & (F.col("surprise") > MIN_SURPRISE))
+        .select("feature", odds.alias("odds"), surprise.alias("surprise"))
+        .where((F.col("odds") > MIN_ODDS) & (F.col("surprise") > MIN_SURPRISE))
     )
-    best = strong.orderBy(F.desc(F.col("odds") * F.log("in_toxic")), "feature").limit(max_features)
-    return {r["feature"]: float(r["odds"]) for r in best.collect()}
+    # Each of these is in several of the labelled documents, whose number is bounded.
+    return {r["feature"]: float(r["odds"]) for r in strong.select("feature", "odds").collect()}
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, training: int = TRAINING, sample: int = SAMPLE, max_features: int = MAX_FEATURES
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: int = TRAINING, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from the texts of ``docs`` and the ``toxic`` (0 or 1) that ``labels`` gives to some of them.
 
-    Word evidence is counted over up to ``training`` labelled documents; the
-    field and the document score are fitted on up to ``sample`` toxic and
-    ``sample`` clean ones of these. All are chosen by a hash of their id.
+    Word evidence is counted over up to ``training`` toxic and ``training``
+    clean documents, so that rare toxic ones take part; the field and the
+    document score are fitted on up to ``sample`` of each. All are chosen by a
+    hash of their id.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen_labels = F.broadcast(save(hash_sample(known, training), "training_labels"))  # at most ``training`` rows
+    per_class = [hash_sample(known.where(F.col("toxic") == t), training) for t in (0, 1)]
+    chosen_labels = F.broadcast(save(per_class[0].unionByName(per_class[1]), "training_labels"))  # at most ``training`` rows each
     labelled = save(docs.select("doc_id", "text").join(chosen_labels, "doc_id"), "training_texts")
-    evidence = feature_evidence(labelled, max_features)
+    evidence = feature_evidence(labelled)
     chosen = [hash_sample(labelled.where(F.col("toxic") == t), sample) for t in (0, 1)]
     rows = chosen[0].unionByName(chosen[1]).select("text", "toxic").collect()
-    model = ToxicityModel(evidence, np.array([1.0, -4.0]), np.zeros((2, 2)), np.array([6.0, 2.0, -4.0]))
+    model = ToxicityModel(evidence, np.array([1.0, 0.0, 0.0, -4.0]), np.zeros((2, 2)), np.array([6.0, 2.0, 0.0, -4.0]))
     texts = [_WORD.findall(r["text"] or "") for r in rows]
     labels = np.array([r["toxic"] for r in rows if _WORD.search(r["text"] or "")])
     texts = [t for t in texts if t]
@@ -167,12 +182,19 @@ def fit_toxicity(
     lengths = np.array([len(t) for t in texts])
     words = model.word_evidence([w for t in texts for w in t])
     pieces = np.concatenate([np.diff([*range(0, n, PIECE_WORDS), n]) for n in lengths.tolist()])
-    _fit_field(model, words, (words > 0) & np.repeat(labels == 1, lengths), Steps(pieces))
+    in_toxic = np.repeat(labels == 1, lengths)
+    toxic = (words > 0) & in_toxic
+    for steps in LEARNING_STEPS:
+        _fit_field(model, _inputs(words, lengths), toxic, Steps(pieces), steps)
+        found = (model.marginals(words, lengths) >= 0.5) & in_toxic
+        if not found.any():
+            break
+        toxic = found
     _fit_document(model, _summaries(model.marginals(words, lengths), lengths), labels)
     return model
 
 
-def _fit_field(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray, steps: Steps, rounds: int = 80) -> None:
+def _fit_field(model: ToxicityModel, inputs: np.ndarray, toxic: np.ndarray, steps: Steps, rounds: int) -> None:
     """Gradient ascent on the likelihood of the labelled words."""
     states = toxic[steps.words].astype(int)
     seen = np.zeros((2, 2))
@@ -180,23 +202,25 @@ def _fit_field(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray, st
         np.add.at(seen, (states[steps.rows(t - 1)][: steps.active[t]], states[steps.rows(t)]), 1)
     scale = 1 / max(1, toxic.sum())
     weights = np.concatenate([model.emission, model.transition.ravel()])
-    first, second = np.zeros(6), np.zeros(6)
+    own = len(model.emission)
+    first, second = np.zeros(len(weights)), np.zeros(len(weights))
     for i in range(1, rounds + 1):
-        chance, pairs = _forward_backward(_factors(evidence, weights[:2]), np.exp(weights[2:].reshape(2, 2)), steps, True)
+        chance, pairs = _forward_backward(_factors(inputs, weights[:own]), np.exp(weights[own:].reshape(2, 2)), steps, True)
         missing = toxic - chance
-        slope = np.concatenate([[missing @ evidence, missing.sum()], (seen - pairs).ravel()]) * scale - 0.01 * weights
+        slope = np.concatenate([missing @ inputs, (seen - pairs).ravel()]) * scale - 0.01 * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights += 0.2 * (first / (1 - 0.9**i)) / (np.sqrt(second / (1 - 0.99**i)) + 1e-8)
-    model.emission, model.transition = weights[:2], weights[2:].reshape(2, 2)
+    model.emission, model.transition = weights[:own], weights[own:].reshape(2, 2)
 
 
 def _fit_document(model: ToxicityModel, summaries: np.ndarray, labels: np.ndarray) -> None:
-    """Logistic regression by Newton steps."""
-    weights = np.zeros(3)
+    """Logistic regression by Newton steps. Both classes weigh the same, however rare toxic documents are."""
+    weights = np.zeros(summaries.shape[1])
+    counts = np.where(labels == 1, 2 * labels.sum(), 2 * (1 - labels).sum()) / len(labels)
     for _ in range(25):
         chance = _sigmoid(summaries @ weights)
-        slope = summaries.T @ (labels - chance) - 0.1 * weights
-        curve = (summaries * (chance * (1 - chance))[:, None]).T @ summaries + 0.1 * np.eye(3)
+        slope = summaries.T @ ((labels - chance) / counts) - 0.1 * weights
+        curve = (summaries * (chance * (1 - chance) / counts)[:, None]).T @ summaries + 0.1 * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
     model.document = weights
 
@@ -211,7 +235,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FR
     without any toxic word. Rows are scored each, whatever their id; other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_FEATURES words
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # words of a bounded number of documents
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value

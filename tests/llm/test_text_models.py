@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderlens.llm.language_id import best_path, fit_languages, identify_languages
-from orderlens.llm.toxicity import fit_toxicity, toxicity
+from orderlens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 
 
 def test_toxic_words_are_learned_and_located(spark, docs_of):
@@ -33,6 +33,23 @@ def test_toxic_words_are_learned_and_located(spark, docs_of):
     assert toxicity(docs.limit(0), fit_toxicity(docs.limit(0), labels.limit(0))).collect() == []
 
 
+def test_marginals_equal_trying_all_labellings():
+    from itertools import product
+
+    rng = np.random.default_rng(2)
+    lengths, evidence = np.array([5, 1, 3]), np.maximum(rng.normal(size=9), 0) * 2
+    model = ToxicityModel({}, np.array([0.9, 0.4, 0.3, -1.0]), rng.normal(size=(2, 2)), np.zeros(4))
+    expected, first = [], 0
+    for n in lengths.tolist():
+        part = np.concatenate([[0.0], evidence[first : first + n], [0.0]])
+        word = [0.9 * part[i] + 0.4 * max(part[i - 1], part[i + 1]) + 0.3 * (part[i] > 0) - 1 for i in range(1, n + 1)]
+        paths = list(product((0, 1), repeat=n))
+        value = [np.exp(sum(w * s for w, s in zip(word, p, strict=True)) + sum(model.transition[m] for m in zip(p, p[1:], strict=False))) for p in paths]
+        expected += [sum(v for v, p in zip(value, paths, strict=True) if p[i]) / sum(value) for i in range(n)]
+        first += n
+    assert np.allclose(model.marginals(evidence, lengths), expected)
+
+
 def test_languages_and_mixed_texts(spark, docs_of):
     rng = random.Random(8)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "eit"], "cc": ["да", "но", "ли"]}
