@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import floor_micros
 from orderlens.schemas import SALES_TOTAL
 
-#: Span of record time whose instants one task adds up, per customer.
+#: Span of record time whose orders one task puts in order, per customer.
 SPAN_MICROS = 60_000_000
 
 
@@ -18,39 +18,32 @@ def unusual_spend_alerts(placed: DataFrame, factor: float | str = 10, min_orders
     """Orders that cost at least ``factor`` times the average of their customer's earlier ones.
 
     ``placed`` has one row per order (``bursts.first_deliveries``) and is read
-    several times. Earlier orders are those with a smaller record time; there
-    must be ``min_orders`` of them, with an average above 0. Orders are summed
-    per instant, and instants per ``span``, so that no task holds all orders of
-    one customer.
+    twice. Earlier orders are those with a smaller record time; there must be
+    ``min_orders`` of them, with an average above 0. Orders are summed per
+    ``span``, and only those of the same span are compared one by one, so that
+    no task holds the whole history of one customer.
     """
     ratio = Fraction(str(factor))
     whole = lambda n: F.lit(str(n)).cast(f"decimal({len(str(n))},0)")
-    cell = floor_micros(F.col("at"), span).alias("span")
-    instants = placed.groupBy("customer_id", cell, "at").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").cast(SALES_TOTAL).alias("paid"), F.max("price").alias("highest")
+    orders = placed.withColumn("span", floor_micros(F.col("at"), span))
+    sums = lambda window, n, paid, found_n, found_paid: (
+        F.coalesce(n.over(window), F.lit(0)).alias(found_n),
+        F.coalesce(paid.over(window), F.lit(0)).cast(SALES_TOTAL).alias(found_paid),
     )
-    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
-    sums = lambda window, n, paid: (
-        F.coalesce(F.sum("n").over(window), F.lit(0)).alias(n),
-        F.coalesce(F.sum("paid").over(window), F.lit(0)).cast(SALES_TOTAL).alias(paid),
-    )
-    spans = instants.groupBy("customer_id", "span").agg(F.sum("n").alias("n"), F.sum("paid").cast(SALES_TOTAL).alias("paid"))
-    spans = spans.select("customer_id", "span", *sums(before("customer_id", "span"), "span_n", "span_paid"))
-    within = instants.select("customer_id", "span", "at", "highest", *sums(before("customer_id", "span", "at"), "at_n", "at_paid"))
-    history = within.join(spans, ["customer_id", "span"]).select(
-        "customer_id", "at", "highest",
-        (F.col("span_n") + F.col("at_n")).alias("earlier_orders"),
-        (F.col("span_paid") + F.col("at_paid")).cast(SALES_TOTAL).alias("paid"),
-    )
-
-    def stands_out(price: str):
-        """``price >= factor * paid / earlier_orders`` without a division."""
-        reached = F.try_multiply(F.col(price), (F.col("earlier_orders") * ratio.denominator).cast("decimal(13,0)"))
-        return reached >= F.try_multiply(F.col("paid"), whole(ratio.numerator))
-
-    # Only instants whose dearest order stands out are looked up again.
-    known = history.where((F.col("earlier_orders") >= min_orders) & (F.col("paid") > 0) & stands_out("highest")).drop("highest")
-    return placed.join(known, ["customer_id", "at"]).where(stands_out("price")).select(
+    earlier_spans = Window.partitionBy("customer_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = orders.groupBy("customer_id", "span").agg(F.count(F.lit(1)).alias("n"), F.sum("price").cast(SALES_TOTAL).alias("paid"))
+    spans = spans.select("customer_id", "span", *sums(earlier_spans, F.sum("n"), F.sum("paid"), "span_n", "span_paid"))
+    earlier = Window.partitionBy("customer_id", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    within = orders.select("*", *sums(earlier, F.count(F.lit(1)), F.sum("price"), "at_n", "at_paid"))
+    # There can be as many spans as orders, too many to broadcast.
+    history = within.join(spans.hint("merge"), ["customer_id", "span"]).withColumns({
+        "earlier_orders": F.col("span_n") + F.col("at_n"),
+        "paid": (F.col("span_paid") + F.col("at_paid")).cast(SALES_TOTAL),
+    })
+    # ``price >= factor * paid / earlier_orders`` without a division.
+    reached = F.try_multiply(F.col("price"), (F.col("earlier_orders") * ratio.denominator).cast("decimal(13,0)"))
+    stands_out = reached >= F.try_multiply(F.col("paid"), whole(ratio.numerator))
+    return history.where((F.col("earlier_orders") >= min_orders) & (F.col("paid") > 0) & stands_out).select(
         "partition",
         "offset",
         F.timestamp_micros("at").alias("record_ts"),

@@ -69,6 +69,14 @@ def test_spending_across_spans_and_fractions(spark):
         assert {(r["order_id"], r["earlier_orders"]) for r in found} == expected and expected
 
 
+def test_spending_history_is_not_broadcast(spark, data_root, capsys):
+    alerts = batch.unusual_spend_alerts(spark, os.path.join(data_root, "sf0.01"))
+    assert alerts.collect()
+    alerts.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _stays(rows):
     """The plain rule over ``(id, lsn, op, status, millis)``."""
     out = defaultdict(list)
