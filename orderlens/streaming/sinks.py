@@ -94,13 +94,13 @@ def read_table(spark: SparkSession, table_dir: str, columns: list[str]) -> DataF
 
 
 def merge_parts(
-    rows: DataFrame, number: int, table_dir: str, part: Column, combine: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, number: int, table_dir: str, part: Column, combine: Callable[[DataFrame], DataFrame], name: str = "part"
 ) -> None:
     """Merge ``rows`` into the parts of a table that they touch; the other parts keep their files.
 
     ``part`` gives a row's part, a whole number, and ``combine`` makes the new
     rows of a part from the old and the added ones. The commit names the folder
-    of every part. Merge ``number`` is done once.
+    of every part, ``<name>=<part>``. Merge ``number`` is done once.
     """
     spark = rows.sparkSession
     if is_written(spark, table_dir, number):
@@ -110,8 +110,8 @@ def merge_parts(
     held = [parts[p] for p in touched if p in parts]
     merged = rows.unionByName(spark.read.parquet(*held)) if held else rows
     target = f"{table_dir}/upto={number}"
-    combine(merged).withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(target)
-    commits.commit(spark, table_dir, number, parts=parts | {p: f"{target}/part={p}" for p in touched})
+    combine(merged).withColumn(name, part).write.mode("overwrite").partitionBy(name).parquet(target)
+    commits.commit(spark, table_dir, number, parts=parts | {p: f"{target}/{name}={p}" for p in touched})
 
 
 def read_parts(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -190,7 +190,7 @@ def merge_windows(spark: SparkSession, table_dir: str, windows: Windows) -> int:
     if not batches:
         return merged
     added = spark.read.parquet(*[_batch_folder(table_dir, b) for b in batches]).select(*windows.key, *windows.sums)
-    merge_parts(added, batches[-1], f"{table_dir}/_merged", _window_day(), windows.total)
+    merge_parts(added, batches[-1], f"{table_dir}/_merged", _window_day(), windows.total, "day")
     return batches[-1]
 
 
